@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rivulet.jobs.common import Run, stream_table
 from rivulet.sinks.tables import TableTarget
@@ -75,3 +76,85 @@ def wordcount_kafka_keys(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = Run(spark, "wordcount_kafka_keys")
     return complete_counts(spark, run, _records(spark, folder), "key")
+
+
+def tokenize(spark: SparkSession, folder: str) -> DataFrame:
+    """One ``word`` row per token of ``documents.text``; other columns dropped."""
+    from rivulet.operators.wordcount import explode_tokens
+    from rivulet.sinks.files import FileTarget
+    from rivulet.streaming.jobs import copy_stream
+
+    run = Run(spark, "tokenize")
+    words = explode_tokens(stream_table(spark, folder, "documents"), "text")
+    drain(copy_stream(words, FileTarget(run.path("out"), "parquet"), run.path("checkpoint"),
+                      trigger=Trigger.drain()))
+    return spark.read.schema("word string").parquet(run.path("out"))
+
+
+def text_expression_projection(spark: SparkSession, folder: str, expression: str = EVENTS_TEXT) -> DataFrame:
+    """``(event_id, text)``: the text a SQL expression derives from each event.
+
+    Array and map results are refused before the stream starts; numeric,
+    binary and timestamp results are cast to text.
+    """
+    from rivulet.functions.text import text_column
+    from rivulet.sinks.files import FileTarget
+    from rivulet.streaming.jobs import copy_stream
+
+    run = Run(spark, "text_expression_projection")
+    events = stream_table(spark, folder, "events")
+    projected = events.select("event_id", text_column(events, expression).alias("text"))
+    drain(copy_stream(projected, FileTarget(run.path("out"), "parquet"), run.path("checkpoint"),
+                      trigger=Trigger.drain()))
+    return spark.read.schema("event_id bigint, text string").parquet(run.path("out"))
+
+
+def state_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The running word counts stored in a word-count checkpoint, as a table.
+
+    Reads the state store of the checkpoint's aggregate (Spark's state data
+    source) without starting the stream.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(F.col("key.word").alias("word"), F.col("value.count").alias("count"))
+
+
+def wordcount_state_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Count document words to completion, then read the counts from the checkpoint."""
+    run = Run(spark, "wordcount_state_snapshot")
+    complete_counts(spark, run, stream_table(spark, folder, "documents"), "text")
+    return state_counts(spark, run.path("checkpoint"))
+
+
+def counts_one_file_per_batch(spark: SparkSession, source_folder: str, schema: str,
+                              table: str, checkpoint: str, text_expression: str = "text") -> None:
+    """Count words of a Parquet folder, one file per batch, into ``table``.
+
+    Run it again with the same checkpoint after more files land: the counts
+    carry over and no file is counted twice.
+    """
+    from rivulet.sources.files import file_stream
+
+    source = file_stream(spark, source_folder, schema, "parquet", max_files_per_trigger=1)
+    drain(count_words(source, text_expression, TableTarget(table), checkpoint,
+                      output_mode="complete", trigger=Trigger.drain(), state_partitions=8))
+
+
+# Token rows of documents.text.
+DOCUMENT_TOKENS_SQL = "SELECT unnest(string_split(text, ' ')) AS word FROM documents"
+
+# The events text: upper-cased event_type and the JSON field k, null parts left out.
+EVENTS_TEXT_SQL = """
+SELECT event_id,
+       concat_ws(' ', upper(event_type),
+                 CASE WHEN json_valid(props) THEN json_extract_string(props, '$.k') END) AS text
+FROM events
+"""
+
+# Word counts of the events text.
+EVENTS_WORD_COUNTS_SQL = """
+SELECT word, count(*) AS count
+FROM (SELECT unnest(string_split(text, ' ')) AS word
+      FROM (""" + EVENTS_TEXT_SQL + """))
+GROUP BY word
+"""

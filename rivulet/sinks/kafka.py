@@ -6,8 +6,8 @@
 column is sent as the value bytes, as text feeds do. Settings are built
 apart from ``start()`` and hide their values from ``repr``.
 
-``MessageFolderTarget`` writes the same messages (topic, key, value and the
-batch time) as Parquet files, for runs without a broker or for keeping a
+``MessageFolderTarget`` writes the same messages (topic, key, value,
+headers and the batch time) as Parquet files, for runs without a broker or for keeping a
 durable copy of a topic's traffic. Append output goes through the file
 batch, into ``batch=<id>`` folders with overwrite: a replayed batch
 replaces its first attempt, and a reader that already took the first
@@ -27,19 +27,21 @@ from rivulet.functions.json import row_to_json
 from rivulet.sinks.base import Target
 from rivulet.sources.kafka import client_properties
 
-MESSAGE_SCHEMA = "topic string, key binary, value binary, timestamp timestamp"
+HEADERS_TYPE = "array<struct<key:string,value:binary>>"
+MESSAGE_SCHEMA = f"topic string, key binary, value binary, headers {HEADERS_TYPE}, timestamp timestamp"
 # As read back from a message folder: the batch id comes from folder names.
 MESSAGE_FOLDER_SCHEMA = MESSAGE_SCHEMA + ", batch bigint"
 
 
 def message_payload(df: DataFrame, encoding: str = "json") -> DataFrame:
-    """Rows as message values: a JSON object, or the one column as is."""
+    """Rows as message values: the whole row as a JSON object, or the
+    ``value`` column as it is (with a ``headers`` column kept if present)."""
     if encoding == "json":
         return df.select(row_to_json(*[F.col(f"`{c}`") for c in df.columns]).alias("value"))
     if encoding == "raw":
-        if len(df.columns) != 1:
-            raise ValueError("raw messages need exactly one column to send as the value")
-        return df.select(F.col(f"`{df.columns[0]}`").alias("value"))
+        if "value" not in df.columns or set(df.columns) - {"value", "headers"}:
+            raise ValueError("raw messages need a value column and at most a headers column")
+        return df.select("value", *(["headers"] if "headers" in df.columns else []))
     raise ValueError(f"unknown message encoding {encoding!r}")
 
 
@@ -80,10 +82,12 @@ class MessageFolderTarget(Target):
 
     def prepare(self, df: DataFrame) -> DataFrame:
         payload = message_payload(df, self.encoding)
+        headers = F.col("headers") if "headers" in payload.columns else F.lit(None)
         return payload.select(
             F.lit(self.topic).alias("topic"),
             F.lit(None).cast("binary").alias("key"),
             F.col("value").cast("binary").alias("value"),
+            headers.cast(HEADERS_TYPE).alias("headers"),
             F.current_timestamp().alias("timestamp"),
         )
 
@@ -97,5 +101,5 @@ class MessageFolderTarget(Target):
 def read_messages(spark, path: str) -> DataFrame:
     """All messages in a message folder, as a batch."""
     return spark.read.schema(MESSAGE_FOLDER_SCHEMA).parquet(path).select(
-        "topic", "key", "value", "timestamp"
+        "topic", "key", "value", "headers", "timestamp"
     )

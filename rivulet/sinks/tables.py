@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rivulet.sinks.base import Target
+from rivulet.streaming.runs import session_conf
 
 
 def require_table(spark: SparkSession, name: str) -> None:
@@ -93,9 +94,8 @@ class UpsertTableTarget(Target):
         kept = current.join(keyed.select(self.key, "bucket"), [self.key, "bucket"], "left_anti")
         # Materialise before overwriting the partitions that are being read.
         merged = kept.unionByName(keyed).select(*columns).checkpoint()
-        merged.write.option("partitionOverwriteMode", "dynamic").insertInto(
-            self.table, overwrite=True
-        )
+        with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+            merged.write.insertInto(self.table, overwrite=True)
 
     def writer(self, df: DataFrame, mode: str) -> DataStreamWriter:
         return df.writeStream.foreachBatch(self.merge)

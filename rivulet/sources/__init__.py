@@ -1,6 +1,12 @@
 """Stream sources: files, Kafka, rate, and archived broker records."""
 
-from rivulet.sources.files import file_stream, table_stream
+from rivulet.sources.files import (
+    dated_file_stream,
+    exact_lines_stream,
+    file_stream,
+    read_exact_lines,
+    table_stream,
+)
 from rivulet.sources.kafka import KAFKA_RECORD_SCHEMA, KafkaSource
 from rivulet.sources.rate import RATE_SCHEMA, rate_stream
 from rivulet.sources.records import record_stream, resolve_starting_offsets
@@ -9,6 +15,9 @@ __all__ = [
     "KAFKA_RECORD_SCHEMA",
     "KafkaSource",
     "RATE_SCHEMA",
+    "dated_file_stream",
+    "exact_lines_stream",
+    "read_exact_lines",
     "file_stream",
     "rate_stream",
     "record_stream",

@@ -12,7 +12,8 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Files the stream has not seen are taken however old they are; the default
@@ -80,3 +81,95 @@ def table_stream(
         max_files_per_trigger=max_files_per_trigger,
         options={"pathGlobFilter": file_name},
     )
+
+
+def dated_file_stream(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    fmt: str = "text",
+    max_files_per_trigger: int | None = None,
+    options: Mapping[str, str] | None = None,
+    partition_column: str = "dt",
+) -> DataFrame:
+    """Stream the files directly in ``<folder>/<partition_column>=<value>/``.
+
+    Other folders under ``folder`` (for example plain ``yyyy/MM/dd`` ones)
+    are not listed at all, so they neither add rows nor upset partition
+    discovery. The partition column must be declared in ``schema``.
+    """
+    merged = {"basePath": folder}
+    merged.update(options or {})
+    return file_stream(
+        spark,
+        f"{folder}/{partition_column}=*",
+        schema,
+        fmt,
+        max_files_per_trigger,
+        options=merged,
+    )
+
+
+# The file listing a binaryFile stream yields, plus a dt folder column.
+DATED_BINARY_SCHEMA = (
+    "path string, modificationTime timestamp, length bigint, content binary, dt string"
+)
+BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+# A line ends at \r\n, a lone \r, or \n.
+LINE_BREAK = r"\r\n|\r|\n"
+
+
+def split_lines(content: Column) -> Column:
+    """Lines of a file's bytes decoded as UTF-8, each without its break.
+
+    The break after the last line ends that line and adds no empty line, so
+    an empty file has no lines. Every other character is kept, a leading
+    byte-order mark included.
+    """
+    pieces = F.split(F.make_valid_utf8(content.cast("string")), LINE_BREAK, -1)
+    ends_with_break = F.element_at(pieces, -1) == F.lit("")
+    return F.when(ends_with_break, F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
+
+
+def exact_lines_stream(
+    spark: SparkSession,
+    folder: str,
+    max_files_per_trigger: int | None = None,
+    dated: bool = True,
+    recursive: bool = False,
+    with_path: bool = False,
+) -> DataFrame:
+    """Stream the lines of text files exactly as stored.
+
+    Spark's line readers drop a UTF-8 byte-order mark at the start of a
+    file; this reader keeps it. Files are listed as a ``binaryFile`` stream
+    (one row per file, so intake caps and modification-time order work as
+    for text) and cut into lines with built-in functions. Each file is held
+    whole while it is split, within the binaryFile size limit.
+
+    ``dated`` reads the files directly in ``dt=<value>`` folders and adds
+    ``dt``; otherwise ``recursive`` reads every folder depth.
+    """
+    if dated:
+        files = dated_file_stream(spark, folder, DATED_BINARY_SCHEMA, "binaryFile",
+                                  max_files_per_trigger)
+        keep = [F.col("dt")]
+    else:
+        files = file_stream(spark, folder, BINARY_SCHEMA, "binaryFile", max_files_per_trigger,
+                            recursive=recursive)
+        keep = []
+    if with_path:
+        keep.append(F.col("path"))
+    return files.select(F.explode(split_lines(F.col("content"))).alias("value"), *keep)
+
+
+def read_exact_lines(spark: SparkSession, folder: str, dated: bool = True) -> DataFrame:
+    """Batch read of the lines under ``folder``, as ``exact_lines_stream`` cuts them.
+
+    A folder written by a file sink is read through its commit log, so only
+    committed files are seen.
+    """
+    files = spark.read.format("binaryFile").load(folder)
+    keep = [F.col("dt").cast("string").alias("dt")] if dated else []
+    return files.select(F.explode(split_lines(F.col("content"))).alias("value"), *keep)
