@@ -34,3 +34,13 @@ class Run:
 
 def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return table_stream(spark, folder, table)
+
+
+def fresh_table(spark: SparkSession, name: str) -> DataFrame:
+    """Read a table after a stream wrote it, with its file listing refreshed.
+
+    The stream writes from its own session, so this session's cached
+    listing of the table's files may be stale.
+    """
+    spark.catalog.refreshTable(name)
+    return spark.table(name)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.jobs.common import Run, stream_table
+from rivulet.jobs.common import Run, fresh_table, stream_table
 from rivulet.sinks.batches import BatchLogTarget
 from rivulet.sinks.files import FileTarget
 from rivulet.sinks.kafka import MessageFolderTarget, read_messages
@@ -91,9 +91,13 @@ def copy_events_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def copy_documents_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Document texts written as text files and read back as lines."""
+    """Document texts written as text files and read back as lines.
+
+    A null text holds no line; the text writer would turn it into an empty
+    one, so nulls are left out before the folder.
+    """
     run = Run(spark, "copy_documents_text")
-    texts = stream_table(spark, folder, "documents").select("text")
+    texts = stream_table(spark, folder, "documents").select("text").where(F.col("text").isNotNull())
     out = copy_to_folder(spark, texts, "text", run)
     return read_exact_lines(spark, out, dated=False)
 
@@ -145,7 +149,7 @@ def table_sink_append(spark: SparkSession, folder: str) -> DataFrame:
     table = run.table("events_copy", EVENTS_SCHEMA)
     drain(copy_stream(stream_table(spark, folder, "events"), TableTarget(table),
                       run.path("checkpoint"), trigger=Trigger.drain()))
-    return spark.table(table)
+    return fresh_table(spark, table)
 
 
 def rate_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +179,7 @@ def copy_rate_to_table(spark: SparkSession, folder: str) -> DataFrame:
     table = run.table("ticks", RATE_ROW_SCHEMA)
     drain(copy_stream(rate_rows(spark, folder), TableTarget(table), run.path("checkpoint"),
                       trigger=Trigger.drain()))
-    return spark.table(table)
+    return fresh_table(spark, table)
 
 
 def copy_update_mode(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,7 +245,7 @@ def catalog_table_target(
                   f"LOCATION '{spec.warehouse}/db/ticks'")
     drain(copy_stream(rate_rows(spark, folder), TableTarget(table), run.path("checkpoint"),
                       trigger=Trigger.drain()))
-    return spark.table(table)
+    return fresh_table(spark, table)
 
 
 # Lossless copies return their table unchanged.

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.jobs.common import Run
+from rivulet.jobs.common import Run, fresh_table
 from rivulet.sinks.batches import BatchLogTarget
 from rivulet.sinks.files import FileTarget
 from rivulet.sinks.kafka import MessageFolderTarget, read_messages
@@ -69,7 +69,7 @@ def copy_files_to_table(spark: SparkSession, landing: str) -> DataFrame:
     table = run.table("landed_lines", LINE_SCHEMA)
     drain(copy_stream(text_lines(spark, landing), TableTarget(table), run.path("checkpoint"),
                       trigger=Trigger.drain()))
-    return spark.table(table)
+    return fresh_table(spark, table)
 
 
 def wordcount_files_complete(spark: SparkSession, landing: str) -> DataFrame:
@@ -78,7 +78,7 @@ def wordcount_files_complete(spark: SparkSession, landing: str) -> DataFrame:
     table = run.table("word_counts", WORD_COUNT_SCHEMA)
     drain(count_words(text_lines(spark, landing), "value", TableTarget(table),
                       run.path("checkpoint"), "complete", Trigger.drain(), state_partitions=8))
-    return spark.table(table)
+    return fresh_table(spark, table)
 
 
 def _per_file_counts(spark: SparkSession, landing: str, mode: str, name: str) -> DataFrame:
@@ -108,7 +108,7 @@ def wordcount_upsert_table(spark: SparkSession, landing: str) -> DataFrame:
     target = UpsertTableTarget(table, key="word", buckets=16)
     drain(count_words(text_lines(spark, landing, max_files_per_trigger=1), "value", target,
                       run.path("checkpoint"), "update", Trigger.drain(), state_partitions=8))
-    return spark.table(table).select("word", "count")
+    return fresh_table(spark, table).select("word", "count")
 
 
 def bounded_intake_batches(spark: SparkSession, landing: str, files_per_batch: int = 10) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.json import JSON_WRITE_OPTIONS
 from rivulet.functions.text import utf8_text
-from rivulet.jobs.common import Run
+from rivulet.jobs.common import Run, fresh_table
 from rivulet.jobs.wordcount import WORD_COUNT_SCHEMA, complete_counts
 from rivulet.operators.dedup import drop_replays
 from rivulet.sinks.batches import BatchLogTarget
@@ -74,7 +74,7 @@ def copy_kafka_to_table(spark: SparkSession, folder: str) -> DataFrame:
     table = run.table("records", KAFKA_RECORD_SCHEMA)
     drain(copy_stream(records(spark, folder), TableTarget(table), run.path("checkpoint"),
                       trigger=Trigger.drain()))
-    return spark.table(table)
+    return fresh_table(spark, table)
 
 
 def decode_records(stream: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.jobs.common import Run, stream_table
+from rivulet.jobs.common import Run, fresh_table, stream_table
 from rivulet.sinks.tables import TableTarget
 from rivulet.sources.records import record_stream
 from rivulet.streaming.jobs import count_words
@@ -41,7 +41,7 @@ def complete_counts(
         state_partitions=state_partitions,
     )
     drain(query)
-    return spark.table(table)
+    return fresh_table(spark, table)
 
 
 def wordcount_documents_complete(spark: SparkSession, folder: str) -> DataFrame:
