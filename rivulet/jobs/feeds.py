@@ -74,7 +74,7 @@ def kafka_feed_wordcount(spark: SparkSession, folder: str) -> DataFrame:
     messages = file_stream(spark, topic, MESSAGE_FOLDER_SCHEMA, "parquet")
     log = BatchLogTarget(run.path("counts"))
     drain(count_words(messages, "value", log, run.path("checkpoint-count"), "update",
-                      Trigger.drain(), state_partitions=8))
+                      Trigger.drain()))
     emitted = spark.read.schema(WORD_COUNT_SCHEMA + ", batch bigint").parquet(log.path)
     return emitted.groupBy("word").agg(F.max("count").alias("count"))
 

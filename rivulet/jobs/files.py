@@ -77,7 +77,7 @@ def wordcount_files_complete(spark: SparkSession, landing: str) -> DataFrame:
     run = Run(spark, "wordcount_files_complete")
     table = run.table("word_counts", WORD_COUNT_SCHEMA)
     drain(count_words(text_lines(spark, landing), "value", TableTarget(table),
-                      run.path("checkpoint"), "complete", Trigger.drain(), state_partitions=8))
+                      run.path("checkpoint"), "complete", Trigger.drain()))
     return fresh_table(spark, table)
 
 
@@ -85,7 +85,7 @@ def _per_file_counts(spark: SparkSession, landing: str, mode: str, name: str) ->
     run = Run(spark, name)
     log = BatchLogTarget(run.path("emitted"))
     drain(count_words(text_lines(spark, landing, max_files_per_trigger=1), "value", log,
-                      run.path("checkpoint"), mode, Trigger.drain(), state_partitions=8))
+                      run.path("checkpoint"), mode, Trigger.drain()))
     return spark.read.schema(WORD_COUNT_SCHEMA + ", batch int").parquet(log.path)
 
 
@@ -107,7 +107,7 @@ def wordcount_upsert_table(spark: SparkSession, landing: str) -> DataFrame:
     create_upsert_table(spark, table, WORD_COUNT_SCHEMA, run.path("tables/word_totals"))
     target = UpsertTableTarget(table, key="word", buckets=16)
     drain(count_words(text_lines(spark, landing, max_files_per_trigger=1), "value", target,
-                      run.path("checkpoint"), "update", Trigger.drain(), state_partitions=8))
+                      run.path("checkpoint"), "update", Trigger.drain()))
     return fresh_table(spark, table).select("word", "count")
 
 

@@ -184,7 +184,7 @@ def wordcount_kafka_to_kafka(spark: SparkSession, folder: str) -> DataFrame:
     run = Run(spark, "wordcount_kafka_to_kafka")
     target = MessageFolderTarget(run.path("topic-counts.out"), "counts.out")
     drain(count_words(records(spark, folder, "feed.lines"), "value", target,
-                      run.path("checkpoint"), "update", Trigger.drain(), state_partitions=8))
+                      run.path("checkpoint"), "update", Trigger.drain()))
     messages = read_messages(spark, target.path).select(F.col("value").cast("string").alias("value"))
     parsed = messages.select(
         "value", F.from_json("value", WORD_COUNT_SCHEMA).alias("m")

@@ -27,7 +27,11 @@ GROUP BY word
 
 
 def complete_counts(
-    spark: SparkSession, run: Run, source: DataFrame, text_expression: str, state_partitions: int = 8
+    spark: SparkSession,
+    run: Run,
+    source: DataFrame,
+    text_expression: str,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Count words in complete mode into a table and return the final table."""
     table = run.table("word_counts", WORD_COUNT_SCHEMA)
@@ -137,7 +141,7 @@ def counts_one_file_per_batch(spark: SparkSession, source_folder: str, schema: s
 
     source = file_stream(spark, source_folder, schema, "parquet", max_files_per_trigger=1)
     drain(count_words(source, text_expression, TableTarget(table), checkpoint,
-                      output_mode="complete", trigger=Trigger.drain(), state_partitions=8))
+                      output_mode="complete", trigger=Trigger.drain()))
 
 
 # Token rows of documents.text.

@@ -25,6 +25,10 @@ from rivulet.streaming.runs import session_conf
 from rivulet.streaming.triggers import Trigger
 
 COPY_MODES = ("append", "update")
+STATE_STORES = {
+    "hdfs": "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
+    "rocksdb": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
 COUNT_MODES = ("update", "complete")
 
 
@@ -88,15 +92,23 @@ def count_words(
     trigger: Trigger = Trigger(),
     state_partitions: int | None = None,
     name: str | None = None,
+    state_store: str | None = None,
 ) -> StreamingQuery:
     """Keep a running ``(word, count)`` over the tokens of ``text_expression``.
 
     ``state_partitions`` sets the shuffle partitions, and so the number of
-    state stores, for a new checkpoint; Spark keeps the first value for the
+    state stores, for a new checkpoint (default: the session's
+    ``spark.sql.shuffle.partitions``); Spark keeps the first value for the
     checkpoint's life. Size it to the vocabulary: each partition holds its
-    share of the distinct words.
+    share of the distinct words. ``state_store="rocksdb"`` keeps the state
+    on local disk instead of the executor heap, for vocabularies too large
+    for memory.
     """
     mode = _check_mode("wordcount", output_mode, target)
     counts = word_counts(source, text_expression)
-    confs = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else None
+    confs = {}
+    if state_partitions:
+        confs["spark.sql.shuffle.partitions"] = state_partitions
+    if state_store is not None:
+        confs["spark.sql.streaming.stateStore.providerClass"] = STATE_STORES[state_store]
     return start_stream(counts, target, checkpoint, mode, trigger, name, confs)
