@@ -10,11 +10,12 @@ leaves the same content).
 batch's rows into it: a present key takes the new row, a new key is added,
 untouched keys stay. The table is partitioned by a hash bucket of the key,
 and a batch rewrites only the buckets its keys fall in, so the cost of a
-batch follows the keys it touched rather than the size of the table.
+batch follows the buckets it touched rather than the size of the table.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rivulet.sinks.base import Target
-from rivulet.streaming.runs import session_conf
 
 
 def require_table(spark: SparkSession, name: str) -> None:
@@ -68,6 +68,17 @@ def create_upsert_table(
 
 @dataclass(frozen=True)
 class UpsertTableTarget(Target):
+    """Merge each batch into a table partitioned by ``bucket``.
+
+    A batch's rows, unique by key, replace the rows of their keys in the
+    buckets they fall in. The merged buckets are written to a new folder
+    under ``<table location>/_versions/`` and the table's partitions are then
+    pointed at it, one bucket at a time; a reader sees each bucket either
+    before or after the batch. Replaying a batch merges the same rows again
+    and leaves the same content. Superseded bucket folders stay in place for
+    readers that listed them; a retention job may remove old ones.
+    """
+
     table: str
     key: str
     buckets: int = 64
@@ -82,20 +93,41 @@ class UpsertTableTarget(Target):
     def bucket_of(self, key):
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
+    def _location(self, spark: SparkSession) -> str:
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {self.table}").where("col_name = 'Location'")
+        return rows.first()["data_type"].rstrip("/")
+
     def merge(self, updates: DataFrame, batch_id: int) -> None:
         """Merge one batch of rows, unique by key, into the table."""
         spark = updates.sparkSession
+        spark.catalog.refreshTable(self.table)
         columns = spark.table(self.table).columns
-        keyed = updates.withColumn("bucket", self.bucket_of(F.col(self.key)))
-        # At most ``buckets`` rows: a bounded broadcast that prunes the scan
-        # to the partitions this batch rewrites.
-        touched = keyed.select("bucket").distinct()
-        current = spark.table(self.table).join(F.broadcast(touched), "bucket", "left_semi")
-        kept = current.join(keyed.select(self.key, "bucket"), [self.key, "bucket"], "left_anti")
-        # Materialise before overwriting the partitions that are being read.
-        merged = kept.unionByName(keyed).select(*columns).checkpoint()
-        with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-            merged.write.insertInto(self.table, overwrite=True)
+        keyed = updates.withColumn("bucket", self.bucket_of(F.col(self.key))).persist()
+        try:
+            # At most ``buckets`` small ints: they prune the table scan to
+            # the partitions this batch rewrites.
+            touched = [r.bucket for r in keyed.select("bucket").distinct().collect()]
+            if not touched:
+                return
+            current = spark.table(self.table).where(F.col("bucket").isin(touched))
+            kept = current.join(keyed.select(self.key, "bucket"), [self.key, "bucket"], "left_anti")
+            version = f"{self._location(spark)}/_versions/batch={batch_id}-{uuid.uuid4().hex[:8]}"
+            kept.unionByName(keyed).select(*columns).write.partitionBy("bucket").parquet(version)
+        finally:
+            keyed.unpersist()
+        existing = {
+            int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {self.table}").collect()
+        }
+        new = [b for b in sorted(touched) if b not in existing]
+        if new:
+            parts = " ".join(f"PARTITION (bucket={b}) LOCATION '{version}/bucket={b}'" for b in new)
+            spark.sql(f"ALTER TABLE {self.table} ADD {parts}")
+        for bucket in sorted(set(touched) & existing):
+            spark.sql(
+                f"ALTER TABLE {self.table} PARTITION (bucket={bucket}) "
+                f"SET LOCATION '{version}/bucket={bucket}'"
+            )
+        spark.catalog.refreshTable(self.table)
 
     def writer(self, df: DataFrame, mode: str) -> DataStreamWriter:
         return df.writeStream.foreachBatch(self.merge)
