@@ -60,11 +60,16 @@ def _feed_topic(spark: SparkSession, folder: str, run: Run) -> str:
 
 
 def kafka_feed_payload(spark: SparkSession, folder: str) -> DataFrame:
-    """Drawn lines published raw to feed.lines; (seq, value) read back."""
+    """Drawn lines published raw to feed.lines; (seq, value) read back.
+
+    Delivery is at least once, so the reader keeps one message per tick,
+    identified by the ``seq`` header.
+    """
     run = Run(spark, "kafka_feed_payload")
     messages = read_messages(spark, _feed_topic(spark, folder, run))
     seq = F.filter("headers", lambda h: h["key"] == "seq")[0]["value"].cast("string").cast("bigint")
-    return messages.select(seq.alias("seq"), F.col("value").cast("string").alias("value"))
+    rows = messages.select(seq.alias("seq"), F.col("value").cast("string").alias("value"))
+    return rows.dropDuplicates(["seq"])
 
 
 def kafka_feed_wordcount(spark: SparkSession, folder: str) -> DataFrame:

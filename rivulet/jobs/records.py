@@ -250,3 +250,22 @@ FROM (SELECT unnest(string_split(decode(value), ' ')) AS word
       FROM topic_records WHERE topic = 'feed.lines' AND value IS NOT NULL)
 GROUP BY word
 """
+
+
+def kafka_partition_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all records, then audit the archive per topic partition:
+    records, distinct offsets, offset range, missing offsets and replays."""
+    from rivulet.operators.audit import partition_offsets
+
+    run = Run(spark, "kafka_partition_offsets")
+    return partition_offsets(read_records(spark, archive(spark, records(spark, folder), run)))
+
+
+# Per topic partition: records, distinct offsets, range, gaps and replays.
+PARTITION_OFFSETS_SQL = """
+SELECT topic, partition, count(*) AS records, count(DISTINCT "offset") AS offsets,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing_offsets,
+       count(*) - count(DISTINCT "offset") AS replayed_records
+FROM topic_records GROUP BY topic, partition
+"""

@@ -1,6 +1,7 @@
 """Stream operators: tokenising, the running word count, replay removal."""
 
+from rivulet.operators.audit import partition_offsets
 from rivulet.operators.dedup import drop_replays
 from rivulet.operators.wordcount import explode_tokens, word_counts
 
-__all__ = ["drop_replays", "explode_tokens", "word_counts"]
+__all__ = ["drop_replays", "explode_tokens", "partition_offsets", "word_counts"]
