@@ -269,3 +269,26 @@ SELECT topic, partition, count(*) AS records, count(DISTINCT "offset") AS offset
        count(*) - count(DISTINCT "offset") AS replayed_records
 FROM topic_records GROUP BY topic, partition
 """
+
+
+def producer_retry_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all records, then count producer retries per topic and key."""
+    from rivulet.operators.retries import producer_retries
+
+    run = Run(spark, "producer_retry_pairs")
+    return producer_retries(read_records(spark, archive(spark, records(spark, folder), run)))
+
+
+# Retries: the previous distinct record of the partition has the same key,
+# value and timestamp.
+PRODUCER_RETRIES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM topic_records),
+l AS (SELECT *, lag(key) OVER w AS pk, lag(value) OVER w AS pv, lag("timestamp") OVER w AS pt,
+             lag("offset") OVER w AS po
+      FROM r WINDOW w AS (PARTITION BY topic, partition ORDER BY "offset"))
+SELECT topic, CASE WHEN key IS NULL THEN NULL ELSE decode(key) END AS key_text, count(*) AS retries
+FROM l
+WHERE po IS NOT NULL AND key IS NOT DISTINCT FROM pk AND value IS NOT DISTINCT FROM pv
+  AND "timestamp" = pt
+GROUP BY topic, key
+"""

@@ -2,15 +2,16 @@
 
 ``KafkaTarget`` publishes every row to one topic as a keyless message. With
 ``encoding="json"`` the value is the whole row as one JSON object (see
-``rivulet.functions.json``); with ``encoding="raw"`` the row's single
-column is sent as the value bytes, as text feeds do. Settings are built
-apart from ``start()`` and hide their values from ``repr``.
+``rivulet.functions.json``); with ``encoding="raw"`` the row's ``value``
+column is sent as it is (text feeds do this), with an optional ``headers``
+column as the message headers. Settings are built apart from ``start()``
+and hide their values from ``repr``.
 
 ``MessageFolderTarget`` writes the same messages (topic, key, value,
-headers and the batch time) as Parquet files, for runs without a broker or for keeping a
-durable copy of a topic's traffic. Append output goes through the file
-batch, into ``batch=<id>`` folders with overwrite: a replayed batch
-replaces its first attempt, and a reader that already took the first
+headers and the batch time) as Parquet files, for runs without a broker or
+for keeping a durable copy of a topic's traffic. Every output mode is
+written per batch, into ``batch=<id>`` folders with overwrite: a replayed
+batch replaces its first attempt, and a reader that already took the first
 attempt sees it again, which is the broker's at-least-once delivery.
 """
 
