@@ -10,5 +10,6 @@ from rivulet.plans.launch import (
     launch_options,
     validate_requests,
 )
+from rivulet.plans.start import start_job
 
-__all__ = ["connector_settings", "launch_options", "validate_requests"]
+__all__ = ["connector_settings", "launch_options", "start_job", "validate_requests"]
