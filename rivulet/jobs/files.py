@@ -105,7 +105,7 @@ def wordcount_upsert_table(spark: SparkSession, landing: str) -> DataFrame:
     run = Run(spark, "wordcount_upsert_table")
     table = f"word_totals_{run.tag}"
     create_upsert_table(spark, table, WORD_COUNT_SCHEMA, run.path("tables/word_totals"))
-    target = UpsertTableTarget(table, key="word", buckets=16)
+    target = UpsertTableTarget(table, key="word", buckets=8)
     drain(count_words(text_lines(spark, landing, max_files_per_trigger=1), "value", target,
                       run.path("checkpoint"), "update", Trigger.drain()))
     return fresh_table(spark, table).select("word", "count")
