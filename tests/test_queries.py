@@ -6,12 +6,23 @@ import datetime
 import json
 import math
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
 from rivulet.jobs import copies, launch, records, wordcount
 
 
+@pytest.fixture(params=["sf0.001", "odd"])
+def small(request, data_dir):
+    """The smallest scale, and a copy of it with nulls and repeated rows."""
+    folder = os.path.join(data_dir, request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{request.param} tables are not present")
+    return folder
+
+
 def _table(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
