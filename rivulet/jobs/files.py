@@ -201,3 +201,39 @@ def files_to_kafka_wordcount(spark: SparkSession, landing: str) -> DataFrame:
     topic = copy_files_to_kafka(spark, landing, run)
     messages = file_stream(spark, topic, MESSAGE_FOLDER_SCHEMA, "parquet")
     return complete_counts(spark, run, messages, MESSAGE_LINE_TEXT)
+
+
+def read_file_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Paths of the files a dated stream over ``folder`` reads, found by
+    running a file-listing stream (no content is read) to completion."""
+    run = Run(spark, "read_file_paths")
+    listing = dated_file_stream(
+        spark, folder,
+        "path string, modificationTime timestamp, length bigint, content binary, dt string",
+        "binaryFile",
+    ).select("path")
+    out = run.path("paths")
+    drain(copy_stream(listing, FileTarget(out, "parquet"), run.path("checkpoint"),
+                      trigger=Trigger.drain()))
+    return spark.read.schema("path string").parquet(out)
+
+
+def file_audit(listing: DataFrame, read: DataFrame) -> DataFrame:
+    """``(path, read, reason)`` for every listed file.
+
+    ``listing`` holds the path of every landed file, ``read`` the paths a
+    stream took (both as the same kind of path). ``reason`` says why a file
+    was not read: a hidden or in-progress name, a folder that is not
+    ``dt=<value>``, or neither.
+    """
+    taken = read.select("path", F.lit(True).alias("read")).dropDuplicates(["path"])
+    joined = listing.select("path").join(taken, "path", "left")
+    name = F.element_at(F.split("path", "/"), -1)
+    folder = F.element_at(F.split("path", "/"), -2)
+    reason = (
+        F.when(F.col("read"), F.lit(None))
+        .when(name.startswith(".") | name.startswith("_"), "hidden or in-progress name")
+        .when(~folder.startswith("dt="), "not directly in a dt= folder")
+        .otherwise("not read")
+    )
+    return joined.select("path", F.coalesce("read", F.lit(False)).alias("read"), reason.alias("reason"))
