@@ -292,3 +292,16 @@ WHERE po IS NOT NULL AND key IS NOT DISTINCT FROM pk AND value IS NOT DISTINCT F
   AND "timestamp" = pt
 GROUP BY topic, key
 """
+
+
+# The whole record as the broker sink's JSON: fields in column order, null
+# key or value left out, bytes as base64, the instant as UTC milliseconds.
+RECORD_JSON_SQL = """
+SELECT '{' || CASE WHEN key IS NULL THEN '' ELSE '"key":"' || base64(key) || '",' END
+           || CASE WHEN value IS NULL THEN '' ELSE '"value":"' || base64(value) || '",' END
+           || '"topic":"' || topic || '","partition":' || CAST(partition AS VARCHAR)
+           || ',"offset":' || CAST("offset" AS VARCHAR)
+           || ',"timestamp":"' || strftime("timestamp" AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g') || 'Z"'
+           || ',"timestampType":' || CAST(timestampType AS VARCHAR) || '}' AS value
+FROM topic_records
+"""
