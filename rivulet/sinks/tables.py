@@ -32,26 +32,38 @@ def require_table(spark: SparkSession, name: str) -> None:
 
 @dataclass(frozen=True)
 class TableTarget(Target):
+    """A table given by name, or by path (a value holding ``/``) in the
+    table format ``path_format``, which is then written through that
+    format's own sink."""
+
     table: str
+    path_format: str = "iceberg"
 
     name = "table"
     modes = ("append", "complete")
 
+    @property
+    def by_path(self) -> bool:
+        return "/" in self.table
+
     def check(self, df: DataFrame, mode: str) -> None:
         Target.check(self, df, mode)
-        require_table(df.sparkSession, self.table)
+        if not self.by_path:
+            require_table(df.sparkSession, self.table)
 
     def _replace(self, batch: DataFrame, batch_id: int) -> None:
         columns = batch.sparkSession.table(self.table).columns
         batch.select(*columns).write.insertInto(self.table, overwrite=True)
 
     def writer(self, df: DataFrame, mode: str) -> DataStreamWriter:
+        if self.by_path:
+            return df.writeStream.format(self.path_format).option("path", self.table)
         if mode == "complete":
             return df.writeStream.foreachBatch(self._replace)
         return df.writeStream
 
     def launch(self, writer: DataStreamWriter, mode: str) -> StreamingQuery:
-        if mode == "complete":
+        if self.by_path or mode == "complete":
             return writer.start()
         return writer.toTable(self.table)
 

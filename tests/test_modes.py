@@ -82,3 +82,12 @@ def test_kafka_sink_fails_loudly_without_connector(lines, work):
     with pytest.raises(Exception) as err:
         copy_stream(lines, target, os.path.join(work, "c")).awaitTermination(30)
     assert "kafka" in str(err.value).lower()
+
+
+def test_table_by_path_uses_the_table_format(lines, work):
+    # An Iceberg table given by path: written through the iceberg sink, which
+    # is not installed here, so the start fails loudly.
+    target = TableTarget(os.path.join(work, "warehouse", "db", "t"))
+    with pytest.raises(Exception) as err:
+        copy_stream(lines, target, os.path.join(work, "c")).awaitTermination(30)
+    assert "iceberg" in str(err.value).lower()

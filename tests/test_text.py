@@ -69,3 +69,20 @@ def test_text_expression_types(spark):
 def test_tokens_keeps_trailing_empty(spark):
     df = spark.createDataFrame([("a ",)], "s string")
     assert df.select(tokens(F.col("s"))).first()[0] == ["a", ""]
+
+
+def test_tokens_equal_python_split_on_any_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from([" ", "a", "B", "\t", "\n", " ", "　", "﻿", "é", "状", ","])
+    texts = st.lists(st.text(alphabet=alphabet, max_size=12), min_size=1, max_size=25)
+
+    @settings(max_examples=15, deadline=None)
+    @given(texts)
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "value string")
+        got = sorted(r.word for r in explode_tokens(df, "value").collect())
+        assert got == sorted(t for v in values for t in v.split(" "))
+
+    check()
