@@ -233,8 +233,7 @@ def catalog_table_target(
 
     run = Run(spark, "catalog_table_target")
     spec = CatalogSpec("lake", catalog_type, warehouse or run.path("warehouse"), uri).validate()
-    if spec.implementation_present(spark):
-        spec.register(spark)
+    if spec.try_register(spark):
         table = "lake.db.ticks"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({RATE_ROW_SCHEMA})")
     else:

@@ -48,17 +48,23 @@ class CatalogSpec:
             out[f"{prefix}.uri"] = self.uri
         return out
 
-    def implementation_present(self, spark: SparkSession) -> bool:
-        """Whether the catalog class can be loaded by this session's JVM."""
-        try:
-            spark._jvm.java.lang.Class.forName(
-                self.impl, False, spark._jvm.Thread.currentThread().getContextClassLoader()
-            )
-            return True
-        except Exception:
-            return False
-
     def register(self, spark: SparkSession) -> None:
         """Set the catalog confs on the session (the builder may set them too)."""
         for key, value in self.confs().items():
             spark.conf.set(key, value)
+
+    def unregister(self, spark: SparkSession) -> None:
+        for key in self.confs():
+            spark.conf.unset(key)
+
+    def try_register(self, spark: SparkSession) -> bool:
+        """Register the catalog and check that it loads; on failure (its
+        implementation is not on the classpath) the confs are removed and
+        False is returned."""
+        self.register(spark)
+        try:
+            spark.sql(f"SHOW NAMESPACES IN {self.name}").collect()
+            return True
+        except Exception:
+            self.unregister(spark)
+            return False

@@ -20,6 +20,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from rivulet.sources.files import file_stream
 from rivulet.sources.kafka import KAFKA_RECORD_SCHEMA
@@ -84,11 +85,13 @@ def resolve_starting_offsets(
 
 
 def _stored_offsets(spark: SparkSession, path: str) -> dict[tuple[str, int], int] | None:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
-    rows = spark.read.schema("topic string, partition int, offset bigint").json(path).collect()
+    """Offsets resolved for this checkpoint before, or None on a new one."""
+    try:
+        rows = spark.read.schema("topic string, partition int, offset bigint").json(path).collect()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
     return {(r["topic"], r["partition"]): r["offset"] for r in rows}
 
 
