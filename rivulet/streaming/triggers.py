@@ -19,7 +19,7 @@ class Trigger:
     @classmethod
     def every(cls, secs: int | str) -> "Trigger":
         text = str(secs).strip()
-        if not text.isdigit():
+        if not (text.isascii() and text.isdigit()):
             raise ValueError(f"trigger interval {secs!r} is not a whole number of seconds")
         return cls(interval_secs=int(text))
 

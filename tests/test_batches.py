@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from rivulet.sinks import BatchLogTarget
 from rivulet.sinks.tables import TableTarget
 from rivulet.sources.files import exact_lines_stream, file_stream
@@ -83,3 +85,28 @@ def test_exact_lines_keep_byte_order_mark_and_breaks(spark, work):
     got = sorted((r.value, r.dt) for r in spark.read.parquet(log).collect())
     assert got == sorted([("﻿head", "2025-06-02"), ("mid", "2025-06-02"),
                           ("last", "2025-06-02"), ("", "2025-06-02")])
+
+
+def test_rocksdb_state_gives_the_same_counts(spark, work):
+    src = os.path.join(work, "in")
+    write_text_file(src, "f0.txt", ["a b a", "c  c"], T0)
+    write_text_file(src, "f1.txt", ["b c"], T0 + 10)
+    results = []
+    for store in ("hdfs", "rocksdb"):
+        log = os.path.join(work, f"log-{store}")
+        stream = file_stream(spark, src, "value string", max_files_per_trigger=1)
+        drain(count_words(stream, "value", BatchLogTarget(log), os.path.join(work, f"c-{store}"),
+                          "complete", Trigger.drain(), state_store=store))
+        results.append(_emitted(spark, log))
+    assert results[0] == results[1]
+    assert (1, "", 1) in results[0] and (1, "c", 3) in results[0]
+
+
+def test_trigger_intervals():
+    from rivulet.streaming.triggers import Trigger
+
+    assert Trigger.every("5").interval_secs == 5
+    assert Trigger.every(0).interval_secs == 0
+    for bad in ("5s", "", "-1", "1.5", "٣"):
+        with pytest.raises(ValueError):
+            Trigger.every(bad)
