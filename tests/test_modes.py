@@ -91,3 +91,24 @@ def test_table_by_path_uses_the_table_format(lines, work):
     with pytest.raises(Exception) as err:
         copy_stream(lines, target, os.path.join(work, "c")).awaitTermination(30)
     assert "iceberg" in str(err.value).lower()
+
+
+def test_wordcount_defaults_to_update(lines, work):
+    from rivulet.sinks import BatchLogTarget
+    from rivulet.streaming import Trigger, drain
+
+    log = os.path.join(work, "log")
+    query = count_words(lines, "value", BatchLogTarget(log), os.path.join(work, "c"), trigger=Trigger.drain())
+    drain(query)
+    assert query.lastProgress is not None
+
+
+def test_failure_while_running_is_raised(spark, lines, work):
+    from rivulet.sinks import BatchLogTarget
+    from rivulet.streaming import Trigger, drain
+
+    # Casting text to int fails at run time under ANSI rules.
+    bad = lines.selectExpr("CAST(value AS INT) AS n")
+    with pytest.raises(Exception):
+        drain(copy_stream(bad, BatchLogTarget(os.path.join(work, "log")), os.path.join(work, "c"),
+                          trigger=Trigger.drain()))
