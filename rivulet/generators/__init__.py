@@ -6,6 +6,12 @@ rows; the lines are then landed as dated text files or published to a
 topic.
 """
 
-from rivulet.generators.feeds import file_feed, kafka_feed, sample_lines
+from rivulet.generators.feeds import (
+    file_feed,
+    kafka_feed,
+    live_file_feed,
+    live_kafka_feed,
+    sample_lines,
+)
 
-__all__ = ["file_feed", "kafka_feed", "sample_lines"]
+__all__ = ["file_feed", "kafka_feed", "live_file_feed", "live_kafka_feed", "sample_lines"]

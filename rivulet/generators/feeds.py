@@ -20,6 +20,7 @@ from rivulet.streaming.jobs import copy_stream
 from rivulet.streaming.triggers import Trigger
 
 LINES_PER_FILE = 1000
+SEED = 42
 # Largest corpus, in bytes of text, that is shipped whole to every task.
 BROADCAST_LIMIT_BYTES = 64 << 20
 
@@ -55,9 +56,14 @@ def sample_lines(
     )
 
 
-def utc_date(ts: F.Column) -> F.Column:
-    """``yyyy-MM-dd`` of an instant in UTC, whatever the session zone."""
-    return F.date_format(F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int")), "yyyy-MM-dd")
+def utc_text(ts: F.Column, pattern: str = "yyyy-MM-dd") -> F.Column:
+    """An instant formatted with a Spark datetime pattern in UTC, whatever
+    the session time zone: the instant is turned into UTC wall-clock time
+    (a zone-less timestamp) before formatting."""
+    wall = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(
+        secs=(F.unix_micros(ts) / F.lit(1_000_000)).cast("decimal(18,6)")
+    )
+    return F.date_format(wall, pattern)
 
 
 def file_feed(
@@ -66,13 +72,16 @@ def file_feed(
     checkpoint: str,
     lines_per_file: int = LINES_PER_FILE,
     trigger: Trigger = Trigger(),
+    dir_pattern: str = "yyyy-MM-dd",
 ):
-    """Land drawn lines as text files in ``dt=<UTC date>`` folders.
+    """Land drawn lines as text files in ``dt=<UTC time>`` folders.
 
-    At most ``lines_per_file`` lines go in one file. The file sink's commit
-    log means a reader of ``out`` sees only committed files.
+    ``dir_pattern`` formats the tick's UTC time into the folder value (the
+    default is its date). At most ``lines_per_file`` lines go in one file.
+    The file sink's commit log means a reader of ``out`` sees only committed
+    files.
     """
-    rows = sampled.select(F.col("line").alias("value"), utc_date(F.col("timestamp")).alias("dt"))
+    rows = sampled.select(F.col("line").alias("value"), utc_text(F.col("timestamp"), dir_pattern).alias("dt"))
     target = FileTarget(out, "text", {"maxRecordsPerFile": str(lines_per_file)}, ("dt",))
     return copy_stream(rows, target, checkpoint, trigger=trigger)
 
@@ -89,3 +98,45 @@ def kafka_feed(sampled: DataFrame, target: KafkaTarget | MessageFolderTarget, ch
                          F.col("seq").cast("string").cast("binary").alias("value"))).alias("headers"),
     )
     return copy_stream(rows, target, checkpoint, trigger=trigger)
+
+
+def live_file_feed(
+    spark,
+    corpus: DataFrame,
+    out: str,
+    checkpoint: str,
+    lines_per_file: int,
+    seconds_per_file: int,
+    dir_pattern: str = "yyyy-MM-dd",
+    seed: int = SEED,
+):
+    """About ``lines_per_file`` drawn lines every ``seconds_per_file`` seconds.
+
+    A rate source ticks ``lines_per_file / seconds_per_file`` times a second
+    and a batch runs every ``seconds_per_file`` seconds, so each batch lands
+    one period's lines (split over tasks, at most ``lines_per_file`` a file).
+    """
+    from rivulet.sources.rate import rate_stream
+
+    if seconds_per_file < 1:
+        raise ValueError("seconds_per_file must be at least 1")
+    rate = max(1, round(lines_per_file / seconds_per_file))
+    ticks = rate_stream(spark, rate)
+    return file_feed(sample_lines(ticks, corpus, seed), out, checkpoint, lines_per_file,
+                     Trigger.every(seconds_per_file), dir_pattern)
+
+
+def live_kafka_feed(
+    spark,
+    corpus: DataFrame,
+    target: KafkaTarget | MessageFolderTarget,
+    checkpoint: str,
+    records_per_second: int,
+    seed: int = SEED,
+):
+    """Publish ``records_per_second`` drawn lines a second as raw messages;
+    the rate source does the pacing."""
+    from rivulet.sources.rate import rate_stream
+
+    ticks = rate_stream(spark, records_per_second)
+    return kafka_feed(sample_lines(ticks, corpus, seed), target, checkpoint, Trigger.every(1))

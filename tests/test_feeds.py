@@ -45,3 +45,37 @@ def test_file_feed_dates_and_file_sizes(spark, work):
         F.size(F.split(F.col("content").cast("string"), "\n")) - 1
     ).collect()
     assert max(r[0] for r in per_file) <= 400
+
+
+def test_utc_text_ignores_the_session_zone(spark):
+    from rivulet.generators.feeds import utc_text
+
+    df = spark.createDataFrame([(datetime.datetime(2025, 6, 2, 23, 30, 5, 250000, tzinfo=datetime.timezone.utc),)],
+                               "ts timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        row = df.select(utc_text(F.col("ts")).alias("d"), utc_text(F.col("ts"), "yyyy/MM/dd/HH").alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert (row.d, row.h) == ("2025-06-02", "2025/06/02/23")
+
+
+def test_live_file_feed_lands_files(spark, work):
+    import time
+
+    from rivulet.generators.feeds import live_file_feed
+
+    corpus, lines = _corpus(spark)
+    out = os.path.join(work, "feed")
+    query = live_file_feed(spark, corpus, out, os.path.join(work, "chk"), lines_per_file=20,
+                           seconds_per_file=1, dir_pattern="yyyy-MM-dd-HH")
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and (query.lastProgress is None or query.lastProgress["batchId"] < 3):
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    back = read_exact_lines(spark, out).collect()
+    assert back, "no lines landed"
+    assert {r.value for r in back} <= {line.strip() for line in lines}
+    assert all(len(r.dt) == 13 for r in back)
