@@ -76,11 +76,16 @@ def copy_stream(
     output_mode: str = "append",
     trigger: Trigger = Trigger(),
     name: str | None = None,
+    state_store: str | None = None,
 ) -> StreamingQuery:
     """Move every row of ``source`` to ``target`` with no transform but the
-    sink's encoding, and return the running query."""
+    sink's encoding, and return the running query.
+
+    ``state_store`` picks the state store for a source that carries state,
+    such as one with replays removed (``"rocksdb"`` keeps it on disk).
+    """
     mode = _check_mode("copy", output_mode, target)
-    return start_stream(source, target, checkpoint, mode, trigger, name)
+    return start_stream(source, target, checkpoint, mode, trigger, name, _state_confs(None, state_store))
 
 
 def count_words(
@@ -106,9 +111,17 @@ def count_words(
     """
     mode = _check_mode("wordcount", output_mode, target)
     counts = word_counts(source, text_expression)
+    confs = _state_confs(state_partitions, state_store)
+    return start_stream(counts, target, checkpoint, mode, trigger, name, confs)
+
+
+def _state_confs(state_partitions: int | None, state_store: str | None) -> dict:
+    """Session confs that a new checkpoint freezes: state partitions and store."""
     confs = {}
     if state_partitions:
         confs["spark.sql.shuffle.partitions"] = state_partitions
     if state_store is not None:
+        if state_store not in STATE_STORES:
+            raise ValueError(f"unknown state store {state_store!r}; use {', '.join(STATE_STORES)}")
         confs["spark.sql.streaming.stateStore.providerClass"] = STATE_STORES[state_store]
-    return start_stream(counts, target, checkpoint, mode, trigger, name, confs)
+    return confs

@@ -77,3 +77,12 @@ def test_kafka_source_settings_apply_client_properties_last():
     assert settings["failOnDataLoss"] == "true"
     assert settings["kafka.sasl.jaas.config"] == "secret-value"
     assert "secret-value" not in repr(source)
+
+
+def test_replay_removal_on_rocksdb_state(spark, work):
+    folder = os.path.join(work, "log")
+    _records(spark, [(b"k", b"v", "t", 0, 1), (b"k", b"v", "t", 0, 1), (b"k", b"v", "t", 0, 2)]).write.parquet(folder)
+    out = os.path.join(work, "out")
+    drain(copy_stream(drop_replays(record_stream(spark, folder)), FileTarget(out, "parquet"),
+                      os.path.join(work, "chk"), trigger=Trigger.drain(), state_store="rocksdb"))
+    assert sorted(r.offset for r in read_records(spark, out).collect()) == [1, 2]
