@@ -39,8 +39,15 @@ CSV_LOSSLESS = {
     "nanValue": "NaN",
     "positiveInf": "Infinity",
     "negativeInf": "-Infinity",
+    # The writer trims white space at both ends of a field unless told not to.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
-CSV_READ_EXTRA = {"multiLine": "true", "mode": "FAILFAST"}
+# On read, an unquoted empty field is null and a quoted one ("") is the empty
+# string. Spark turns any field equal to nullValue into null, and the
+# default nullValue is the empty string, so the reader names a value no
+# field holds (a lone NUL character) instead.
+CSV_READ_EXTRA = {"multiLine": "true", "mode": "FAILFAST", "nullValue": "\u0000"}
 
 
 def copy_to_folder(
@@ -252,9 +259,11 @@ EVENTS_SQL = "SELECT * FROM events"
 RATE_TICKS_SQL = "SELECT * FROM rate_ticks"
 RATE_PREFIX_SQL = "SELECT * FROM rate_ticks WHERE value < 200"
 
-# Document texts cut into lines at \r\n, a lone \r, or \n.
+# Document texts as stored in a text folder (each followed by a newline) and
+# cut into lines at \r\n, a lone \r, or \n; the stored newline adds no line.
 DOCUMENT_LINES_SQL = (
-    "SELECT unnest(regexp_split_to_array(text, '\\r\\n|\\r|\\n')) AS value FROM documents"
+    "SELECT unnest(list_slice(regexp_split_to_array(text || chr(10), '\\r\\n|\\r|\\n'), 1, -2)) "
+    "AS value FROM documents"
 )
 
 # Streams a text folder accepts: exactly one string column.
