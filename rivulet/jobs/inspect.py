@@ -35,14 +35,12 @@ def console_sink(spark: SparkSession, folder: str) -> DataFrame:
     return progress_table(spark, drain(query))
 
 
-def processing_time_trigger(spark: SparkSession, folder: str, interval_secs: int = 1) -> DataFrame:
-    """Copy rate rows under a processing-time trigger until caught up.
-
-    Returns the progress reports, whose trigger times lie ``interval_secs``
-    apart.
-    """
-    run = Run(spark, "processing_time_trigger")
-    ticks = table_stream(spark, folder, "rate_ticks")
+def paced_copy(spark: SparkSession, ticks: DataFrame, interval_secs: int = 1) -> DataFrame:
+    """Copy a stream to the console under a processing-time trigger until
+    it has caught up, and return its progress reports: with more than one
+    batch of input, trigger times lie ``interval_secs`` apart (back to back
+    when 0)."""
+    run = Run(spark, "paced_copy")
     query = copy_stream(ticks, ConsoleTarget(num_rows=3), run.path("checkpoint"),
                         trigger=Trigger.every(interval_secs))
     try:
@@ -50,3 +48,8 @@ def processing_time_trigger(spark: SparkSession, folder: str, interval_secs: int
     finally:
         query.stop()
     return progress_table(spark, query)
+
+
+def processing_time_trigger(spark: SparkSession, folder: str, interval_secs: int = 1) -> DataFrame:
+    """Copy rate rows under a processing-time trigger; the progress reports."""
+    return paced_copy(spark, table_stream(spark, folder, "rate_ticks"), interval_secs)
