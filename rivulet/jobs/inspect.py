@@ -8,31 +8,37 @@ from pyspark.sql.streaming import StreamingQuery
 from rivulet.jobs.common import Run
 from rivulet.sinks.console import ConsoleTarget
 from rivulet.sources.files import table_stream
-from rivulet.streaming.jobs import copy_stream
+from rivulet.sources.records import record_stream
+from rivulet.streaming.jobs import copy_stream, count_words
 from rivulet.streaming.runs import drain
 from rivulet.streaming.triggers import Trigger
 
-PROGRESS_SCHEMA = "batch_id bigint, input_rows bigint, trigger_time string"
+PROGRESS_SCHEMA = "stream string, batch_id bigint, input_rows bigint, trigger_time string"
 
 
-def progress_table(spark: SparkSession, query: StreamingQuery) -> DataFrame:
+def progress_table(spark: SparkSession, query: StreamingQuery, stream: str) -> DataFrame:
     """Batch id, input rows and start time of each progress report kept by a query."""
     rows = [
-        (int(p["batchId"]), int(p["numInputRows"]), p["timestamp"]) for p in query.recentProgress
+        (stream, int(p["batchId"]), int(p["numInputRows"]), p["timestamp"])
+        for p in query.recentProgress
     ]
     return spark.createDataFrame(rows, PROGRESS_SCHEMA)
 
 
 def console_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Print each micro-batch of a rate copy on standard output.
+    """Print each micro-batch of a copy (rate rows) and of a word count
+    (broker record values, complete output) on standard output.
 
-    Returns the progress of each printed batch.
+    Returns the progress of every printed batch of both streams.
     """
     run = Run(spark, "console_sink")
     ticks = table_stream(spark, folder, "rate_ticks")
-    query = copy_stream(ticks, ConsoleTarget(num_rows=5), run.path("checkpoint"),
-                        trigger=Trigger.drain())
-    return progress_table(spark, drain(query))
+    copy = drain(copy_stream(ticks, ConsoleTarget(num_rows=5), run.path("checkpoint-copy"),
+                             trigger=Trigger.drain()))
+    values = record_stream(spark, folder, options={"pathGlobFilter": "topic_records.parquet"})
+    counts = drain(count_words(values, "value", ConsoleTarget(num_rows=5), run.path("checkpoint-count"),
+                               "complete", Trigger.drain()))
+    return progress_table(spark, copy, "copy").unionByName(progress_table(spark, counts, "wordcount"))
 
 
 def paced_copy(spark: SparkSession, ticks: DataFrame, interval_secs: int = 1) -> DataFrame:
@@ -47,7 +53,7 @@ def paced_copy(spark: SparkSession, ticks: DataFrame, interval_secs: int = 1) ->
         query.processAllAvailable()
     finally:
         query.stop()
-    return progress_table(spark, query)
+    return progress_table(spark, query, "copy")
 
 
 def processing_time_trigger(spark: SparkSession, folder: str, interval_secs: int = 1) -> DataFrame:
