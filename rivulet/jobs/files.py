@@ -1,10 +1,12 @@
 """Stream jobs over landed files.
 
 Each function takes the landing root: the folder that holds ``text/``,
-``json/`` and ``csv/`` with files in ``dt=<yyyy-MM-dd>`` folders. A file
-stream aimed at a format folder reads the files directly in ``dt=`` folders
-and fills ``dt`` from the folder name; hidden and in-progress files, whose
-names start with ``.`` or ``_``, are never read.
+``json/`` and ``csv/`` with files in ``dt=<yyyy-MM-dd>`` folders. Streams
+read the files directly in ``dt=`` folders (a ``dt=*`` glob with the format
+folder as base path, so other folders there are not listed) and fill ``dt``
+from the folder name; hidden and in-progress files, whose names start with
+``.`` or ``_``, are never read. Text lines are read exactly as stored, a
+leading byte-order mark included.
 """
 
 from __future__ import annotations
@@ -17,7 +19,12 @@ from rivulet.sinks.batches import BatchLogTarget
 from rivulet.sinks.files import FileTarget
 from rivulet.sinks.kafka import MessageFolderTarget, read_messages
 from rivulet.sinks.tables import TableTarget, UpsertTableTarget, create_upsert_table
-from rivulet.sources.files import dated_file_stream, exact_lines_stream, file_stream
+from rivulet.sources.files import (
+    DATED_BINARY_SCHEMA,
+    dated_file_stream,
+    exact_lines_stream,
+    file_stream,
+)
 from rivulet.streaming.jobs import copy_stream, count_words
 from rivulet.streaming.runs import drain
 from rivulet.streaming.triggers import Trigger
@@ -118,9 +125,8 @@ def bounded_intake_batches(spark: SparkSession, landing: str, files_per_batch: i
     content), so empty files take their place like any other.
     """
     run = Run(spark, "bounded_intake_batches")
-    listing = dated_file_stream(spark, f"{landing}/text",
-                          "path string, modificationTime timestamp, length bigint, content binary, dt string",
-                          "binaryFile", max_files_per_trigger=files_per_batch).select("path")
+    listing = dated_file_stream(spark, f"{landing}/text", DATED_BINARY_SCHEMA, "binaryFile",
+                                max_files_per_trigger=files_per_batch).select("path")
     log = BatchLogTarget(run.path("batches"))
     drain(copy_stream(listing, log, run.path("checkpoint"), trigger=Trigger.drain()))
     return spark.read.schema("path string, batch int").parquet(log.path)
@@ -207,11 +213,7 @@ def read_file_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Paths of the files a dated stream over ``folder`` reads, found by
     running a file-listing stream (no content is read) to completion."""
     run = Run(spark, "read_file_paths")
-    listing = dated_file_stream(
-        spark, folder,
-        "path string, modificationTime timestamp, length bigint, content binary, dt string",
-        "binaryFile",
-    ).select("path")
+    listing = dated_file_stream(spark, folder, DATED_BINARY_SCHEMA, "binaryFile").select("path")
     out = run.path("paths")
     drain(copy_stream(listing, FileTarget(out, "parquet"), run.path("checkpoint"),
                       trigger=Trigger.drain()))

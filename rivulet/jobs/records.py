@@ -145,9 +145,9 @@ def parse_rate_payloads(stream: DataFrame) -> DataFrame:
     )
 
 
-def rate_json_payload_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed rate rows from rate.json messages; bad payloads to a quarantine."""
-    run = Run(spark, "rate_json_payload_parse")
+def split_rate_payloads(spark: SparkSession, stream: DataFrame, run: Run) -> tuple[str, str]:
+    """Stream rate.json records into typed rows and a quarantine of the
+    payloads that do not parse; returns the two per-batch folders."""
     parsed_log = BatchLogTarget(run.path("parsed"))
     quarantine_log = BatchLogTarget(run.path("quarantine"))
 
@@ -164,15 +164,25 @@ def rate_json_payload_parse(spark: SparkSession, folder: str) -> DataFrame:
         finally:
             batch.unpersist()
 
-    stream = parse_rate_payloads(records(spark, folder, "rate.json"))
     query = (
-        stream.writeStream.foreachBatch(split_batch)
+        parse_rate_payloads(stream).writeStream.foreachBatch(split_batch)
         .option("checkpointLocation", run.path("checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     drain(query)
-    return spark.read.schema(RATE_PAYLOAD_SCHEMA + ", batch bigint").parquet(parsed_log.path).drop("batch")
+    return parsed_log.path, quarantine_log.path
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(QUARANTINE_SCHEMA + ", batch bigint").parquet(path).drop("batch")
+
+
+def rate_json_payload_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rate rows from rate.json messages; bad payloads to a quarantine."""
+    run = Run(spark, "rate_json_payload_parse")
+    parsed, _ = split_rate_payloads(spark, records(spark, folder, "rate.json"), run)
+    return spark.read.schema(RATE_PAYLOAD_SCHEMA + ", batch bigint").parquet(parsed).drop("batch")
 
 
 def wordcount_kafka_to_kafka(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,3 +44,30 @@ def test_parsed_values(parsed):
     assert first.tick_value == 12
     assert first.tick_time == datetime.datetime(2025, 6, 2, 0, 0, 1, 230000)
     assert parsed[1].tick_time == datetime.datetime(2025, 6, 2, 0, 0, 1)
+
+
+def test_quarantine_holds_every_unparsed_record(spark, small):
+    from rivulet.jobs.common import Run
+    from rivulet.jobs.records import RATE_PAYLOAD_SCHEMA, read_quarantine, records, split_rate_payloads
+
+    parsed, quarantine = split_rate_payloads(spark, records(spark, small, "rate.json"), Run(spark, "q"))
+    good = spark.read.schema(RATE_PAYLOAD_SCHEMA).parquet(parsed).count()
+    bad = read_quarantine(spark, quarantine)
+    total = spark.read.parquet(f"{small}/topic_records.parquet").where("topic = 'rate.json'").count()
+    assert good + bad.count() == total
+    for row in bad.collect():
+        assert not _python_valid(row.value), row.value
+
+
+def _python_valid(raw):
+    import json
+
+    if raw is None:
+        return False
+    try:
+        obj = json.loads(bytes(raw).decode("utf-8"))
+        stamp = datetime.datetime.fromisoformat(obj["timestamp"].replace("Z", "+00:00"))
+    except (ValueError, KeyError, TypeError, AttributeError):
+        return False
+    value = obj.get("value")
+    return isinstance(obj, dict) and stamp.tzinfo is not None and isinstance(value, int) and not isinstance(value, bool)
