@@ -39,15 +39,27 @@ class KafkaSource:
     starting_offsets: str
     fail_on_data_loss: str = "true"
     client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    max_offsets_per_trigger: int | None = None
+    include_headers: bool = False
 
     def settings(self) -> dict[str, str]:
-        """Reader options in the order they are applied; later ones win."""
+        """Reader options in the order they are applied; later ones win.
+
+        ``max_offsets_per_trigger`` caps the records of one batch, the
+        intake cap a broker stream needs as much as a file stream does.
+        """
         out = {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.subscribe,
             "startingOffsets": self.starting_offsets,
             "failOnDataLoss": self.fail_on_data_loss,
         }
+        if self.max_offsets_per_trigger is not None:
+            if int(self.max_offsets_per_trigger) < 1:
+                raise ValueError("max_offsets_per_trigger must be at least 1")
+            out["maxOffsetsPerTrigger"] = str(int(self.max_offsets_per_trigger))
+        if self.include_headers:
+            out["includeHeaders"] = "true"
         out.update(client_properties(self.client_options))
         return out
 

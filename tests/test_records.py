@@ -86,3 +86,11 @@ def test_replay_removal_on_rocksdb_state(spark, work):
     drain(copy_stream(drop_replays(record_stream(spark, folder)), FileTarget(out, "parquet"),
                       os.path.join(work, "chk"), trigger=Trigger.drain(), state_store="rocksdb"))
     assert sorted(r.offset for r in read_records(spark, out).collect()) == [1, 2]
+
+
+def test_kafka_source_intake_cap_and_headers():
+    source = KafkaSource("b:9092", "t", "latest", max_offsets_per_trigger=500, include_headers=True)
+    settings = source.settings()
+    assert settings["maxOffsetsPerTrigger"] == "500"
+    assert settings["includeHeaders"] == "true"
+    assert "maxOffsetsPerTrigger" not in KafkaSource("b:9092", "t", "latest").settings()
