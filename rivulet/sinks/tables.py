@@ -16,7 +16,7 @@ batch follows the buckets it touched rather than the size of the table.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,6 +94,7 @@ class UpsertTableTarget(Target):
     table: str
     key: str
     buckets: int = 64
+    _memo: dict = field(default_factory=dict, compare=False, repr=False)
 
     name = "upsert table"
     modes = ("update",)
@@ -106,8 +107,10 @@ class UpsertTableTarget(Target):
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
     def _location(self, spark: SparkSession) -> str:
-        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {self.table}").where("col_name = 'Location'")
-        return rows.first()["data_type"].rstrip("/")
+        if "location" not in self._memo:
+            rows = spark.sql(f"DESCRIBE TABLE EXTENDED {self.table}").where("col_name = 'Location'")
+            self._memo["location"] = rows.first()["data_type"].rstrip("/")
+        return self._memo["location"]
 
     def merge(self, updates: DataFrame, batch_id: int) -> None:
         """Merge one batch of rows, unique by key, into the table."""
@@ -116,12 +119,13 @@ class UpsertTableTarget(Target):
         columns = spark.table(self.table).columns
         keyed = updates.withColumn("bucket", self.bucket_of(F.col(self.key))).persist()
         try:
-            # At most ``buckets`` small ints: they prune the table scan to
-            # the partitions this batch rewrites.
-            touched = [r.bucket for r in keyed.select("bucket").distinct().collect()]
-            if not touched:
+            # At most ``buckets`` small ints. As a filter on the partition
+            # column they prune the table scan, when it is planned, to the
+            # partitions this batch rewrites.
+            written = sorted(r.bucket for r in keyed.select("bucket").distinct().collect())
+            if not written:
                 return
-            current = spark.table(self.table).where(F.col("bucket").isin(touched))
+            current = spark.table(self.table).where(F.col("bucket").isin(written))
             kept = current.join(keyed.select(self.key, "bucket"), [self.key, "bucket"], "left_anti")
             version = f"{self._location(spark)}/_versions/batch={batch_id}-{uuid.uuid4().hex[:8]}"
             kept.unionByName(keyed).select(*columns).write.partitionBy("bucket").parquet(version)
@@ -130,16 +134,15 @@ class UpsertTableTarget(Target):
         existing = {
             int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {self.table}").collect()
         }
-        new = [b for b in sorted(touched) if b not in existing]
+        new = [b for b in written if b not in existing]
         if new:
             parts = " ".join(f"PARTITION (bucket={b}) LOCATION '{version}/bucket={b}'" for b in new)
             spark.sql(f"ALTER TABLE {self.table} ADD {parts}")
-        for bucket in sorted(set(touched) & existing):
+        for bucket in [b for b in written if b in existing]:
             spark.sql(
                 f"ALTER TABLE {self.table} PARTITION (bucket={bucket}) "
                 f"SET LOCATION '{version}/bucket={bucket}'"
             )
-        spark.catalog.refreshTable(self.table)
 
     def writer(self, df: DataFrame, mode: str) -> DataStreamWriter:
         return df.writeStream.foreachBatch(self.merge)
