@@ -77,16 +77,28 @@ def test_array_expression_refused(lines, work):
         count_words(lines, "split(value, ' ')", ConsoleTarget(), os.path.join(work, "c"))
 
 
-def test_kafka_sink_fails_loudly_without_connector(lines, work):
+def _format_missing(spark, fmt):
+    try:
+        spark.read.format(fmt).load()
+    except Exception as err:
+        return "DATA_SOURCE_NOT_FOUND" in str(err) or "Failed to find data source" in str(err)
+    return False
+
+
+def test_kafka_sink_fails_loudly_without_connector(spark, lines, work):
+    if not _format_missing(spark, "kafka"):
+        pytest.skip("the Kafka connector is installed")
     target = KafkaTarget("broker.invalid:9092", "t")
     with pytest.raises(Exception) as err:
         copy_stream(lines, target, os.path.join(work, "c")).awaitTermination(30)
     assert "kafka" in str(err.value).lower()
 
 
-def test_table_by_path_uses_the_table_format(lines, work):
-    # An Iceberg table given by path: written through the iceberg sink, which
-    # is not installed here, so the start fails loudly.
+def test_table_by_path_uses_the_table_format(spark, lines, work):
+    # An Iceberg table given by path is written through the iceberg sink;
+    # without the Iceberg runtime the start fails loudly.
+    if not _format_missing(spark, "iceberg"):
+        pytest.skip("the Iceberg runtime is installed")
     target = TableTarget(os.path.join(work, "warehouse", "db", "t"))
     with pytest.raises(Exception) as err:
         copy_stream(lines, target, os.path.join(work, "c")).awaitTermination(30)
