@@ -315,3 +315,28 @@ SELECT '{' || CASE WHEN key IS NULL THEN '' ELSE '"key":"' || base64(key) || '",
            || ',"timestampType":' || CAST(timestampType AS VARCHAR) || '}' AS value
 FROM topic_records
 """
+
+
+def record_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all records, then report per topic how many arrive late
+    behind earlier offsets of their partition, and by how much at most."""
+    from rivulet.operators.lateness import lateness_by_topic
+
+    run = Run(spark, "record_lateness")
+    return lateness_by_topic(read_records(spark, archive(spark, records(spark, folder), run)))
+
+
+# Lateness: the latest create time of earlier offsets in the partition minus
+# the record's own, in milliseconds; late when over a minute.
+RECORD_LATENESS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM topic_records),
+l AS (SELECT topic, "timestamp",
+             max("timestamp") OVER (PARTITION BY topic, partition ORDER BY "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+      FROM r),
+b AS (SELECT topic, CASE WHEN prior > "timestamp" THEN epoch_ms(prior) - epoch_ms("timestamp") END AS behind
+      FROM l)
+SELECT topic, count(*) AS records, count(*) FILTER (WHERE behind > 60000) AS late_records,
+       coalesce(max(behind), 0) AS max_lateness_ms
+FROM b GROUP BY topic
+"""

@@ -2,7 +2,15 @@
 
 from rivulet.operators.audit import partition_offsets
 from rivulet.operators.dedup import drop_replays
+from rivulet.operators.lateness import lateness_by_topic
 from rivulet.operators.retries import producer_retries
 from rivulet.operators.wordcount import explode_tokens, word_counts
 
-__all__ = ["drop_replays", "explode_tokens", "partition_offsets", "producer_retries", "word_counts"]
+__all__ = [
+    "drop_replays",
+    "explode_tokens",
+    "lateness_by_topic",
+    "partition_offsets",
+    "producer_retries",
+    "word_counts",
+]

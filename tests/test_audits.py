@@ -58,3 +58,34 @@ def test_partition_offsets(spark):
     df = spark.createDataFrame(rows, KAFKA_RECORD_SCHEMA)
     got = sorted(tuple(r) for r in partition_offsets(df).collect())
     assert got == [("t", 0, 4, 3, 3, 7, 2, 1), ("u", 2, 1, 1, 10, 10, 0, 0)]
+
+
+def _brute_lateness(rows, late_after_ms):
+    unique = sorted(set(rows), key=lambda r: (r[2], r[3], r[4]))
+    out = {}
+    prior = {}
+    for key, value, topic, part, offset, ts, _ in unique:
+        records, late, worst = out.get(topic, (0, 0, 0))
+        before = prior.get((topic, part))
+        behind = int((before - ts).total_seconds() * 1000) if before is not None and before > ts else None
+        out[topic] = (records + 1, late + (1 if behind is not None and behind > late_after_ms else 0),
+                      max(worst, behind or 0))
+        prior[(topic, part)] = ts if before is None else max(before, ts)
+    return {t: v for t, v in out.items()}
+
+
+@pytest.mark.parametrize("range_size", [1, 3, 4096])
+def test_lateness_matches_brute_force(spark, range_size):
+    from rivulet.operators.lateness import lateness_by_topic
+
+    rnd = random.Random(3)
+    rows = []
+    for i in range(400):
+        part = rnd.choice([0, 0, 0, 1])
+        ts = T + datetime.timedelta(milliseconds=1000 * i - rnd.choice([0, 0, 0, 90_000, 3_000_000]))
+        rows.append((None, b"v", rnd.choice(["a", "b"]), part, i, ts, 0))
+    rows.append(rows[10])  # a replay: counted once
+    df = spark.createDataFrame(rows, KAFKA_RECORD_SCHEMA)
+    got = {r.topic: (r.records, r.late_records, r.max_lateness_ms)
+           for r in lateness_by_topic(df, 60_000, range_size).collect()}
+    assert got == _brute_lateness(rows, 60_000)
