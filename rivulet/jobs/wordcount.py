@@ -51,13 +51,13 @@ def complete_counts(
 def wordcount_documents_complete(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of every word of ``documents.text``; the final complete table."""
     run = Run(spark, "wordcount_documents_complete")
-    return complete_counts(spark, run, stream_table(spark, folder, "documents"), "text")
+    return complete_counts(spark, run, stream_table(spark, folder, "documents", spread=True), "text")
 
 
 def wordcount_events_expression(spark: SparkSession, folder: str) -> DataFrame:
     """Word count of a text computed by a SQL expression over the events stream."""
     run = Run(spark, "wordcount_events_expression")
-    return complete_counts(spark, run, stream_table(spark, folder, "events"), EVENTS_TEXT)
+    return complete_counts(spark, run, stream_table(spark, folder, "events", spread=True), EVENTS_TEXT)
 
 
 def _records(spark: SparkSession, folder: str, subscribe: str | None = None) -> DataFrame:
@@ -89,7 +89,7 @@ def tokenize(spark: SparkSession, folder: str) -> DataFrame:
     from rivulet.streaming.jobs import copy_stream
 
     run = Run(spark, "tokenize")
-    words = explode_tokens(stream_table(spark, folder, "documents"), "text")
+    words = explode_tokens(stream_table(spark, folder, "documents", spread=True), "text")
     drain(copy_stream(words, FileTarget(run.path("out"), "parquet"), run.path("checkpoint"),
                       trigger=Trigger.drain()))
     return spark.read.schema("word string").parquet(run.path("out"))
@@ -106,7 +106,7 @@ def text_expression_projection(spark: SparkSession, folder: str, expression: str
     from rivulet.streaming.jobs import copy_stream
 
     run = Run(spark, "text_expression_projection")
-    events = stream_table(spark, folder, "events")
+    events = stream_table(spark, folder, "events", spread=True)
     projected = events.select("event_id", text_column(events, expression).alias("text"))
     drain(copy_stream(projected, FileTarget(run.path("out"), "parquet"), run.path("checkpoint"),
                       trigger=Trigger.drain()))
@@ -126,7 +126,7 @@ def state_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
 def wordcount_state_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Count document words to completion, then read the counts from the checkpoint."""
     run = Run(spark, "wordcount_state_snapshot")
-    complete_counts(spark, run, stream_table(spark, folder, "documents"), "text")
+    complete_counts(spark, run, stream_table(spark, folder, "documents", spread=True), "text")
     return state_counts(spark, run.path("checkpoint"))
 
 

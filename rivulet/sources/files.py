@@ -65,15 +65,23 @@ def table_stream(
     folder: str,
     table: str,
     max_files_per_trigger: int | None = None,
+    spread_bytes: int | None = None,
 ) -> DataFrame:
     """Stream one Parquet table file ``<folder>/<table>.parquet``.
 
     A file stream needs a folder, so the folder is streamed with a glob
     filter on the table's file name. The schema is taken from the file.
+
+    One file is scanned by one task per row group, so heavy per-row work
+    after the scan may run on a few cores only. ``spread_bytes`` spreads the
+    rows round-robin over about one partition per that many bytes of file
+    (at most the default parallelism); it costs one shuffle of the file's
+    rows, bounded by the size of one file.
     """
     file_name = f"{table}.parquet"
-    schema = spark.read.parquet(f"{folder}/{file_name}").schema
-    return file_stream(
+    path = f"{folder}/{file_name}"
+    schema = spark.read.parquet(path).schema
+    stream = file_stream(
         spark,
         folder,
         schema,
@@ -81,6 +89,12 @@ def table_stream(
         max_files_per_trigger=max_files_per_trigger,
         options={"pathGlobFilter": file_name},
     )
+    if spread_bytes:
+        size = spark.read.format("binaryFile").load(path).select("length").first()["length"]
+        parts = min(spark.sparkContext.defaultParallelism, max(1, -(-size // int(spread_bytes))))
+        if parts > 1:
+            stream = stream.repartition(parts)
+    return stream
 
 
 def dated_file_stream(
