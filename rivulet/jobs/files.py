@@ -125,8 +125,9 @@ def bounded_intake_batches(spark: SparkSession, landing: str, files_per_batch: i
     content), so empty files take their place like any other.
     """
     run = Run(spark, "bounded_intake_batches")
+    # A batch holds at most ``files_per_batch`` paths, so one partition each.
     listing = dated_file_stream(spark, f"{landing}/text", DATED_BINARY_SCHEMA, "binaryFile",
-                                max_files_per_trigger=files_per_batch).select("path")
+                                max_files_per_trigger=files_per_batch).select("path").coalesce(1)
     log = BatchLogTarget(run.path("batches"))
     drain(copy_stream(listing, log, run.path("checkpoint"), trigger=Trigger.drain()))
     return spark.read.schema("path string, batch int").parquet(log.path)
