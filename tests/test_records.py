@@ -94,3 +94,16 @@ def test_kafka_source_intake_cap_and_headers():
     assert settings["maxOffsetsPerTrigger"] == "500"
     assert settings["includeHeaders"] == "true"
     assert "maxOffsetsPerTrigger" not in KafkaSource("b:9092", "t", "latest").settings()
+
+
+def test_record_stream_intake_cap(spark, work):
+    from rivulet.sinks import BatchLogTarget
+
+    folder = os.path.join(work, "log")
+    for part in range(3):
+        _records(spark, [(None, b"v", "t", part, o) for o in range(4)]).coalesce(1).write.mode("append").parquet(folder)
+    log = os.path.join(work, "batches")
+    drain(copy_stream(record_stream(spark, folder, max_files_per_trigger=1), BatchLogTarget(log),
+                      os.path.join(work, "chk"), trigger=Trigger.drain()))
+    per_batch = {r.batch: r["count"] for r in spark.read.parquet(log).groupBy("batch").count().collect()}
+    assert sorted(per_batch.values()) == [4, 4, 4]

@@ -60,3 +60,18 @@ def test_refused_request_starts_nothing(spark, work):
 
 def test_help_request(spark):
     assert start_job(spark, "simple_query", ["help"]) is None
+
+
+def test_rate_copy_from_options(spark, work):
+    import time
+
+    args = ["--source-format=rate", "--source-option-rows-per-second=20", "--sink-format=console",
+            f"--checkpoint-location={work}/chk", "--trigger-interval-secs=1", "--output-mode=update"]
+    query = start_job(spark, "simple_query", args)
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and (query.lastProgress is None or query.lastProgress["batchId"] < 2):
+            time.sleep(0.5)
+        assert query.lastProgress["batchId"] >= 2
+    finally:
+        query.stop()
