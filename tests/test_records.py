@@ -107,3 +107,28 @@ def test_record_stream_intake_cap(spark, work):
                       os.path.join(work, "chk"), trigger=Trigger.drain()))
     per_batch = {r.batch: r["count"] for r in spark.read.parquet(log).groupBy("batch").count().collect()}
     assert sorted(per_batch.values()) == [4, 4, 4]
+
+
+def test_starting_offsets_match_a_plain_filter(spark, work):
+    import random
+
+    rnd = random.Random(11)
+    rows = [(None, b"v", rnd.choice(["t", "u"]), rnd.randrange(3), rnd.randrange(50)) for _ in range(200)]
+    folder = os.path.join(work, "log")
+    _records(spark, rows).write.parquet(folder)
+    ends = {}
+    for _, _, topic, part, off in rows:
+        ends[(topic, part)] = max(ends.get((topic, part), -1), off + 1)
+    for trial in range(4):
+        spec = {"t": {str(p): rnd.choice([-2, -1, rnd.randrange(50)]) for p in range(3)}}
+        out, chk = os.path.join(work, f"out{trial}"), os.path.join(work, f"chk{trial}")
+        stream = record_stream(spark, folder, "t", spec, offsets_store=os.path.join(work, f"starts{trial}"))
+        drain(copy_stream(stream, FileTarget(out, "parquet"), chk, trigger=Trigger.drain()))
+        got = sorted((r.partition, r.offset) for r in read_records(spark, out).collect())
+
+        def first(part):
+            start = spec["t"][str(part)]
+            return 0 if start == -2 else ends.get(("t", part), 0) if start == -1 else start
+
+        want = sorted((p, o) for _, _, topic, p, o in rows if topic == "t" and o >= first(p))
+        assert got == want, spec
