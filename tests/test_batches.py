@@ -110,3 +110,20 @@ def test_trigger_intervals():
     for bad in ("5s", "", "-1", "1.5", "٣"):
         with pytest.raises(ValueError):
             Trigger.every(bad)
+
+
+def test_file_copy_resumes_with_late_files(spark, work):
+    from rivulet.jobs.files import LINE_SCHEMA, copy_files_to_parquet
+
+    landing = os.path.join(work, "landing")
+    write_text_file(os.path.join(landing, "text", "dt=2025-06-03"), "a.txt", ["one", "two"], T0)
+    write_text_file(os.path.join(landing, "text", "dt=2025-06-03"), ".a.txt.tmp", ["hidden"], T0)
+    write_text_file(os.path.join(landing, "text", "2025", "06", "03"), "b.txt", ["plain"], T0)
+    out, chk = os.path.join(work, "out"), os.path.join(work, "chk")
+    copy_files_to_parquet(spark, landing, out, chk)
+    # A late file: its folder names an earlier day than the files before it.
+    write_text_file(os.path.join(landing, "text", "dt=2025-06-01"), "c.txt", ["three"], T0 + 3600)
+    copy_files_to_parquet(spark, landing, out, chk)
+    copy_files_to_parquet(spark, landing, out, chk)
+    rows = sorted(tuple(r) for r in spark.read.schema(LINE_SCHEMA).parquet(out).collect())
+    assert rows == [("one", "2025-06-03"), ("three", "2025-06-01"), ("two", "2025-06-03")]
