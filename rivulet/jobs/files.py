@@ -107,12 +107,25 @@ def wordcount_complete_per_batch(spark: SparkSession, landing: str) -> DataFrame
     return emitted.select("batch", "word", "count")
 
 
+# Landed text bytes per bucket of the upsert table; a word table is much
+# smaller than its text, so a bucket stays well under this size.
+UPSERT_BYTES_PER_BUCKET = 256 << 20
+
+
+def upsert_buckets(spark: SparkSession, folder: str, bytes_per_bucket: int = UPSERT_BYTES_PER_BUCKET) -> int:
+    """Buckets for an upsert table fed from ``folder``: one per
+    ``bytes_per_bucket`` of its files (listed, not read), 1 to 256."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    total = listing.agg(F.sum("length")).first()[0] or 0
+    return max(1, min(256, -(-total // bytes_per_bucket)))
+
+
 def wordcount_upsert_table(spark: SparkSession, landing: str) -> DataFrame:
     """Merge each batch's updated totals into a table keyed by word."""
     run = Run(spark, "wordcount_upsert_table")
     table = f"word_totals_{run.tag}"
     create_upsert_table(spark, table, WORD_COUNT_SCHEMA, run.path("tables/word_totals"))
-    target = UpsertTableTarget(table, key="word", buckets=8)
+    target = UpsertTableTarget(table, key="word", buckets=upsert_buckets(spark, f"{landing}/text"))
     drain(count_words(text_lines(spark, landing, max_files_per_trigger=1), "value", target,
                       run.path("checkpoint"), "update", Trigger.drain()))
     return fresh_table(spark, table).select("word", "count")
