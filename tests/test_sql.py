@@ -66,15 +66,20 @@ def _bag(rows):
     return collections.Counter(tuple(_norm(x) for x in r) for r in rows)
 
 
-@pytest.fixture(scope="module")
-def duck(small):
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def tables(request, data_dir):
+    """The smallest scale, and a copy of it with nulls and repeated rows."""
+    folder = os.path.join(data_dir, request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"{request.param} tables are not present")
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
     for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{os.path.join(small, t)}.parquet'")
-    return con
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{os.path.join(folder, t)}.parquet'")
+    return folder, con
 
 
 @pytest.mark.parametrize("job, sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_sql(spark, small, duck, job, sql):
-    assert _bag(job(spark, small).collect()) == _bag(duck.sql(sql).fetchall())
+def test_job_matches_sql(spark, tables, job, sql):
+    folder, duck = tables
+    assert _bag(job(spark, folder).collect()) == _bag(duck.sql(sql).fetchall())
