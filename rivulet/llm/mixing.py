@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import LongType, MapType
 
 from rivulet.llm.texts import text_blocks, word_spans
 
@@ -28,7 +28,7 @@ MOST_REPEATS = 3
 STRETCHES = 4096
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def word_count(texts: pa.Array) -> pa.Array:
     """Runs of characters other than space and tab to carriage return; null gives 0."""
     return pa.array(np.concatenate([np.diff(word_spans(data, offsets)[2]) for _, _, data, offsets in text_blocks(texts)]
