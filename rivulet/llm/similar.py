@@ -119,20 +119,77 @@ def _ranked_identity(values: np.ndarray, often: np.ndarray) -> int:
     return rank << 59 | (_identity(values) & (1 << 64) - 1) >> 5
 
 
+def profile(values: np.ndarray) -> bytes:
+    """How many hashes of a set fall in each of up to 1024 equal ranges, about 8 in each."""
+    bits = min(10, max(4, (len(values) >> 3).bit_length()))
+    return np.minimum(np.bincount((values >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
+
+
+def _folded(profiles: list[bytes], ranges: int) -> np.ndarray:
+    """Profiles of at least so many ranges as rows of exactly that many; full ranges count as endless."""
+    rows = [np.frombuffer(p, np.uint8).astype(np.int32) for p in profiles]
+    return np.stack([np.where(r == 255, 1 << 20, r).reshape(ranges, -1).sum(1) for r in rows])
+
+
+def _can_link(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of these profiles can link at all, ``sizes`` being the sums of both sets' sizes."""
+    both = np.minimum(a, b).sum(-1)
+    return 100 * both >= percent * (sizes - both)
+
+
+def _sift_pairs(percent: int):
+    """Drop pairs whose profiles show that they share too little."""
+
+    def run(batches):
+        for batch in batches:
+            left, right = batch["left_profile"].to_pylist(), batch["right_profile"].to_pylist()
+            sizes = np.add(batch["left_size"].to_numpy(), batch["right_size"].to_numpy())
+            ranges = np.array([min(len(a), len(b)) for a, b in zip(left, right)], np.int64)
+            keep = np.zeros(len(batch), bool)
+            for n in np.unique(ranges).tolist():
+                rows = np.flatnonzero(ranges == n)
+                keep[rows] = _can_link(_folded([left[r] for r in rows], n), _folded([right[r] for r in rows], n),
+                                       sizes[rows], percent)
+            yield batch.select(["low", "high"]).filter(pa.array(keep))
+
+    return run
+
+
+def _sift_block(percent: int):
+    """Members of a block that can link with one of another component."""
+
+    def run(table: pa.Table) -> pa.Table:
+        profiles, roots = table["profile"].to_pylist(), table["root"].to_numpy()
+        sizes, ranges = table["n_shingles"].to_numpy(), np.array([len(p) for p in profiles])
+        keep = np.zeros(len(profiles), bool)
+        for n in np.unique(ranges).tolist():
+            rows = np.flatnonzero(ranges >= n)
+            folded = _folded([profiles[r] for r in rows], n)
+            for place in np.flatnonzero(ranges[rows] == n).tolist():
+                row = rows[place]
+                near = _can_link(folded[place], folded, sizes[row] + sizes[rows], percent) & (roots[rows] != roots[row])
+                keep[rows[near]] = True
+                keep[row] |= near.any()
+        return table.select(["hub", "shingle_set", "root"]).filter(pa.array(keep))
+
+    return run
+
+
 def _index(size: int, percent: int, frequent):
     def run(batches):
         for batch in batches:
-            sets, sizes, marks = [], [], []
+            sets, sizes, marks, profiles = [], [], [], []
             for _, values in shingle_sets(batch["text"], size):
                 often = _often(values, frequent.value)
                 sizes.append(len(values))
+                profiles.append(profile(values))
                 sets.append(_ranked_identity(values, often))
                 marks.append(signatures(values, often, percent).view(np.int64))
             ends = np.cumsum([0, *map(len, marks)]).astype(np.int32)
             flat = np.concatenate(marks) if marks else np.zeros(0, np.int64)
             yield pa.record_batch([batch["doc_id"], batch["content"], pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
-                                   pa.ListArray.from_arrays(ends, flat)],
-                                  ["doc_id", "content", "n_shingles", "shingle_set", "marks"])
+                                   pa.array(profiles, pa.binary()), pa.ListArray.from_arrays(ends, flat)],
+                                  ["doc_id", "content", "n_shingles", "shingle_set", "profile", "marks"])
 
     return run
 
@@ -191,7 +248,7 @@ def _compare_block(size: int, percent: int):
 
 def _texts(docs: DataFrame, owners: DataFrame, wanted: DataFrame) -> DataFrame:
     """A text of each wanted shingle set, found by its owner's id and content."""
-    owners = owners.join(wanted, "shingle_set").select(F.col("owner.*"), "shingle_set")
+    owners = owners.join(wanted, "shingle_set").select("owner.doc_id", "owner.content", "shingle_set")
     docs = docs.withColumn("content", F.xxhash64("text"))
     return docs.join(owners, docs.doc_id.eqNullSafe(owners.doc_id) & (docs.content == owners.content)).select(
         "shingle_set", "text")
@@ -199,6 +256,10 @@ def _texts(docs: DataFrame, owners: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _links(docs: DataFrame, owners: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The candidate pairs of shingle sets that link, found on their texts."""
+    sides = [owners.select(F.col("shingle_set").alias(name), F.col("owner.profile").alias(f"{side}_profile"),
+                           F.col("owner.n_shingles").alias(f"{side}_size")) for name, side in (("low", "left"), ("high", "right"))]
+    pairs = pairs.join(sides[0], "low").join(sides[1], "high").mapInArrow(_sift_pairs(percent), "low long, high long")
+    pairs = stored(pairs, "pairs")
     wanted = pairs.select(F.col("low").alias("shingle_set")).union(pairs.select("high")).distinct()
     texts = stored(_texts(docs, owners, wanted), "candidates")
     low = texts.select(F.col("shingle_set").alias("low"), F.col("text").alias("left_text"))
@@ -207,14 +268,22 @@ def _links(docs: DataFrame, owners: DataFrame, pairs: DataFrame, size: int, perc
         _verify(size, percent), "low long, high long")
 
 
+def _blocks(member: DataFrame) -> DataFrame:
+    """Deal each hub's members to pairs of blocks, so that any two of them meet in one."""
+    blocks = member.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    cells = member.join(blocks, "hub").withColumn("own", F.pmod(F.xxhash64("shingle_set"), "blocks").cast("int"))
+    cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return cells.withColumns({"a": F.least("own", "other"), "b": F.greatest("own", "other")}).drop("own", "other", "blocks")
+
+
 def _blockwise_links(docs: DataFrame, owners: DataFrame, member: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between components within each hub's group, found block by block."""
+    profiles = owners.select("shingle_set", "owner.profile", "owner.n_shingles")
+    member = _blocks(member).join(profiles, "shingle_set").groupBy("hub", "a", "b").applyInArrow(
+        _sift_block(percent), "hub long, shingle_set long, root long").distinct()
+    member = stored(member, "members")
     texts = stored(_texts(docs, owners, member.select("shingle_set").distinct()), "candidates")
-    blocks = member.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    cells = member.join(blocks, "hub").withColumn("own", F.pmod(F.xxhash64("shingle_set"), "blocks").cast("int"))
-    cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "hub", "shingle_set", "root", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
-    return cells.join(texts, "shingle_set").groupBy("hub", "a", "b").applyInArrow(
+    return _blocks(member).join(texts, "shingle_set").groupBy("hub", "a", "b").applyInArrow(
         _compare_block(size, percent), "low long, high long").distinct()
 
 
@@ -226,9 +295,11 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, words: int, percent: i
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs, "text", words))
     index = stored(docs.select("doc_id", F.xxhash64("text").alias("content"), "text").mapInArrow(
         _index(words, percent, frequent),
-        "doc_id long, content long, n_shingles long, shingle_set long, marks array<long>"), "shingles")
+        "doc_id long, content long, n_shingles long, shingle_set long, profile binary, marks array<long>"), "shingles")
     sets = index.where("n_shingles > 0").groupBy("shingle_set").agg(
-        F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "content")).alias("owner"))
+        F.min("doc_id").alias("doc_id"),
+        F.min(F.struct("doc_id", "content", "n_shingles", "profile")).alias("owner"))
+    sets = stored(sets, "sets")
 
     # Copies of one set count once in the index from here on.
     marks = index.select("shingle_set", F.explode("marks").alias("mark"))
@@ -236,7 +307,8 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, words: int, percent: i
         F.min("shingle_set").alias("low"), F.max("shingle_set").alias("high"), F.count("*").alias("members"))
     shared = stored(marks.join(groups.where("low < high"), "mark").distinct(), "shared")
     pairs = shared.select(F.least("low", "shingle_set").alias("low"), F.greatest("low", "shingle_set").alias("high"))
-    pairs = pairs.union(shared.select(F.least("high", "shingle_set"), F.greatest("high", "shingle_set")))
+    pairs = pairs.union(shared.where(F.col("members") <= COVERED).select(
+        F.least("high", "shingle_set"), F.greatest("high", "shingle_set")))
     pairs = stored(pairs.where("low < high").distinct(), "pairs")
     links = stored(_links(docs, sets, pairs, words, percent), "links")
     labels = components(links, "low", "high")
@@ -285,7 +357,7 @@ def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     without words are in no group and all stay.
     """
     index, roots = _grouped(docs, id_col, text_col, words, percent)
-    first = roots.groupBy("root").agg(F.min("owner").alias("owner")).select("owner.*")
+    first = roots.groupBy("root").agg(F.min("owner").alias("owner")).select("owner.doc_id", "owner.content")
     kept = first.withColumn("one", F.lit(True)).unionByName(
         index.where("n_shingles = 0").select("doc_id", "content").distinct().withColumn("one", F.lit(False)))
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("doc_id"),
