@@ -328,7 +328,16 @@ def _vocabulary(path: str) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum([0, *map(len, tokens)])
 
 
-def _encode(path: str):
+def _decoded(path: str, ids: np.ndarray, starts: np.ndarray) -> bytes:
+    """The bytes of a text's tokens, each laid down at its start."""
+    if not len(ids):
+        return b""
+    data, begins = _vocabulary(path)
+    sizes = begins[ids + 1] - begins[ids]
+    return data[np.repeat(begins[ids] - starts, sizes) + np.arange(int(starts[-1] + sizes[-1]))].tobytes()
+
+
+def _encode(path: str, with_decoded: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, sizes = rank_encoder(path), np.diff(_vocabulary(path)[1]).astype(np.int32)
         for batch in batches:
@@ -336,40 +345,38 @@ def _encode(path: str):
                 ids, bounds = encoder.encode(data, offsets)
                 ends = np.cumsum(sizes[ids])
                 starts = ends - sizes[ids] - np.repeat(offsets[:-1], np.diff(bounds))
-                bounds = pa.array(bounds.astype(np.int32))
-                rows = batch.slice(first, last - first)
-                yield pa.record_batch([rows["doc_id"], pa.ListArray.from_arrays(bounds, ids),
-                                       pa.ListArray.from_arrays(bounds, starts.astype(np.int32))],
-                                      ["doc_id", "ids", "starts"])
+                cuts, rows = pa.array(bounds.astype(np.int32)), batch.slice(first, last - first)
+                columns = {"doc_id": rows["doc_id"], "ids": pa.ListArray.from_arrays(cuts, ids),
+                           "starts": pa.ListArray.from_arrays(cuts, starts.astype(np.int32))}
+                if with_decoded:
+                    columns["decoded"] = pa.array(
+                        [_decoded(path, ids[a:b], starts[a:b]) for a, b in itertools.pairwise(bounds.tolist())], pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
 
-def encode(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text",
+           with_decoded: bool = False) -> DataFrame:
     """Encode whole texts with a rank file: doc_id, ids and starts.
 
     ``starts`` has the byte of the text at which each token begins. One row
     per input row, repeated rows included; a null or empty text has no tokens,
     a null id stays null, an empty table stays empty, and other columns are
     ignored. Strings that name special tokens are ordinary text.
+    ``with_decoded`` adds the bytes that the ids decode to, from the same pass.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return docs.mapInArrow(_encode(ranks), "doc_id long, ids array<int>, starts array<int>")
+    schema = "doc_id long, ids array<int>, starts array<int>" + ", decoded binary" * with_decoded
+    return docs.mapInArrow(_encode(ranks, with_decoded), schema)
 
 
 def _decode(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data, begins = _vocabulary(path)
         for batch in batches:
-            texts = []
-            for ids, starts in zip(batch["ids"], batch["starts"]):
-                if not ids.is_valid or not len(ids.values):
-                    texts.append(b"")
-                    continue
-                ids, starts = ids.values.to_numpy(), starts.values.to_numpy()
-                sizes = begins[ids + 1] - begins[ids]
-                places = np.arange(int(starts[-1] + sizes[-1]))
-                texts.append(data[np.repeat(begins[ids] - starts, sizes) + places].tobytes())
+            lists = zip(batch["ids"], batch["starts"])
+            texts = [_decoded(path, ids.values.to_numpy(), starts.values.to_numpy()) if ids.is_valid else b""
+                     for ids, starts in lists]
             rest = [n for n in batch.schema.names if n not in ("ids", "starts")]
             yield pa.record_batch([*(batch[n] for n in rest), pa.array(texts, pa.binary())], [*rest, "decoded"])
 
@@ -393,8 +400,7 @@ def rank_file(folder: str | None = None) -> str:
 
 def encoding_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode it again, and fingerprint both."""
-    encoded = encode(spark.read.parquet(f"{folder}/documents.parquet"), rank_file())
-    encoded = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                             F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), "ids", "starts")
-    return decode(encoded, rank_file()).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = encode(spark.read.parquet(f"{folder}/documents.parquet"), rank_file(), with_decoded=True)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
