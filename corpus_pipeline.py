@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.bpe import decode, encode, rank_file
+from rivulet.llm.bpe import encode, rank_file
 from rivulet.llm.mixing import mix_sources, training_order, word_count
 from rivulet.llm.similar import first_of_each_group
 from rivulet.llm.tables import stored
@@ -35,10 +35,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with the checksum of the text they decode to."""
-    encoded = encode(docs, rank_file()).withColumn("token_ids", F.col("ids"))
-    return decode(encoded, rank_file()).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = encode(docs, rank_file(), with_decoded=True)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.col("ids").alias("token_ids"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
