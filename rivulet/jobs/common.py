@@ -32,14 +32,9 @@ class Run:
         return name
 
 
-# Bytes of table file per partition when its rows are spread for per-row work.
-SPREAD_BYTES = 2 << 20
-
-
-def stream_table(spark: SparkSession, folder: str, table: str, spread: bool = False) -> DataFrame:
-    """A table file as a stream; ``spread`` spreads its rows over the cores
-    for heavy per-row work such as tokenising."""
-    return table_stream(spark, folder, table, spread_bytes=SPREAD_BYTES if spread else None)
+def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table of the input folder as a stream."""
+    return table_stream(spark, folder, table)
 
 
 def fresh_table(spark: SparkSession, name: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.jobs.common import Run, fresh_table
+from rivulet.functions.json import json_object
 from rivulet.sinks.batches import BatchLogTarget
 from rivulet.sinks.files import FileTarget
 from rivulet.sinks.kafka import MessageFolderTarget, read_messages
@@ -107,25 +108,15 @@ def wordcount_complete_per_batch(spark: SparkSession, landing: str) -> DataFrame
     return emitted.select("batch", "word", "count")
 
 
-# Landed text bytes per bucket of the upsert table; a word table is much
-# smaller than its text, so a bucket stays well under this size.
-UPSERT_BYTES_PER_BUCKET = 256 << 20
+def wordcount_upsert_table(spark: SparkSession, landing: str, buckets: int = 1) -> DataFrame:
+    """Merge each batch's updated totals into a table keyed by word.
 
-
-def upsert_buckets(spark: SparkSession, folder: str, bytes_per_bucket: int = UPSERT_BYTES_PER_BUCKET) -> int:
-    """Buckets for an upsert table fed from ``folder``: one per
-    ``bytes_per_bucket`` of its files (listed, not read), 1 to 256."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    total = listing.agg(F.sum("length")).first()[0] or 0
-    return max(1, min(256, -(-total // bytes_per_bucket)))
-
-
-def wordcount_upsert_table(spark: SparkSession, landing: str) -> DataFrame:
-    """Merge each batch's updated totals into a table keyed by word."""
+    ``buckets`` should keep a bucket of the word table within a few hundred MB.
+    """
     run = Run(spark, "wordcount_upsert_table")
     table = f"word_totals_{run.tag}"
     create_upsert_table(spark, table, WORD_COUNT_SCHEMA, run.path("tables/word_totals"))
-    target = UpsertTableTarget(table, key="word", buckets=upsert_buckets(spark, f"{landing}/text"))
+    target = UpsertTableTarget(table, key="word", buckets=buckets)
     drain(count_words(text_lines(spark, landing, max_files_per_trigger=1), "value", target,
                       run.path("checkpoint"), "update", Trigger.drain()))
     return fresh_table(spark, table).select("word", "count")
@@ -163,20 +154,29 @@ def _copy_lines(spark: SparkSession, lines: DataFrame, name: str) -> DataFrame:
 
 
 def read_csv_files_raw(spark: SparkSession, landing: str) -> DataFrame:
-    """CSV files with a declared one-column schema and no reader options."""
-    lines = dated_file_stream(spark, f"{landing}/csv", LINE_SCHEMA, "csv")
+    """Lines of one-column CSV files, header lines included; empty lines give no row.
+
+    A quoted line loses its quotes and doubled quotes inside it become one; any
+    other line stays as it is.
+    """
+    lines = dated_file_stream(spark, f"{landing}/csv", LINE_SCHEMA).where("value != ''")
+    quoted = F.col("value").rlike('(?s)\\A".*"\\z') & (F.length("value") > 1)
+    inner = F.replace(F.expr("substring(value, 2, length(value) - 2)"), F.lit('""'), F.lit('"'))
+    lines = lines.select(F.when(quoted, inner).otherwise(F.col("value")).alias("value"), "dt")
     return _copy_lines(spark, lines, "read_csv_files_raw")
 
 
 def read_csv_files_with_header(spark: SparkSession, landing: str) -> DataFrame:
     """CSV files with the header option passed through to the reader."""
-    lines = dated_file_stream(spark, f"{landing}/csv", LINE_SCHEMA, "csv", options={"header": "true"})
+    lines = dated_file_stream(spark, f"{landing}/csv", LINE_SCHEMA, "csv", 
+                              options={"header": "true", "escape": '"', "nullValue": "\u0000"})
     return _copy_lines(spark, lines, "read_csv_files_with_header")
 
 
 def read_json_files(spark: SparkSession, landing: str) -> DataFrame:
-    """JSON-lines files with a declared schema; unparsable lines give null values."""
-    lines = dated_file_stream(spark, f"{landing}/json", LINE_SCHEMA, "json")
+    """The field ``value`` of each JSON line; a line that isn't one object gives null."""
+    lines = dated_file_stream(spark, f"{landing}/json", LINE_SCHEMA).where("value != ''")
+    lines = lines.select(json_object(F.col("value"), "value string")["value"].alias("value"), "dt")
     return _copy_lines(spark, lines, "read_json_files")
 
 
@@ -186,19 +186,15 @@ def json_files_quarantine(spark: SparkSession, landing: str) -> DataFrame:
     run = Run(spark, "json_files_quarantine")
     parsed_log = BatchLogTarget(run.path("parsed"))
     quarantine_log = BatchLogTarget(run.path("quarantine"))
-    schema = "value string, _corrupt_record string, dt string"
-    stream = dated_file_stream(spark, f"{landing}/json", schema, "json",
-                               options={"columnNameOfCorruptRecord": "_corrupt_record"})
-    rows = stream.select("value", "dt", "_corrupt_record", F.col("_metadata.file_path").alias("path"))
+    lines = dated_file_stream(spark, f"{landing}/json", LINE_SCHEMA).where("value != ''")
+    rows = lines.select("dt", F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"),
+                        json_object(F.col("value"), "value string").alias("parsed"))
 
     def split_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            bad = F.col("_corrupt_record").isNotNull()
-            parsed_log.write_batch(batch.where(~bad).select("value", "dt"), batch_id)
-            quarantine_log.write_batch(
-                batch.where(bad).select("path", F.col("_corrupt_record").alias("line")), batch_id
-            )
+            parsed_log.write_batch(batch.where("parsed IS NOT NULL").select("parsed.value", "dt"), batch_id)
+            quarantine_log.write_batch(batch.where("parsed IS NULL").select("path", "line"), batch_id)
         finally:
             batch.unpersist()
 

@@ -7,12 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.jobs.common import Run
 from rivulet.sinks.console import ConsoleTarget
-from rivulet.sources.files import table_stream
+from rivulet.sources.files import table_files, table_stream
 from rivulet.sources.records import record_stream
 from rivulet.streaming.jobs import copy_stream, count_words
-from rivulet.streaming.runs import drain
+from rivulet.streaming.runs import drain, session_conf
 from rivulet.streaming.triggers import Trigger
 
+# A query keeps its last hundred progress reports unless told otherwise.
+KEEP_REPORTS = {"spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1)}
 PROGRESS_SCHEMA = "stream string, batch_id bigint, input_rows bigint, trigger_time string"
 
 
@@ -33,11 +35,14 @@ def console_sink(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = Run(spark, "console_sink")
     ticks = table_stream(spark, folder, "rate_ticks")
-    copy = drain(copy_stream(ticks, ConsoleTarget(num_rows=5), run.path("checkpoint-copy"),
-                             trigger=Trigger.drain()))
-    values = record_stream(spark, folder, options={"pathGlobFilter": "topic_records.parquet"})
-    counts = drain(count_words(values, "value", ConsoleTarget(num_rows=5), run.path("checkpoint-count"),
-                               "complete", Trigger.drain()))
+    with session_conf(spark, KEEP_REPORTS):
+        copy = copy_stream(ticks, ConsoleTarget(num_rows=5), run.path("checkpoint-copy"), trigger=Trigger.drain())
+    drain(copy)
+    values = record_stream(spark, table_files(folder, "topic_records"))
+    with session_conf(spark, KEEP_REPORTS):
+        counts = count_words(values, "value", ConsoleTarget(num_rows=5), run.path("checkpoint-count"),
+                             "complete", Trigger.drain())
+    drain(counts)
     return progress_table(spark, copy, "copy").unionByName(progress_table(spark, counts, "wordcount"))
 
 
@@ -47,8 +52,9 @@ def paced_copy(spark: SparkSession, ticks: DataFrame, interval_secs: int = 1) ->
     batch of input, trigger times lie ``interval_secs`` apart (back to back
     when 0)."""
     run = Run(spark, "paced_copy")
-    query = copy_stream(ticks, ConsoleTarget(num_rows=3), run.path("checkpoint"),
-                        trigger=Trigger.every(interval_secs))
+    with session_conf(spark, KEEP_REPORTS):
+        query = copy_stream(ticks, ConsoleTarget(num_rows=3), run.path("checkpoint"),
+                            trigger=Trigger.every(interval_secs))
     try:
         query.processAllAvailable()
     finally:

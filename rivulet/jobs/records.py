@@ -17,16 +17,16 @@ from rivulet.jobs.wordcount import WORD_COUNT_SCHEMA, complete_counts
 from rivulet.operators.dedup import drop_replays
 from rivulet.sinks.batches import BatchLogTarget
 from rivulet.sinks.files import FileTarget
+from rivulet.functions.json import json_object
 from rivulet.sinks.kafka import MessageFolderTarget, read_messages
 from rivulet.sinks.tables import TableTarget
 from rivulet.sources.kafka import KAFKA_RECORD_SCHEMA
+from rivulet.sources.files import table_files
 from rivulet.sources.records import record_stream
 from rivulet.streaming.jobs import copy_stream, count_words
 from rivulet.streaming.runs import drain
 from rivulet.streaming.triggers import Trigger
 
-TABLE_FILTER = {"pathGlobFilter": "topic_records.parquet"}
-
 DECODED_SCHEMA = (
     "topic string, partition int, offset bigint, timestamp timestamp, "
     "key_text string, value_text string"
@@ -38,7 +38,7 @@ QUARANTINE_SCHEMA = "partition int, offset bigint, value binary"
 
 
 def records(spark: SparkSession, folder: str, subscribe: str | None = None, **kw) -> DataFrame:
-    return record_stream(spark, folder, subscribe=subscribe, options=TABLE_FILTER, **kw)
+    return record_stream(spark, table_files(folder, "topic_records"), subscribe=subscribe, **kw)
 
 
 def archive(spark: SparkSession, source: DataFrame, run: Run, name: str = "archive") -> str:
@@ -132,7 +132,7 @@ def parse_rate_payloads(stream: DataFrame) -> DataFrame:
     tick_time = F.try_to_timestamp(stamp_text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XXX"))
     is_integer = value_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
     valid = (
-        doc.isNotNull() & is_object & tick_time.isNotNull()
+        json_object(utf8_text(F.col("value")), "value string").isNotNull() & is_object & tick_time.isNotNull()
         & F.schema_of_variant(F.try_variant_get(doc, "$.timestamp", "variant")).eqNullSafe("STRING")
         & is_integer
     )

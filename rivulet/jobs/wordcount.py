@@ -16,7 +16,15 @@ WORD_COUNT_SCHEMA = "word string, count bigint"
 
 # The text of the events stream: upper-cased event type and the JSON field
 # k of props, joined by one space with null parts left out.
-EVENTS_TEXT = "concat_ws(' ', upper(event_type), get_json_object(props, '$.k'))"
+# Props that aren't one JSON object have no k, and a number keeps its spelling
+# because it is quoted before it is parsed.
+EVENTS_TEXT = r"""concat_ws(' ', upper(event_type),
+    CASE WHEN from_json(concat('[', props, ']'), 'array<struct<k:string>>', map('allowSingleQuotes', 'false'))[0] IS NOT NULL
+          AND size(from_json(concat('[', props, ']'), 'array<struct<k:string>>', map('allowSingleQuotes', 'false'))) = 1
+         THEN get_json_object(
+             IF(get_json_object(props, '$.k') RLIKE '^-?[0-9]',
+                regexp_replace(props, '("k"\\s*:\\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"'), props), '$.k')
+    END)"""
 
 # Final counts of every space-separated word of documents.text.
 DOCUMENT_WORD_COUNTS_SQL = """
@@ -51,13 +59,13 @@ def complete_counts(
 def wordcount_documents_complete(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of every word of ``documents.text``; the final complete table."""
     run = Run(spark, "wordcount_documents_complete")
-    return complete_counts(spark, run, stream_table(spark, folder, "documents", spread=True), "text")
+    return complete_counts(spark, run, stream_table(spark, folder, "documents"), "text")
 
 
 def wordcount_events_expression(spark: SparkSession, folder: str) -> DataFrame:
     """Word count of a text computed by a SQL expression over the events stream."""
     run = Run(spark, "wordcount_events_expression")
-    return complete_counts(spark, run, stream_table(spark, folder, "events", spread=True), EVENTS_TEXT)
+    return complete_counts(spark, run, stream_table(spark, folder, "events"), EVENTS_TEXT)
 
 
 def _records(spark: SparkSession, folder: str, subscribe: str | None = None) -> DataFrame:
@@ -89,7 +97,7 @@ def tokenize(spark: SparkSession, folder: str) -> DataFrame:
     from rivulet.streaming.jobs import copy_stream
 
     run = Run(spark, "tokenize")
-    words = explode_tokens(stream_table(spark, folder, "documents", spread=True), "text")
+    words = explode_tokens(stream_table(spark, folder, "documents"), "text")
     drain(copy_stream(words, FileTarget(run.path("out"), "parquet"), run.path("checkpoint"),
                       trigger=Trigger.drain()))
     return spark.read.schema("word string").parquet(run.path("out"))
@@ -106,7 +114,7 @@ def text_expression_projection(spark: SparkSession, folder: str, expression: str
     from rivulet.streaming.jobs import copy_stream
 
     run = Run(spark, "text_expression_projection")
-    events = stream_table(spark, folder, "events", spread=True)
+    events = stream_table(spark, folder, "events")
     projected = events.select("event_id", text_column(events, expression).alias("text"))
     drain(copy_stream(projected, FileTarget(run.path("out"), "parquet"), run.path("checkpoint"),
                       trigger=Trigger.drain()))
@@ -126,7 +134,7 @@ def state_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
 def wordcount_state_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Count document words to completion, then read the counts from the checkpoint."""
     run = Run(spark, "wordcount_state_snapshot")
-    complete_counts(spark, run, stream_table(spark, folder, "documents", spread=True), "text")
+    complete_counts(spark, run, stream_table(spark, folder, "documents"), "text")
     return state_counts(spark, run.path("checkpoint"))
 
 

@@ -53,7 +53,7 @@ def _option_maps(requests: DataFrame) -> DataFrame:
     maps = opts.groupBy("request_id").agg(
         F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("opts")
     )
-    return requests.select("request_id", "job", F.element_at("args", 1).alias("first_arg")).join(
+    return requests.select("request_id", "job", F.try_element_at("args", F.lit(1)).alias("first_arg")).join(
         maps, "request_id", "left"
     )
 
@@ -67,7 +67,7 @@ def _has(name: str) -> Column:
 
 
 def _digits(col: Column) -> Column:
-    return F.coalesce(col.rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(col.rlike(r"\A[0-9]+\z"), F.lit(False))
 
 
 def _first_broken(rules: list[tuple[Column, str]]) -> Column:

@@ -19,6 +19,7 @@ and checkpoint from them:
 
 from __future__ import annotations
 
+import dataclasses
 import datetime
 from collections.abc import Mapping, Sequence
 
@@ -38,18 +39,28 @@ from rivulet.streaming.jobs import copy_stream, count_words
 from rivulet.streaming.triggers import Trigger
 
 
-def parse_args(args: Sequence[str]) -> dict[str, str]:
-    """Options of ``--name=value`` arguments; the last repeat wins."""
-    out: dict[str, str] = {}
-    for arg in args:
-        if arg.startswith("--"):
-            name, sep, value = arg[2:].partition("=")
-            out[name] = value if sep else ""
-    return out
+@dataclasses.dataclass
+class Launch:
+    """The options of one launch request, by what they are for."""
+
+    job: dict[str, str] = dataclasses.field(default_factory=dict)
+    source: dict[str, str] = dataclasses.field(default_factory=dict)
+    sink: dict[str, str] = dataclasses.field(default_factory=dict)
 
 
-def side_options(options: Mapping[str, str], prefix: str) -> dict[str, str]:
-    return {k[len(prefix):]: v for k, v in options.items() if k.startswith(prefix)}
+def parse_args(args: Sequence[str]) -> Launch:
+    """Read ``--name=value`` arguments; the last repeat wins."""
+    launch = Launch()
+    for arg in args:
+        if not arg.startswith("--"):
+            continue
+        name, _, value = arg[2:].partition("=")
+        match name.split("-", 2):
+            case ["source" | "sink" as side, "option", own]:
+                getattr(launch, side)[own] = value
+            case _:
+                launch.job[name] = value
+    return launch
 
 
 def source_from_options(spark: SparkSession, fmt: str, opts: Mapping[str, str]) -> DataFrame:
@@ -97,9 +108,10 @@ def start_job(spark: SparkSession, job: str, args: Sequence[str]) -> StreamingQu
     """
     if check_request(spark, job, args) == "help":
         return None
-    options = parse_args(args)
-    source = source_from_options(spark, options["source-format"], side_options(options, "source-option-"))
-    target = target_from_options(options["sink-format"], side_options(options, "sink-option-"))
+    launch = parse_args(args)
+    options = launch.job
+    source = source_from_options(spark, options["source-format"], launch.source)
+    target = target_from_options(options["sink-format"], launch.sink)
     mode = options.get("output-mode", "append")
     trigger = Trigger.every(options.get("trigger-interval-secs", "0"))
     checkpoint = options["checkpoint-location"]

@@ -58,13 +58,16 @@ class CatalogSpec:
             spark.conf.unset(key)
 
     def try_register(self, spark: SparkSession) -> bool:
-        """Register the catalog and check that it loads; on failure (its
-        implementation is not on the classpath) the confs are removed and
-        False is returned."""
+        """Register the catalog and check that it loads.
+
+        Returns False, with the confs removed, where the implementation of a
+        ``hadoop`` catalog isn't installed. Any other failure is raised."""
         self.register(spark)
         try:
             spark.sql(f"SHOW NAMESPACES IN {self.name}").collect()
             return True
-        except Exception:
+        except Exception as err:
             self.unregister(spark)
-            return False
+            if self.type == "hadoop" and "Cannot find catalog plugin class" in str(err):
+                return False
+            raise

@@ -18,9 +18,15 @@ class ConsoleTarget(Target):
     name = "console"
     modes = ("append", "update", "complete")
 
+    def _print(self, batch: DataFrame, batch_id: int) -> None:
+        """Only the printed rows go to the driver. The count makes every
+        partition run, which a running aggregate needs to keep its state."""
+        batch.persist()
+        try:
+            print(f"Batch {batch_id}: {batch.count()} rows")
+            batch.show(self.num_rows, self.truncate)
+        finally:
+            batch.unpersist()
+
     def writer(self, df: DataFrame, mode: str) -> DataStreamWriter:
-        return (
-            df.writeStream.format("console")
-            .option("numRows", self.num_rows)
-            .option("truncate", str(self.truncate).lower())
-        )
+        return df.writeStream.foreachBatch(self._print)

@@ -30,6 +30,28 @@ def require_table(spark: SparkSession, name: str) -> None:
         raise ValueError(f"target table {name} does not exist; create it before starting")
 
 
+FILE_FORMATS = ("parquet", "orc", "csv", "json", "text", "avro")
+
+
+def _detail(spark: SparkSession, table: str, name: str) -> str:
+    row = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == name).first()
+    return row["data_type"] if row else ""
+
+
+def refuse_hiding(spark: SparkSession, table: str) -> None:
+    """Refuse to append to a table of files whose rows the stream would hide.
+
+    A stream keeps a log of the files it commits to a plain file table, and
+    readers then ignore every file that isn't in it. Table formats with their
+    own log keep their rows.
+    """
+    if _detail(spark, table, "Provider").lower() not in FILE_FORMATS or spark.table(table).isEmpty():
+        return
+    log = spark._jvm.org.apache.hadoop.fs.Path(f"{_detail(spark, table, 'Location').rstrip('/')}/_spark_metadata")
+    if not log.getFileSystem(spark._jsc.hadoopConfiguration()).exists(log):
+        raise ValueError(f"table {table} holds rows that no stream wrote; appending to it would hide them from readers")
+
+
 @dataclass(frozen=True)
 class TableTarget(Target):
     """A table given by name, or by path (a value holding ``/``) in the
@@ -50,6 +72,8 @@ class TableTarget(Target):
         Target.check(self, df, mode)
         if not self.by_path:
             require_table(df.sparkSession, self.table)
+            if mode == "append":
+                refuse_hiding(df.sparkSession, self.table)
 
     def _replace(self, batch: DataFrame, batch_id: int) -> None:
         columns = batch.sparkSession.table(self.table).columns
@@ -68,6 +92,9 @@ class TableTarget(Target):
         return writer.toTable(self.table)
 
 
+BUCKETS_PROPERTY = "upsert.buckets"
+
+
 def create_upsert_table(
     spark: SparkSession, table: str, schema: str, location: str
 ) -> None:
@@ -102,6 +129,17 @@ class UpsertTableTarget(Target):
     def check(self, df: DataFrame, mode: str) -> None:
         Target.check(self, df, mode)
         require_table(df.sparkSession, self.table)
+        self._remember_buckets(df.sparkSession)
+
+    def _remember_buckets(self, spark: SparkSession) -> None:
+        """Keep the number of buckets with the table and refuse another one,
+        under which a key would be looked for in the wrong bucket."""
+        properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {self.table}").collect()}
+        known = properties.get(BUCKETS_PROPERTY)
+        if known is None:
+            spark.sql(f"ALTER TABLE {self.table} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{self.buckets}')")
+        elif int(known) != self.buckets:
+            raise ValueError(f"table {self.table} has {known} buckets, not {self.buckets}")
 
     def bucket_of(self, key):
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")

@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rivulet.streaming.runs import session_conf
+
 # Files the stream has not seen are taken however old they are; the default
 # of seven days would skip a late file on a restarted stream.
-DEFAULT_MAX_FILE_AGE = "3650d"
+DEFAULT_MAX_FILE_AGE = "40000d"  # before the first date a file can have
 
 
 def _as_schema(schema: StructType | str) -> StructType | str:
@@ -60,41 +62,26 @@ def file_stream(
     return reader.load(path)
 
 
+def table_files(folder: str, table: str) -> str:
+    """A path that streams the table ``<folder>/<table>.parquet``, be it one
+    file or a folder of part files.
+
+    A stream refuses the path of a single file but takes a glob, so the last
+    letter is written as one.
+    """
+    return f"{folder}/{table}.parque[t]"
+
+
 def table_stream(
     spark: SparkSession,
     folder: str,
     table: str,
     max_files_per_trigger: int | None = None,
-    spread_bytes: int | None = None,
 ) -> DataFrame:
-    """Stream one Parquet table file ``<folder>/<table>.parquet``.
-
-    A file stream needs a folder, so the folder is streamed with a glob
-    filter on the table's file name. The schema is taken from the file.
-
-    One file is scanned by one task per row group, so heavy per-row work
-    after the scan may run on a few cores only. ``spread_bytes`` spreads the
-    rows round-robin over about one partition per that many bytes of file
-    (at most the default parallelism); it costs one shuffle of the file's
-    rows, bounded by the size of one file.
-    """
-    file_name = f"{table}.parquet"
-    path = f"{folder}/{file_name}"
-    schema = spark.read.parquet(path).schema
-    stream = file_stream(
-        spark,
-        folder,
-        schema,
-        fmt="parquet",
-        max_files_per_trigger=max_files_per_trigger,
-        options={"pathGlobFilter": file_name},
-    )
-    if spread_bytes:
-        size = spark.read.format("binaryFile").load(path).select("length").first()["length"]
-        parts = min(spark.sparkContext.defaultParallelism, max(1, -(-size // int(spread_bytes))))
-        if parts > 1:
-            stream = stream.repartition(parts)
-    return stream
+    """Stream the Parquet table ``<folder>/<table>.parquet``, a file or a
+    folder of part files, with the schema its files have."""
+    schema = spark.read.parquet(f"{folder}/{table}.parquet").schema
+    return file_stream(spark, table_files(folder, table), schema, "parquet", max_files_per_trigger)
 
 
 def dated_file_stream(
@@ -130,6 +117,9 @@ DATED_BINARY_SCHEMA = (
 )
 BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Folder values stay text: dt=05 is "05", not 5.
+FOLDER_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
+
 # A line ends at \r\n, a lone \r, or \n.
 LINE_BREAK = r"\r\n|\r|\n"
 
@@ -184,6 +174,7 @@ def read_exact_lines(spark: SparkSession, folder: str, dated: bool = True) -> Da
     A folder written by a file sink is read through its commit log, so only
     committed files are seen.
     """
-    files = spark.read.format("binaryFile").load(folder)
-    keep = [F.col("dt").cast("string").alias("dt")] if dated else []
+    with session_conf(spark, FOLDER_TEXT):
+        files = spark.read.format("binaryFile").load(folder)
+    keep = [F.col("dt")] if dated else []
     return files.select(F.explode(split_lines(F.col("content"))).alias("value"), *keep)

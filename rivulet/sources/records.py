@@ -92,7 +92,8 @@ def _stored_offsets(spark: SparkSession, path: str) -> dict[tuple[str, int], int
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return None
         raise
-    return {(r["topic"], r["partition"]): r["offset"] for r in rows}
+    # A folder without rows was left by a run that ended while storing them.
+    return {(r["topic"], r["partition"]): r["offset"] for r in rows if r["topic"] is not None} if rows else None
 
 
 def _offset_condition(starts: dict[tuple[str, int], int]) -> Column:
@@ -140,11 +141,11 @@ def record_stream(
     if starts is None:
         batch = spark.read.schema(KAFKA_RECORD_SCHEMA).options(**(options or {})).parquet(path)
         starts = resolve_starting_offsets(spark, batch, topics or [], starting_offsets)
-        rows = [(t, p, o) for (t, p), o in sorted(starts.items())]
+        rows = [(None, -1, None), *((t, p, o) for (t, p), o in sorted(starts.items()))]
         (
             spark.createDataFrame(rows, "topic string, partition int, offset bigint")
             .coalesce(1)
-            .write.mode("errorifexists")
+            .write.mode("append")
             .json(offsets_store)
         )
     return stream.where(_offset_condition(starts))

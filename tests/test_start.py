@@ -18,7 +18,9 @@ def _files(work):
 
 
 def test_parse_args_last_wins():
-    assert parse_args(["help", "--a=1", "--a=2=3", "--b", "x"]) == {"a": "2=3", "b": ""}
+    launch = parse_args(["help", "--a=1", "--a=2=3", "--b", "x", "--source-option-path=p", "--sink-option-a-b=c"])
+    assert launch.job == {"a": "2=3", "b": ""}
+    assert (launch.source, launch.sink) == ({"path": "p"}, {"a-b": "c"})
 
 
 def test_wordcount_from_options(spark, work):
