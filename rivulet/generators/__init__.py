@@ -12,6 +12,7 @@ from rivulet.generators.feeds import (
     live_file_feed,
     live_kafka_feed,
     sample_lines,
+    timed_files,
 )
 
-__all__ = ["file_feed", "kafka_feed", "live_file_feed", "live_kafka_feed", "sample_lines"]
+__all__ = ["file_feed", "kafka_feed", "live_file_feed", "live_kafka_feed", "sample_lines", "timed_files"]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import strip_whitespace
 from rivulet.sinks.files import FileTarget
 from rivulet.sinks.kafka import KafkaTarget, MessageFolderTarget
+from rivulet.sources.rate import rate_batches, rate_stream
 from rivulet.streaming.jobs import copy_stream
 from rivulet.streaming.triggers import Trigger
 
@@ -106,24 +107,47 @@ def live_file_feed(
     out: str,
     checkpoint: str,
     lines_per_file: int,
-    seconds_per_file: int,
+    seconds_per_file: float,
     dir_pattern: str = "yyyy-MM-dd",
     seed: int = SEED,
 ):
-    """About ``lines_per_file`` drawn lines every ``seconds_per_file`` seconds.
+    """One file of exactly ``lines_per_file`` drawn lines every ``seconds_per_file``
+    seconds, which may be a fraction."""
+    if seconds_per_file <= 0:
+        raise ValueError("seconds_per_file must be above 0")
+    # A file is written by one task, so its lines are brought together.
+    lines = sample_lines(rate_batches(spark, lines_per_file), corpus, seed).coalesce(1)
+    return file_feed(lines, out, checkpoint, lines_per_file, Trigger(seconds_per_file), dir_pattern)
 
-    A rate source ticks ``lines_per_file / seconds_per_file`` times a second
-    and a batch runs every ``seconds_per_file`` seconds, so each batch lands
-    one period's lines (split over tasks, at most ``lines_per_file`` a file).
-    """
-    from rivulet.sources.rate import rate_stream
 
-    if seconds_per_file < 1:
-        raise ValueError("seconds_per_file must be at least 1")
-    rate = max(1, round(lines_per_file / seconds_per_file))
-    ticks = rate_stream(spark, rate)
-    return file_feed(sample_lines(ticks, corpus, seed), out, checkpoint, lines_per_file,
-                     Trigger.every(seconds_per_file), dir_pattern)
+def timed_files(
+    ticks: DataFrame,
+    corpus: DataFrame,
+    out: str,
+    lines_per_file: int,
+    seconds_per_file: float,
+    dir_pattern: str = "yyyy-MM-dd",
+    seed: int = SEED,
+) -> None:
+    """Land the files that a live feed would have landed while ``ticks`` ran.
+
+    Time is cut into periods of ``seconds_per_file`` from 1970 on. Each period
+    with a tick gives one text file of exactly ``lines_per_file`` lines in the
+    folder ``dt=<start of the period in UTC>``. Line ``j`` of period ``k`` is
+    drawn as for a tick of value ``k * lines_per_file + j``. Files appear under
+    ``out`` when they are complete.
+    """
+    period = round(seconds_per_file * 1_000_000)
+    micros = F.unix_micros("timestamp")
+    starts = ticks.where("timestamp IS NOT NULL").select((micros - F.pmod(micros, F.lit(period))).alias("start")).distinct()
+    first = (F.col("start") / period).cast("bigint") * lines_per_file
+    draws = starts.select(F.timestamp_micros("start").alias("timestamp"),
+                          F.explode(F.sequence(first, first + (lines_per_file - 1))).alias("value"))
+    lines = F.array_sort(F.collect_list(F.struct("seq", F.coalesce("line", F.lit("")).alias("line"))))["line"]
+    files = sample_lines(draws, corpus, seed).groupBy("timestamp").agg(F.array_join(lines, "\n").alias("value"))
+    # A row holds the text of a whole file, so one record makes one file.
+    (files.select("value", utc_text(F.col("timestamp"), dir_pattern).alias("dt"))
+     .write.partitionBy("dt").option("maxRecordsPerFile", 1).text(out))
 
 
 def live_kafka_feed(
@@ -136,7 +160,5 @@ def live_kafka_feed(
 ):
     """Publish ``records_per_second`` drawn lines a second as raw messages;
     the rate source does the pacing."""
-    from rivulet.sources.rate import rate_stream
-
     ticks = rate_stream(spark, records_per_second)
     return kafka_feed(sample_lines(ticks, corpus, seed), target, checkpoint, Trigger.every(1))

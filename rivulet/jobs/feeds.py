@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.generators.feeds import file_feed, kafka_feed, sample_lines
+from rivulet.generators.feeds import file_feed, kafka_feed, sample_lines, timed_files
 from rivulet.jobs.common import Run, stream_table
 from rivulet.jobs.wordcount import WORD_COUNT_SCHEMA, complete_counts
 from rivulet.sinks.batches import BatchLogTarget
@@ -53,6 +53,14 @@ def file_feed_wordcount(spark: SparkSession, folder: str) -> DataFrame:
     return complete_counts(spark, run, exact_lines_stream(spark, out), "value")
 
 
+def timed_file_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """One file of 8 drawn lines for every 2.5 seconds with a rate tick, read back."""
+    out = Run(spark, "timed_file_feed").path("feed")
+    timed_files(spark.read.parquet(f"{folder}/rate_ticks.parquet"), spark.read.parquet(f"{folder}/corpus_lines.parquet"),
+                out, lines_per_file=8, seconds_per_file=2.5, dir_pattern="yyyy-MM-dd-HHmm", seed=SEED)
+    return read_exact_lines(spark, out, with_path=True).select(F.col("path").alias("file"), "dt", "value")
+
+
 def _feed_topic(spark: SparkSession, folder: str, run: Run) -> str:
     target = MessageFolderTarget(run.path("topic-feed.lines"), "feed.lines", encoding="raw")
     drain(kafka_feed(_sampled(spark, folder), target, run.path("checkpoint-feed"), Trigger.drain()))

@@ -25,6 +25,7 @@ from rivulet.sources.files import (
     dated_file_stream,
     exact_lines_stream,
     file_stream,
+    split_lines,
 )
 from rivulet.streaming.jobs import copy_stream, count_words
 from rivulet.streaming.runs import drain
@@ -249,3 +250,32 @@ def file_audit(listing: DataFrame, read: DataFrame) -> DataFrame:
         .otherwise("not read")
     )
     return joined.select("path", F.coalesce("read", F.lit(False)).alias("read"), reason.alias("reason"))
+
+
+def archive_texts_once(spark: SparkSession, landing: str, listing: DataFrame) -> tuple[DataFrame, str]:
+    """Archive landed text files so that each distinct content is stored once.
+
+    ``listing`` is the log of landed files: ``file_id``, ``path`` as streams give
+    it, and ``modified_at``. Two files are the same when all their lines are; the
+    first to land, by ``modified_at`` and then ``file_id``, is stored. Files
+    without lines are left out. Returns ``(file_id, stored_id, lines)`` per file
+    and the archive's folder, which holds ``(file_id, value)`` per line.
+    """
+    run = Run(spark, "archive_texts_once")
+    files = dated_file_stream(spark, f"{landing}/text", DATED_BINARY_SCHEMA, "binaryFile")
+    lines = split_lines(F.col("content"))
+    digests = files.select("path", F.size(lines).cast("bigint").alias("lines"),
+                           F.sha2(F.array_join(lines, "\n"), 256).alias("digest"))
+    drain(copy_stream(digests, FileTarget(run.path("digests"), "parquet"), run.path("checkpoint-digests"),
+                      trigger=Trigger.drain()))
+    read = (
+        spark.read.schema("path string, lines bigint, digest string").parquet(run.path("digests"))
+        .where("lines > 0").join(listing.select("file_id", "path", "modified_at"), "path")
+    )
+    first = read.groupBy("digest", "lines").agg(F.min(F.struct("modified_at", "file_id"))["file_id"].alias("stored_id"))
+    stands_for = read.join(first, ["digest", "lines"]).select("file_id", "stored_id", "lines", "path")
+    stored = stands_for.where("file_id = stored_id").select("file_id", "path")
+    texts = exact_lines_stream(spark, f"{landing}/text", with_path=True).join(stored, "path").select("file_id", "value")
+    drain(copy_stream(texts, FileTarget(run.path("archive"), "parquet"), run.path("checkpoint-archive"),
+                      trigger=Trigger.drain()))
+    return stands_for.drop("path"), run.path("archive")

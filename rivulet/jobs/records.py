@@ -15,6 +15,8 @@ from rivulet.functions.text import utf8_text
 from rivulet.jobs.common import Run, fresh_table
 from rivulet.jobs.wordcount import WORD_COUNT_SCHEMA, complete_counts
 from rivulet.operators.dedup import drop_replays
+from rivulet.operators.latency import delivery_latency
+from rivulet.operators.sessions import activity_sessions
 from rivulet.sinks.batches import BatchLogTarget
 from rivulet.sinks.files import FileTarget
 from rivulet.functions.json import json_object
@@ -340,3 +342,42 @@ SELECT topic, count(*) AS records, count(*) FILTER (WHERE behind > 60000) AS lat
        coalesce(max(behind), 0) AS max_lateness_ms
 FROM b GROUP BY topic
 """
+
+
+def device_log_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive device log records, each once, then group each device's records
+    into sessions separated by more than 30 minutes of silence."""
+    run = Run(spark, "device_log_sessions")
+    logs = drop_replays(records(spark, folder, "device.logs"))
+    return activity_sessions(read_records(spark, archive(spark, logs, run)))
+
+
+# Sessions: a record over 30 minutes after the device's previous one starts a new one.
+DEVICE_SESSIONS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM topic_records WHERE topic = 'device.logs' AND key IS NOT NULL),
+s AS (SELECT key, "timestamp",
+             "timestamp" - lag("timestamp") OVER (PARTITION BY key ORDER BY "timestamp") > INTERVAL 30 MINUTE AS fresh
+      FROM r),
+n AS (SELECT key, "timestamp", count(*) FILTER (WHERE fresh) OVER (PARTITION BY key ORDER BY "timestamp") AS session
+      FROM s)
+SELECT key, min("timestamp") AS started_at, max("timestamp") AS ended_at, count(*) AS records
+FROM n GROUP BY key, session
+"""
+
+
+def rate_delivery_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """How long rate ticks took to reach the broker, per hour of tick time."""
+    run = Run(spark, "rate_delivery_latency")
+    parsed, _ = split_rate_payloads(spark, drop_replays(records(spark, folder, "rate.json")), run)
+    return delivery_latency(spark.read.schema(RATE_PAYLOAD_SCHEMA).parquet(parsed))
+
+
+# Latency of each distinct valid rate record, summed up per hour of its tick.
+RATE_LATENCY_SQL = """
+WITH l AS (SELECT DISTINCT partition, "offset", time_bucket(INTERVAL 1 HOUR, tick_time) AS hour,
+                  CAST(floor((epoch_us(record_time) - epoch_us(tick_time)) / 1000) AS BIGINT) AS ms
+           FROM (""" + RATE_PAYLOADS_SQL + """))
+SELECT hour, count(*) AS records, quantile_disc(ms, 0.5) AS median_ms, quantile_disc(ms, 0.99) AS p99_ms,
+       max(ms) AS max_ms
+FROM l GROUP BY hour
+"""

@@ -6,10 +6,11 @@ may hold credentials and are never logged.
 """
 
 from rivulet.plans.launch import (
+    catalog_settings,
     connector_settings,
     launch_options,
     validate_requests,
 )
 from rivulet.plans.start import start_job
 
-__all__ = ["connector_settings", "launch_options", "start_job", "validate_requests"]
+__all__ = ["catalog_settings", "connector_settings", "launch_options", "start_job", "validate_requests"]

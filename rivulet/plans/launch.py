@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.sinks.catalog import ICEBERG_CATALOG_CLASS
+
 SOURCE_FORMATS = ("file", "kafka", "rate")
 SINK_FORMATS = ("file", "kafka", "iceberg", "console")
 JOBS = ("simple_query", "wordcount_query")
@@ -28,33 +30,27 @@ SINK_REQUIRED = {
 }
 
 
+def _options(args: Column) -> Column:
+    """The options among ``args`` as an array of ``(name, value)``, each name once."""
+    def named(arg: Column) -> Column:
+        body = F.substr(arg, F.lit(3))
+        name = F.split_part(body, F.lit("="), F.lit(1))
+        return F.struct(name.alias("name"), F.substr(body, F.length(name) + 2).alias("value"))
+
+    every = F.transform(F.filter(args, lambda arg: arg.startswith("--")), named)
+    names = every["name"]
+    return F.filter(every, lambda option, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), option["name"]))
+
+
 def launch_options(requests: DataFrame) -> DataFrame:
     """``(request_id, name, value)``, one row per request and distinct name."""
-    args = requests.select("request_id", F.posexplode("args").alias("pos", "arg"))
-    options = args.where(F.col("arg").startswith("--")).select(
-        "request_id",
-        "pos",
-        F.substring(F.col("arg"), 3, 1 << 30).alias("body"),
-    )
-    split_at = F.instr(F.col("body"), "=")
-    named = options.select(
-        "request_id",
-        "pos",
-        F.when(split_at > 0, F.expr("substring(body, 1, instr(body, '=') - 1)"))
-        .otherwise(F.col("body")).alias("name"),
-        F.when(split_at > 0, F.expr("substring(body, instr(body, '=') + 1)"))
-        .otherwise(F.lit("")).alias("value"),
-    )
-    return named.groupBy("request_id", "name").agg(F.max_by("value", "pos").alias("value"))
+    return requests.select("request_id", F.inline(_options(F.col("args"))))
 
 
 def _option_maps(requests: DataFrame) -> DataFrame:
-    opts = launch_options(requests)
-    maps = opts.groupBy("request_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("opts")
-    )
-    return requests.select("request_id", "job", F.try_element_at("args", F.lit(1)).alias("first_arg")).join(
-        maps, "request_id", "left"
+    return requests.select(
+        "request_id", "job", F.try_element_at("args", F.lit(1)).alias("first_arg"),
+        F.coalesce(F.map_from_entries(_options(F.col("args"))), F.create_map().cast("map<string,string>")).alias("opts"),
     )
 
 
@@ -81,7 +77,7 @@ def _first_broken(rules: list[tuple[Column, str]]) -> Column:
 def validate_requests(requests: DataFrame) -> DataFrame:
     """``(request_id, status, reason)``: help, accepted or refused, with the
     first broken rule as the reason of a refusal."""
-    df = _option_maps(requests).withColumn("opts", F.coalesce("opts", F.create_map().cast("map<string,string>")))
+    df = _option_maps(requests)
     source = F.lower(_opt("source-format"))
     sink = F.lower(_opt("sink-format"))
     mode = F.lower(F.coalesce(_opt("output-mode"), F.lit("append")))
@@ -138,49 +134,76 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+# Broker settings that have an option of their own, by side: option, then property.
+BROKER_OPTIONS = {
+    "source": {
+        "bootstrap-servers": "kafka.bootstrap.servers",
+        "subscribe": "subscribe",
+        "starting-offsets": "startingOffsets",
+        "fail-on-data-loss": "failOnDataLoss",
+    },
+    "sink": {"bootstrap-servers": "kafka.bootstrap.servers", "topic": "topic"},
+}
+
+
+def _setting(name: Column, value: Column) -> Column:
+    return F.struct(name.alias("property"), value.alias("value"))
+
+
+def _broker_settings(side: str) -> Column:
+    """The settings of one side, an empty array where it isn't a broker."""
+    prefix = f"{side}-option-kafka-option-"
+    client = F.transform(
+        F.filter(F.map_entries("opts"), lambda o: o["key"].startswith(prefix)),
+        lambda o: _setting(F.concat(F.lit("kafka."), F.substr(o["key"], F.lit(len(prefix) + 1))), o["value"]),
+    )
+    defaults = {"failOnDataLoss": "true"}
+    own = F.array(*(
+        _setting(F.lit(prop), F.coalesce(_opt(f"{side}-option-{option}"), F.lit(defaults.get(prop))))
+        for option, prop in BROKER_OPTIONS[side].items()
+    ))
+    own = F.filter(own, lambda s: s["value"].isNotNull() & ~F.array_contains(client["property"], s["property"]))
+    return F.when(F.lower(_opt(f"{side}-format")) == "kafka", F.concat(own, client))
+
+
 def connector_settings(requests: DataFrame) -> DataFrame:
     """``(request_id, role, property, value)`` handed to each broker side.
 
     Client properties ``kafka-option-X`` of a side become ``kafka.X`` and
-    apply last, so they replace a setting of the same name.
+    replace a setting of the same name.
     """
-    opts = launch_options(requests)
-    fmt = opts.where(F.col("name").isin("source-format", "sink-format")).select(
-        "request_id",
-        F.when(F.col("name") == "source-format", "source").otherwise("sink").alias("role"),
-        F.lower("value").alias("fmt"),
-    ).where(F.col("fmt") == "kafka")
-    base = {
-        "source": [
-            ("bootstrap-servers", "kafka.bootstrap.servers"),
-            ("subscribe", "subscribe"),
-            ("starting-offsets", "startingOffsets"),
-            ("fail-on-data-loss", "failOnDataLoss"),
-        ],
-        "sink": [("bootstrap-servers", "kafka.bootstrap.servers"), ("topic", "topic")],
-    }
-    mapping = [(role, f"{role}-option-{opt}", prop) for role, pairs in base.items() for opt, prop in pairs]
-    spark = requests.sparkSession
-    names = spark.createDataFrame(mapping, "role string, name string, property string")
-    side = opts.select(
-        "request_id", "name", "value",
-        F.when(F.col("name").startswith("source-option-"), "source")
-        .when(F.col("name").startswith("sink-option-"), "sink").alias("role"),
-    ).where(F.col("role").isNotNull())
-    # A small fixed table of the six setting names: broadcast by construction.
-    plain = side.join(F.broadcast(names), ["role", "name"]).select(
-        "request_id", "role", "property", "value", F.lit(0).alias("rank")
+    sides = F.array(*(F.struct(F.lit(side).alias("role"), _broker_settings(side).alias("settings"))
+                      for side in BROKER_OPTIONS))
+    return (
+        _option_maps(requests)
+        .select("request_id", F.inline(sides))
+        .select("request_id", "role", F.inline("settings"))
     )
-    client_prefix = F.concat(F.col("role"), F.lit("-option-kafka-option-"))
-    client = side.where(F.col("name").startswith(client_prefix)).select(
-        "request_id", "role",
-        F.concat(F.lit("kafka."), F.expr("substring(name, length(role) + length('-option-kafka-option-') + 1)")).alias("property"),
-        "value", F.lit(1).alias("rank"),
+
+
+def catalog_settings(requests: DataFrame) -> DataFrame:
+    """``(request_id, property, value)``: the session settings that register the
+    named catalog of each request with a table sink.
+
+    The catalog comes from the options ``iceberg-catalog-name``, ``-class``,
+    ``-type`` and ``-warehouse`` or ``-uri``. A request without a plain name,
+    with a type other than ``hadoop`` or ``hive``, or without that type's
+    address gives no rows.
+    """
+    def option(name: str) -> Column:
+        return _opt(f"iceberg-catalog-{name}")
+
+    kind = option("type")
+    place = F.when(kind == "hadoop", "warehouse").when(kind == "hive", "uri")
+    address = F.when(kind == "hadoop", option("warehouse")).when(kind == "hive", option("uri"))
+    base = F.concat(F.lit("spark.sql.catalog."), option("name"))
+    settings = F.array(
+        _setting(base, F.coalesce(option("class"), F.lit(ICEBERG_CATALOG_CLASS))),
+        _setting(F.concat(base, F.lit(".type")), kind),
+        _setting(F.concat(base, F.lit("."), place), address),
     )
-    defaults = fmt.where(F.col("role") == "source").select(
-        "request_id", "role", F.lit("failOnDataLoss").alias("property"),
-        F.lit("true").alias("value"), F.lit(-1).alias("rank"),
+    return (
+        _option_maps(requests)
+        .where((F.lower(_opt("sink-format")) == "iceberg") & option("name").rlike(r"\A\w+\z") & (address != ""))
+        .select("request_id", F.inline(settings))
     )
-    every = plain.unionByName(client).unionByName(defaults).join(fmt.select("request_id", "role"), ["request_id", "role"])
-    settled = every.groupBy("request_id", "role", "property").agg(F.max_by("value", "rank").alias("value"))
-    return settled.select("request_id", "role", "property", "value")

@@ -14,7 +14,9 @@ and checkpoint from them:
   kafka (``-bootstrap-servers``, ``-topic``, ``-kafka-option-*``), iceberg
   (``-table-name``) or console;
 - ``output-mode`` (default append), ``trigger-interval-secs`` (default 0),
-  ``checkpoint-location`` and, for the word count, ``text-expression``.
+  ``checkpoint-location`` and, for the word count, ``text-expression``;
+- ``iceberg-catalog-name``, ``-type`` (hadoop or hive), ``-warehouse`` or
+  ``-uri``, and ``-class`` register a named catalog for the table sink.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.plans.launch import validate_requests
 from rivulet.sinks.base import Target
+from rivulet.sinks.catalog import ICEBERG_CATALOG_CLASS, CatalogSpec
 from rivulet.sinks.console import ConsoleTarget
 from rivulet.sinks.files import FileTarget
 from rivulet.sinks.kafka import KafkaTarget
@@ -46,6 +49,7 @@ class Launch:
     job: dict[str, str] = dataclasses.field(default_factory=dict)
     source: dict[str, str] = dataclasses.field(default_factory=dict)
     sink: dict[str, str] = dataclasses.field(default_factory=dict)
+    catalog: dict[str, str] = dataclasses.field(default_factory=dict)
 
 
 def parse_args(args: Sequence[str]) -> Launch:
@@ -58,6 +62,8 @@ def parse_args(args: Sequence[str]) -> Launch:
         match name.split("-", 2):
             case ["source" | "sink" as side, "option", own]:
                 getattr(launch, side)[own] = value
+            case ["iceberg", "catalog", own]:
+                launch.catalog[own] = value
             case _:
                 launch.job[name] = value
     return launch
@@ -89,6 +95,11 @@ def target_from_options(fmt: str, opts: Mapping[str, str]) -> Target:
     raise ValueError(f"unknown sink format {fmt!r}")
 
 
+def catalog_from_options(opts: Mapping[str, str]) -> CatalogSpec:
+    return CatalogSpec(opts.get("name", ""), opts.get("type", ""), opts.get("warehouse"), opts.get("uri"),
+                       opts.get("class", ICEBERG_CATALOG_CLASS))
+
+
 def check_request(spark: SparkSession, job: str, args: Sequence[str]) -> str:
     """``help`` or ``accepted``; a refused request raises with its reason."""
     request = spark.createDataFrame(
@@ -110,6 +121,8 @@ def start_job(spark: SparkSession, job: str, args: Sequence[str]) -> StreamingQu
         return None
     launch = parse_args(args)
     options = launch.job
+    if launch.catalog and options["sink-format"].lower() == "iceberg":
+        catalog_from_options(launch.catalog).register(spark)
     source = source_from_options(spark, options["source-format"], launch.source)
     target = target_from_options(options["sink-format"], launch.sink)
     mode = options.get("output-mode", "append")

@@ -168,7 +168,7 @@ def exact_lines_stream(
     return files.select(F.explode(split_lines(F.col("content"))).alias("value"), *keep)
 
 
-def read_exact_lines(spark: SparkSession, folder: str, dated: bool = True) -> DataFrame:
+def read_exact_lines(spark: SparkSession, folder: str, dated: bool = True, with_path: bool = False) -> DataFrame:
     """Batch read of the lines under ``folder``, as ``exact_lines_stream`` cuts them.
 
     A folder written by a file sink is read through its commit log, so only
@@ -176,5 +176,5 @@ def read_exact_lines(spark: SparkSession, folder: str, dated: bool = True) -> Da
     """
     with session_conf(spark, FOLDER_TEXT):
         files = spark.read.format("binaryFile").load(folder)
-    keep = [F.col("dt")] if dated else []
+    keep = [F.col(name) for name, wanted in (("dt", dated), ("path", with_path)) if wanted]
     return files.select(F.explode(split_lines(F.col("content"))).alias("value"), *keep)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RATE_SCHEMA = "timestamp timestamp, value bigint"
 
@@ -13,3 +14,10 @@ def rate_stream(spark: SparkSession, rows_per_second: int) -> DataFrame:
     if rows < 1:
         raise ValueError("rows_per_second must be a positive integer")
     return spark.readStream.format("rate").option("rowsPerSecond", rows).load()
+
+
+def rate_batches(spark: SparkSession, rows_per_batch: int) -> DataFrame:
+    """Stream ``(timestamp, value)`` with exactly ``rows_per_batch`` rows a batch,
+    stamped with the time at which their batch was planned."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch).load()
+    return ticks.select(F.current_timestamp().alias("timestamp"), "value")

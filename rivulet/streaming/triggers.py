@@ -1,4 +1,4 @@
-"""Triggers: a batch every N whole seconds, or everything available now."""
+"""Triggers: a batch every N seconds, or everything available now."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ class Trigger:
     back. ``available_now`` drains what is present in bounded batches (the
     source's own intake cap still applies) and stops."""
 
-    interval_secs: int = 0
+    interval_secs: float = 0
     available_now: bool = False
 
     @classmethod
@@ -30,4 +30,4 @@ class Trigger:
     def apply(self, writer: DataStreamWriter) -> DataStreamWriter:
         if self.available_now:
             return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=f"{self.interval_secs} seconds")
+        return writer.trigger(processingTime=f"{round(self.interval_secs * 1000)} milliseconds")

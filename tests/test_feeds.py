@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from rivulet.generators.feeds import file_feed, sample_lines
+from rivulet.generators.feeds import file_feed, live_file_feed, sample_lines, timed_files
 from rivulet.sources.files import read_exact_lines
 from rivulet.streaming import drain
 from rivulet.streaming.triggers import Trigger
@@ -63,8 +63,6 @@ def test_utc_text_ignores_the_session_zone(spark):
 def test_live_file_feed_lands_files(spark, work):
     import time
 
-    from rivulet.generators.feeds import live_file_feed
-
     corpus, lines = _corpus(spark)
     out = os.path.join(work, "feed")
     query = live_file_feed(spark, corpus, out, os.path.join(work, "chk"), lines_per_file=20,
@@ -79,3 +77,46 @@ def test_live_file_feed_lands_files(spark, work):
     assert back, "no lines landed"
     assert {r.value for r in back} <= {line.strip() for line in lines}
     assert all(len(r.dt) == 13 for r in back)
+
+
+def _lines_by_file(spark, out):
+    files = collections.defaultdict(list)
+    for r in read_exact_lines(spark, out, with_path=True).collect():
+        files[r.dt, r.path].append(r.value)
+    return files
+
+
+def test_timed_files_hold_exactly_their_lines(spark, work):
+    corpus, lines = _corpus(spark)
+    base = datetime.datetime(2025, 6, 2, 23, 59, 50, tzinfo=datetime.timezone.utc)
+    # Two ticks share a period, the next periods have one each, and the last comes after a gap.
+    seconds = [0, 1, 4, 5, 60]
+    ticks = spark.createDataFrame([(base + datetime.timedelta(seconds=s), s) for s in seconds],
+                                  "timestamp timestamp, value bigint")
+    out = os.path.join(work, "timed")
+    timed_files(ticks, corpus, out, lines_per_file=3, seconds_per_file=2.5, dir_pattern="yyyy-MM-dd-HHmm")
+    want = []
+    for k in sorted({int((base.timestamp() + s) // 2.5) for s in seconds}):
+        drawn = [int(hashlib.md5(f"42:{3 * k + j}".encode()).hexdigest()[:8], 16) % len(lines) for j in range(3)]
+        start = datetime.datetime.fromtimestamp(k * 2.5, datetime.timezone.utc)
+        want.append((start.strftime("%Y-%m-%d-%H%M"), [lines[i].strip() for i in drawn]))
+    assert sorted((dt, text) for (dt, _), text in _lines_by_file(spark, out).items()) == sorted(want)
+
+
+def test_live_files_hold_exactly_their_lines(spark, work):
+    import time
+
+    corpus, _ = _corpus(spark)
+    out = os.path.join(work, "feed")
+    query = live_file_feed(spark, corpus, out, os.path.join(work, "chk"), lines_per_file=7, seconds_per_file=0.5)
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and (query.lastProgress is None or query.lastProgress["batchId"] < 3):
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    files = _lines_by_file(spark, out)
+    assert len(files) >= 3
+    assert {len(text) for text in files.values()} == {7}
+    today = datetime.datetime.now(datetime.timezone.utc).date()
+    assert {abs((today - datetime.date.fromisoformat(dt)).days) <= 1 for dt, _ in files} == {True}
