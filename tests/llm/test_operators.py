@@ -207,3 +207,16 @@ def test_base_scores_match_plain_counts(spark):
 ])
 def test_empty_tables_give_no_rows(spark, run):
     assert run(table(spark, [])).collect() == []
+
+
+def test_toxicity_without_labels_or_documents(spark):
+    docs, labels = table(spark, ODD), spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
+    for given, known in ((docs, labels.limit(0)), (docs, labels), (docs.limit(0), labels)):
+        scores = toxicity.score_toxicity(given, toxicity.fit_toxicity(given, known)).collect()
+        assert len(scores) == given.count() and all(0 <= r.score <= 1 for r in scores)
+
+
+def test_token_files_of_an_empty_table(spark, work):
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packed.write_token_files(table(spark, []), tokenizer, f"{work}/tokens")
+    assert packed.read_token_files(spark, f"{work}/tokens").count() == 0
