@@ -114,13 +114,15 @@ class UpsertTableTarget(Target):
     under ``<table location>/_versions/`` and the table's partitions are then
     pointed at it, one bucket at a time; a reader sees each bucket either
     before or after the batch. Replaying a batch merges the same rows again
-    and leaves the same content. Superseded bucket folders stay in place for
-    readers that listed them; a retention job may remove old ones.
+    and leaves the same content. A superseded bucket folder stays in place for
+    readers that listed it until ``kept_versions`` newer ones replaced it; then
+    this target removes it if it wrote it itself since it was made.
     """
 
     table: str
     key: str
     buckets: int = 64
+    kept_versions: int = 3
     _memo: dict = field(default_factory=dict, compare=False, repr=False)
 
     name = "upsert table"
@@ -181,6 +183,16 @@ class UpsertTableTarget(Target):
                 f"ALTER TABLE {self.table} PARTITION (bucket={bucket}) "
                 f"SET LOCATION '{version}/bucket={bucket}'"
             )
+        self._remove_superseded(spark, version, written)
+
+    def _remove_superseded(self, spark: SparkSession, version: str, written: list[int]) -> None:
+        """Remove the bucket folders of earlier batches that nobody should still read."""
+        for bucket in written:
+            folders = self._memo.setdefault(bucket, [])
+            folders.append(f"{version}/bucket={bucket}")
+            while len(folders) > max(1, self.kept_versions):
+                old = spark._jvm.org.apache.hadoop.fs.Path(folders.pop(0))
+                old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
 
     def writer(self, df: DataFrame, mode: str) -> DataStreamWriter:
         return df.writeStream.foreachBatch(self.merge)

@@ -90,3 +90,27 @@ def test_upsert_replay(spark, work, monkeypatch):
     rows = sorted(tuple(r) for r in spark.table("replay_upsert").select("word", "count").collect())
     assert rows == [("a", 2), ("b", 2), ("c", 1)]
     spark.sql("DROP TABLE replay_upsert")
+
+
+def test_upsert_removes_only_folders_it_superseded(spark, work):
+    create_upsert_table(spark, "upsert_versions", "word string, count bigint", os.path.join(work, "v"))
+
+    def merge(target, batch, rows):
+        target.merge(spark.createDataFrame(rows, "word string, count bigint"), batch)
+        spark.catalog.refreshTable("upsert_versions")
+        return sorted(tuple(r) for r in spark.table("upsert_versions").select("word", "count").collect())
+
+    def stored():
+        versions = os.path.join(work, "v", "_versions")
+        return sorted(v.split("-")[0] for v in os.listdir(versions) if os.path.isdir(f"{versions}/{v}/bucket=0"))
+
+    first = UpsertTableTarget("upsert_versions", "word", buckets=1, kept_versions=2)
+    for batch in range(4):
+        rows = merge(first, batch, [("a", batch), (f"b{batch}", 1)])
+    assert rows == [("a", 3), ("b0", 1), ("b1", 1), ("b2", 1), ("b3", 1)]
+    assert stored() == ["batch=2", "batch=3"]
+    # A target made after a restart leaves the folders of the one before it.
+    later = UpsertTableTarget("upsert_versions", "word", buckets=1, kept_versions=1)
+    merge(later, 4, [("a", 4)])
+    assert merge(later, 5, [("a", 5)])[0] == ("a", 5)
+    assert stored() == ["batch=2", "batch=3", "batch=5"]
