@@ -11,7 +11,7 @@ leading byte-order mark included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.jobs.common import Run, fresh_table
@@ -169,15 +169,20 @@ def read_csv_files_raw(spark: SparkSession, landing: str) -> DataFrame:
 
 def read_csv_files_with_header(spark: SparkSession, landing: str) -> DataFrame:
     """CSV files with the header option passed through to the reader."""
-    lines = dated_file_stream(spark, f"{landing}/csv", LINE_SCHEMA, "csv", 
+    lines = dated_file_stream(spark, f"{landing}/csv", LINE_SCHEMA, "csv",
                               options={"header": "true", "escape": '"', "nullValue": "\u0000"})
     return _copy_lines(spark, lines, "read_csv_files_with_header")
 
 
+def _json_line(line: Column) -> Column:
+    """The object on a JSON line, null where it isn't one; a byte-order mark before it is ignored."""
+    return json_object(F.regexp_replace(line, r"\A\uFEFF", ""), "value string")
+
+
 def read_json_files(spark: SparkSession, landing: str) -> DataFrame:
     """The field ``value`` of each JSON line; a line that isn't one object gives null."""
     lines = dated_file_stream(spark, f"{landing}/json", LINE_SCHEMA).where("value != ''")
-    lines = lines.select(json_object(F.col("value"), "value string")["value"].alias("value"), "dt")
+    lines = lines.select(_json_line(F.col("value"))["value"].alias("value"), "dt")
     return _copy_lines(spark, lines, "read_json_files")
 
 
@@ -189,7 +194,7 @@ def json_files_quarantine(spark: SparkSession, landing: str) -> DataFrame:
     quarantine_log = BatchLogTarget(run.path("quarantine"))
     lines = dated_file_stream(spark, f"{landing}/json", LINE_SCHEMA).where("value != ''")
     rows = lines.select("dt", F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"),
-                        json_object(F.col("value"), "value string").alias("parsed"))
+                        _json_line(F.col("value")).alias("parsed"))
 
     def split_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -8,7 +8,7 @@ from rivulet.sources.files import (
     table_stream,
 )
 from rivulet.sources.kafka import KAFKA_RECORD_SCHEMA, KafkaSource
-from rivulet.sources.rate import RATE_SCHEMA, rate_stream
+from rivulet.sources.rate import RATE_SCHEMA, rate_batches, rate_stream
 from rivulet.sources.records import record_stream, resolve_starting_offsets
 
 __all__ = [
@@ -19,6 +19,7 @@ __all__ = [
     "exact_lines_stream",
     "read_exact_lines",
     "file_stream",
+    "rate_batches",
     "rate_stream",
     "record_stream",
     "resolve_starting_offsets",

@@ -85,3 +85,13 @@ def test_folder_values_stay_text(spark, work):
     with open(f"{work}/dt=05/a.txt", "w") as out:
         out.write("line\n")
     assert [tuple(r) for r in read_exact_lines(spark, work).collect()] == [("line", "05")]
+
+
+def test_json_lines_may_begin_with_a_byte_order_mark(spark, work):
+    """The lines are made up; the second one begins with the mark."""
+    folder = os.path.join(work, "json", "dt=2025-06-02")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"value": "x"}\n﻿{"value": "y"}\n﻿{"value"\n')
+    assert {r.value for r in files.read_json_files(spark, work).collect()} == {"x", "y", None}
+    assert [r.line for r in files.json_files_quarantine(spark, work).collect()] == ['﻿{"value"']
