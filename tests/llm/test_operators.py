@@ -197,6 +197,27 @@ def test_base_scores_match_plain_counts(spark):
     assert all(r.train_tokens == total and r.n_known == r.n_tokens and r.score < 0 for r in got)
 
 
+def test_earlier_words_of_a_text():
+    words, bounds = np.array([4, 4, 0, 4, 4, 0, 7]), np.array([0, 0, 4, 4, 7])
+    place, before = language._earlier(words, bounds)
+    assert place.tolist() == [0, 1, 2, 3, 0, 1, 2] and before.tolist() == [0, 1, 0, 2, 0, 0, 0]
+    assert all(len(x) == 0 for x in language._earlier(words[:0], np.array([0, 0])))
+
+
+def test_a_repeated_word_costs_what_its_text_makes_likely(spark, monkeypatch):
+    """For a new word, and for a known one whose count comes from a join."""
+    monkeypatch.setattr(language, "SHARED_WORDS", 4)
+    rows = near_copies()
+    counts, model = language.fit_words(table(spark, rows))
+    seen = sum((t or "").lower().split(" ").count("w1") for _, t in rows)
+    texts = ["zorkel", "zorkel zorkel", "w1", "w1 w1"]
+    scores = [r.score for r in language.score_texts(table(spark, list(enumerate(texts))), counts, model).orderBy("doc_id").collect()]
+    copying = [language.REPEATED * n / (n + language.SETTLED) for n in range(3)]
+    for (once, twice), count in zip((scores[:2], scores[2:]), (0, seen)):
+        chance = (1 - copying[1]) * (1 - model.novel) * count / model.tokens + copying[1]
+        assert twice - once == pytest.approx(math.log10(chance * (1 - copying[2]) / (1 - copying[1])), abs=1e-3)
+
+
 @pytest.mark.parametrize("run", [
     lambda d: similar.similar_documents(d), lambda d: similar.first_of_each_group(d),
     lambda d: bpe.encode(d, bpe.rank_file()), lambda d: lengths.length_histogram(d, bpe.rank_file()),
