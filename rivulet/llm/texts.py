@@ -118,7 +118,7 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndar
     counts = np.diff(bounds)
     n = len(hashes)
     joined = hashes.copy()
-    for step in range(1, size):
+    for step in range(1, min(size, n)):
         joined[: n - step] = mix(joined[: n - step] + np.uint64(step)) + hashes[step:]
     keep = np.zeros(n + 1, np.int32)
     full = counts >= size

@@ -59,6 +59,13 @@ def test_similar_documents_match_brute_force(spark):
     assert collections.Counter(map(tuple, got)) == brute_groups(rows, 4, 85)
 
 
+@pytest.mark.parametrize("text", ["two words", "only three words"])
+@pytest.mark.parametrize("words", [4, 5])
+def test_a_text_shorter_than_a_shingle_stands_alone(spark, text, words):
+    got = similar.similar_documents(table(spark, [(1, text)]), words=words, percent=85).collect()
+    assert list(map(tuple, got)) == [(1, 1, 1)]
+
+
 def test_frequent_shingles_change_no_group():
     random = np.random.default_rng(1)
     sets = [np.unique(random.integers(0, 1 << 63, 80).astype(np.uint64))]
