@@ -53,7 +53,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], trends: Sequence[
     rest = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
     everything = Window.partitionBy()
     table = table.withColumn("pace", (F.sum("source_size").over(everything) - full) / rest)
-    room = F.when(F.col("most") > F.col("pace") * F.col("weight"), F.col("most") / F.col("weight"))
+    room = F.when(F.col("most") > F.col("pace") * F.col("weight"), F.struct(F.col("most") / F.col("weight"), "source_key"))
     pace = F.min_by("pace", room).over(everything)  # that of the first source which isn't full
     return table.withColumn("level", pace).select(
         "source_key", "source_size", "trend",

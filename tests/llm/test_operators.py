@@ -147,6 +147,12 @@ def test_toxicity_finds_unseen_documents(spark):
     """The insults are made-up words."""
     random = np.random.default_rng(4)
     rows, marks = [], []
+def test_sources_of_equal_size_share_all_words(spark):
+    sizes = spark.createDataFrame([(f"s{i}", 1300) for i in range(4)], "source_key string, source_size long")
+    rows = mixing.source_targets(sizes, mixing.WEIGHTS, mixing.TRENDS, mixing.MOST_REPEATS).collect()
+    assert {r.source_key: r.target for r in rows} == pytest.approx({"s0": 2000, "s1": 800, "s2": 400, "s3": 2000})
+
+
     for i in range(600):
         words = list(random.choice(WORDS, 40))
         if i % 6 == 0:
