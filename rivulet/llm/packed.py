@@ -62,19 +62,54 @@ def _byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(rest)) for b in range(256)]
 
 
+class _LibraryEncoder(Encoder):
+    """Leaves texts that hold one of the tokenizer's added tokens to the library as a whole."""
+
+    def __init__(self, merge, tokenizer):
+        super().__init__(merge)
+        self.tokenizer = tokenizer
+        self.added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+
+    def _holding_added(self, raw: bytes, offsets: np.ndarray) -> list[int]:
+        found = set()
+        for token in self.added:
+            at = raw.find(token)
+            while at >= 0:
+                text = int(np.searchsorted(offsets, at, "right")) - 1
+                inside = at + len(token) <= offsets[text + 1]
+                if inside:
+                    found.add(text)
+                at = raw.find(token, int(offsets[text + 1]) if inside else at + 1)
+        return sorted(found)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ids, bounds = super().encode(data, offsets)
+        raw = data.tobytes()
+        whole = self._holding_added(raw, offsets)
+        if not whole:
+            return ids, bounds
+        lengths, parts, done = np.diff(bounds), [], 0
+        for text in whole:
+            own = self.tokenizer.encode(raw[offsets[text] : offsets[text + 1]].decode(), add_special_tokens=False).ids
+            parts += [ids[done : bounds[text]], np.array(own, np.int32)]
+            lengths[text], done = len(own), bounds[text + 1]
+        return np.concatenate([*parts, ids[done:]]), np.concatenate([[0], np.cumsum(lengths)])
+
+
 @functools.cache
 def _library_encoder(path: str) -> Encoder:
     """An encoder whose pieces are merged by the tokenizers library."""
     from tokenizers import Tokenizer
 
-    model, letters = Tokenizer.from_file(path).model, str.maketrans(dict(enumerate(_byte_letters())))
+    tokenizer = Tokenizer.from_file(path)
+    model, letters = tokenizer.model, str.maketrans(dict(enumerate(_byte_letters())))
 
     def merge(data, starts, ends):
         text = data.tobytes().decode("latin-1").translate(letters)
         found = [[t.id for t in model.tokenize(text[a:b])] for a, b in zip(starts.tolist(), ends.tolist())]
         return np.array([i for ids in found for i in ids], np.int32), np.fromiter(map(len, found), np.int64, len(found))
 
-    return Encoder(merge)
+    return _LibraryEncoder(merge, tokenizer)
 
 
 def _write(path: str, end_id: int):
@@ -110,8 +145,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, id_col: str =
                       end_id: int = 0) -> None:
     """Encode all documents in ascending order of id and write them to ``path``.
 
-    ``tokenizer`` is a byte-level model file of the tokenizers library, used
-    without special tokens. A null id comes first, rows with the same id in
+    ``tokenizer`` is a byte-level model file of the tokenizers library. The ids
+    are those of its ``encode`` without special tokens around the text; an added
+    token that stands in a text gets its own id. A null id comes first, rows with the same id in
     the order of their texts; a null or empty text has just the end id. An
     empty table gives files without documents.
     """

@@ -118,15 +118,19 @@ def test_packed_blocks_round_trip():
 
 
 def test_token_files_hold_every_document_in_order(spark, work):
+    tokenizers = pytest.importorskip("tokenizers")
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    packed.write_token_files(table(spark, ODD), tokenizer, f"{work}/tokens")
+    texts = [*ODD, (8, "a <|endoftext|> b"), (9, "<|endoftext|><|endoftext|>"), (10, "<|endoftext"), (11, "|> after")]
+    packed.write_token_files(table(spark, texts), tokenizer, f"{work}/tokens")
     rows = packed.read_token_files(spark, f"{work}/tokens").orderBy("start").collect()
-    assert [r.doc_id for r in rows] == sorted((i for i, _ in ODD), key=lambda i: (i is not None, i))
+    assert [r.doc_id for r in rows] == sorted((i for i, _ in texts), key=lambda i: (i is not None, i))
+    library = tokenizers.Tokenizer.from_file(tokenizer)
+    assert collections.Counter((r.doc_id, tuple(np.frombuffer(r.ids, "<u4").tolist())) for r in rows) == collections.Counter(
+        (i, (*library.encode(t or "", add_special_tokens=False).ids, 0)) for i, t in texts)
     start = 0
     for row in rows:
         assert (row.start, zlib.crc32(row.ids), len(row.ids)) == (start, row.ids_crc32, 4 * row.n_tokens)
         start += row.n_tokens
-    assert start == sum(len(r.ids) + 1 for r in bpe.encode(table(spark, ODD), bpe.rank_file()).collect())
 
 
 def test_mix_reaches_targets(spark):
@@ -143,16 +147,16 @@ def test_mix_reaches_targets(spark):
         assert all(r.copies <= 3 and len(r.positions) == r.copies for r in own)
 
 
-def test_toxicity_finds_unseen_documents(spark):
-    """The insults are made-up words."""
-    random = np.random.default_rng(4)
-    rows, marks = [], []
 def test_sources_of_equal_size_share_all_words(spark):
     sizes = spark.createDataFrame([(f"s{i}", 1300) for i in range(4)], "source_key string, source_size long")
     rows = mixing.source_targets(sizes, mixing.WEIGHTS, mixing.TRENDS, mixing.MOST_REPEATS).collect()
     assert {r.source_key: r.target for r in rows} == pytest.approx({"s0": 2000, "s1": 800, "s2": 400, "s3": 2000})
 
 
+def test_toxicity_finds_unseen_documents(spark):
+    """The insults are made-up words."""
+    random = np.random.default_rng(4)
+    rows, marks = [], []
     for i in range(600):
         words = list(random.choice(WORDS, 40))
         if i % 6 == 0:
