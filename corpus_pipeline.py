@@ -29,14 +29,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as training sees them, in order and repeated as their source's weight asks."""
+    """The documents as training sees them, numbered in order and repeated as their source's weight asks."""
     return training_order(mix_sources(docs, word_count("text")))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with the checksum of the text they decode to."""
-    encoded = encode(docs, rank_file(), with_decoded=True)
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.col("ids").alias("token_ids"),
+    """Token ids of every document, with its position in training and the checksum of the text they decode to."""
+    encoded = encode(docs, rank_file(), with_decoded=True, keep=["position"])
+    return encoded.select("position", "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.col("ids").alias("token_ids"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -20,7 +20,7 @@ import heapq
 import itertools
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -337,7 +337,7 @@ def _decoded(path: str, ids: np.ndarray, starts: np.ndarray) -> bytes:
     return data[np.repeat(begins[ids] - starts, sizes) + np.arange(int(starts[-1] + sizes[-1]))].tobytes()
 
 
-def _encode(path: str, with_decoded: bool):
+def _encode(path: str, with_decoded: bool, keep: Sequence[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, sizes = rank_encoder(path), np.diff(_vocabulary(path)[1]).astype(np.int32)
         for batch in batches:
@@ -351,24 +351,26 @@ def _encode(path: str, with_decoded: bool):
                 if with_decoded:
                     columns["decoded"] = pa.array(
                         [_decoded(path, ids[a:b], starts[a:b]) for a, b in itertools.pairwise(bounds.tolist())], pa.binary())
+                columns |= {name: rows[name] for name in keep}
                 yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
 
 def encode(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text",
-           with_decoded: bool = False) -> DataFrame:
+           with_decoded: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Encode whole texts with a rank file: doc_id, ids and starts.
 
     ``starts`` has the byte of the text at which each token begins. One row
     per input row, repeated rows included; a null or empty text has no tokens,
-    a null id stays null, an empty table stays empty, and other columns are
-    ignored. Strings that name special tokens are ordinary text.
-    ``with_decoded`` adds the bytes that the ids decode to, from the same pass.
+    a null id stays null, and an empty table stays empty. Strings that name special tokens are ordinary text.
+    ``with_decoded`` adds the bytes that the ids decode to, from the same pass,
+    and ``keep`` names other columns to pass on.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *keep)
     schema = "doc_id long, ids array<int>, starts array<int>" + ", decoded binary" * with_decoded
-    return docs.mapInArrow(_encode(ranks, with_decoded), schema)
+    schema += "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in keep)
+    return docs.mapInArrow(_encode(ranks, with_decoded, keep), schema)
 
 
 def _decode(path: str):

@@ -115,9 +115,14 @@ def mix_sources(docs: DataFrame, size: Column | str, source: Column | str = "sou
 
 
 def training_order(mixed: DataFrame) -> DataFrame:
-    """The documents of a mix with their own columns, one row per copy, in training order."""
-    copies = mixed.select("document", F.explode("positions").alias("position"))
-    return copies.orderBy("position", F.xxhash64("document")).select("document.*")
+    """The documents of a mix with their own columns, one row per copy, in training order.
+
+    The column ``position`` numbers the copies in that order, with gaps, so that
+    it outlives a table's files, which readers may take in any order.
+    """
+    copies = mixed.select("document", F.explode("positions").alias("time"))
+    ordered = copies.orderBy("time", F.xxhash64("document"))
+    return ordered.select("document.*", F.monotonically_increasing_id().alias("position"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

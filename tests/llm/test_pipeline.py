@@ -44,3 +44,17 @@ def test_run_encodes_what_the_stages_keep(spark, work):
     for r in tokens:
         assert r.n_tokens == len(r.token_ids)
         assert r.decoded_sha256 == hashlib.sha256((rows[r.doc_id] or "").encode()).hexdigest()
+
+
+def test_training_order_outlives_the_files(spark, work):
+    """Files are read largest first, here in the reverse of the training order."""
+    docs = spark.createDataFrame([(i, "word " * (20 + i), f"s{i % 3}") for i in range(200)],
+                                 "doc_id long, text string, source string")
+    stages = dict(corpus_pipeline.STAGES)
+    mixed = stages["source mix"](spark, docs, work)
+    want = [r.doc_id for r in mixed.collect()]
+    half = mixed.orderBy("position").limit(len(want) // 4)
+    half.coalesce(1).write.parquet(f"{work}/mixed")
+    mixed.join(half, "position", "left_anti").coalesce(1).write.mode("append").parquet(f"{work}/mixed")
+    tokens = stages["encoding"](spark, spark.read.parquet(f"{work}/mixed"), work)
+    assert [r.doc_id for r in tokens.orderBy("position").collect()] == want
