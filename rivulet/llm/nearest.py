@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rivulet.llm.tables import stored
+
 # Vectors that centres and the number of lists to scan are fitted on.
 FIT_ROWS = 20_000
 # At most this many lists, so that the centres stay small.
@@ -69,12 +71,18 @@ def fit_lists(sample: np.ndarray, rows: int, k: int, wanted: float = 0.97) -> Li
 
 def _scan(rows: np.ndarray, turned: np.ndarray, ids: np.ndarray, query: np.ndarray, query_turned: np.ndarray,
           query_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The k nearest rows of one list to one query: places and exact distances."""
+    """The k nearest rows of one list to one query, each id once: places and exact distances.
+
+    A list that holds k other ids gives k rows, whatever the test abandons.
+    """
     width = turned.shape[1]
-    first = np.flatnonzero(ids[: 8 * k] != query_id)
-    limit = np.inf
+    first = np.sort(np.unique(ids[: 8 * k], return_index=True)[1])
+    first = first[ids[first] != query_id]
+    limit, kept = np.inf, first[:0]
     if len(first) >= k:
-        limit = np.partition(((turned[first] - query_turned) ** 2).sum(1), k - 1)[k - 1]
+        far = ((turned[first] - query_turned) ** 2).sum(1)
+        nearest = np.argpartition(far, k - 1)[:k]
+        limit, kept = far[nearest].max(), first[nearest]
     live, sums = np.flatnonzero(ids != query_id), 0.0
     for start in range(0, width, COLUMNS):
         end = min(width, start + COLUMNS)
@@ -84,8 +92,10 @@ def _scan(rows: np.ndarray, turned: np.ndarray, ids: np.ndarray, query: np.ndarr
             bound = bound * end / width * (1 + CARE / math.sqrt(end)) ** 2
         keep = sums <= bound
         live, sums = live[keep], sums[keep]
+    live = np.union1d(live, kept)
     exact = np.sqrt(((rows[live] - query) ** 2).sum(1))
-    order = np.lexsort((ids[live], exact))[:k]
+    order = np.lexsort((ids[live], exact))
+    order = order[np.sort(np.unique(ids[live[order]], return_index=True)[1])[:k]]
     return live[order], exact[order]
 
 
@@ -104,8 +114,8 @@ def nearest_vectors(vectors: DataFrame, asked: Column, id_col: str = "vec_id", v
     double precision on the original vectors; ties go to the smaller id. Rows
     with the query's own id don't count, and repeated rows count once. Vectors
     that are null, zero, not finite throughout or not of the most common length
-    take no part, nor do rows with a null id. With too few rows all are
-    returned; an empty table gives no rows.
+    take no part, nor do rows with a null id. A query gets fewer than ``k`` rows
+    only if the table has fewer other ids; an empty table gives no rows.
     """
     spark = vectors.sparkSession
     rows = vectors.where(usable(vector_col)).select(
@@ -114,26 +124,40 @@ def nearest_vectors(vectors: DataFrame, asked: Column, id_col: str = "vec_id", v
     lengths = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     if lengths is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.where(F.size("vector") == lengths["length"])
+    rows = stored(rows.where(F.size("vector") == lengths["length"]).distinct(), "vectors")
     drawn = rows.select("vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_ROWS).toArrow()
-    lists = spark.sparkContext.broadcast(fit_lists(_matrix(drawn["vector"]), lengths["count"], k))
+    lists = spark.sparkContext.broadcast(fit_lists(_matrix(drawn["vector"]), rows.count(), k))
 
     def deal(batches):
-        """Each row's own list, and the lists it scans if it is a query."""
+        """Each row's own list."""
         for batch in batches:
             if len(batch):
                 far = _squares(_matrix(batch["vector"]) @ lists.value.rotation, lists.value.centres)
-                near = np.argsort(far, axis=1, kind="stable")[:, : lists.value.scanned]
-                scanned = [n if q else [] for n, q in zip(near.tolist(), batch["asked"].to_pylist())]
-                yield pa.record_batch([batch["vec_id"], batch["vector"], near[:, 0], pa.array(scanned, pa.list_(pa.int64()))],
-                                      ["vec_id", "vector", "list", "scanned"])
+                yield pa.record_batch([batch["vec_id"], batch["vector"], far.argmin(1)], ["vec_id", "vector", "list"])
+
+    dealt = rows.mapInArrow(deal, "vec_id long, vector array<double>, list long")
+    # An id whose rows are in several lists counts in one of them.
+    held_ids = dealt.groupBy("vec_id").agg(F.min("list").alias("list")).groupBy("list").count().toArrow()
+    ids = np.zeros(len(lists.value.centres), np.int64)
+    ids[held_ids["list"].to_numpy()] = held_ids["count"].to_numpy()
 
-    dealt = rows.mapInArrow(deal, "vec_id long, vector array<double>, list long, scanned array<long>")
+    def ask(batches):
+        """The lists each query scans: as many as fitted, and more until they hold k other ids."""
+        for batch in batches:
+            if len(batch):
+                far = _squares(_matrix(batch["vector"]) @ lists.value.rotation, lists.value.centres)
+                near = np.argsort(far, axis=1, kind="stable")
+                enough = (np.cumsum(ids[near], axis=1) <= k).sum(1) + 1
+                scanned = [n[: max(lists.value.scanned, e)] for n, e in zip(near.tolist(), enough.tolist())]
+                yield pa.record_batch([batch["vec_id"], batch["vector"], pa.array(scanned, pa.list_(pa.int64()))],
+                                      ["query_id", "query", "scanned"])
+
+    asking = rows.where("asked").select("vec_id", "vector").mapInArrow(
+        ask, "query_id long, query array<double>, scanned array<long>")
     sizes = dealt.groupBy("list").agg(F.ceil(F.count("*") / LIST_BLOCK).alias("blocks"))
     held = dealt.join(F.broadcast(sizes), "list").select(
         "list", F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"), "vec_id", "vector")
-    queries = dealt.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"),
-                           F.explode("scanned").alias("scanned")).join(
+    queries = asking.select("query_id", "query", F.explode("scanned").alias("scanned")).join(
         F.broadcast(sizes.withColumnRenamed("list", "scanned")), "scanned").select(
         "scanned", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("part"), "query_id", "query")
 

@@ -193,6 +193,27 @@ def test_nearest_vectors_on_odd_rows(spark):
     assert {r.query_id for r in got} == {0, 100, 200} and hits >= 27
 
 
+def test_repeated_vectors_take_one_place_and_small_lists_are_not_the_end(spark):
+    """A large cluster, and a far one of four rows of which one is repeated."""
+    random = np.random.default_rng(9)
+    points = random.standard_normal((2000, 8))
+    points[:4] += 60
+    rows = list(enumerate(points.tolist()))
+    docs = spark.createDataFrame(rows + [rows[1]] * 15 + [rows[500]] * 15, "vec_id long, embedding array<double>")
+    got = nearest.nearest_vectors(docs, nearest.F.col("vec_id").isin(0, 501)).collect()
+    found = {q: [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == q] for q in (0, 501)}
+    assert all(len(set(ids)) == 10 for ids in found.values())
+    assert set(found[0][:3]) == {1, 2, 3}
+
+
+def test_a_scan_returns_each_id_once():
+    random = np.random.default_rng(10)
+    points, ids = random.standard_normal((60, 4)), np.arange(60)
+    points, ids = np.concatenate([points[[3] * 20], points]), np.concatenate([ids[[3] * 20], ids])
+    places, _ = nearest._scan(points, points, ids, points[23] + 0.01, points[23] + 0.01, -1, 10)
+    assert len(set(ids[places])) == 10 and ids[places[0]] == 3
+
+
 def test_licenses_with_changed_words(spark):
     notice = licenses.NOTICES["GPL-3.0"]
     rows = [*ODD, (20, f"some text\n{notice}\nmore"), (21, notice.replace("this work", "that work").replace("version", "release")),
