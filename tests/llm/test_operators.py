@@ -223,6 +223,22 @@ def test_licenses_with_changed_words(spark):
     assert (found[20].start, found[20].end) == (10, 9 + len(notice))
 
 
+def test_each_licence_is_found_as_itself(spark):
+    names = list(licenses.NOTICES)
+    rows = [(i, f"words before {licenses.NOTICES[name]} words after") for i, name in enumerate(names)]
+    found = {(names[r.doc_id], r.license) for r in licenses.find_licenses(table(spark, rows)).collect() if r.coverage == 1}
+    extra = {pair for pair in found if pair[0] != pair[1]}
+    assert {name for name, other in found if name == other} == set(names)
+    assert extra == {("Apache-2.0-notice", "Apache-2.0")}  # which begins with it
+
+
+def test_one_changed_word_hides_no_short_notice(spark):
+    words = licenses.NOTICES["MIT"].rstrip(".").split()
+    rows = [(i, " ".join(["before", *words[:i], "changed", *words[i + 1 :], "after"])) for i in range(len(words))]
+    found = {r.doc_id for r in licenses.find_licenses(table(spark, rows)).collect() if r.license == "MIT"}
+    assert found == set(range(len(words)))
+
+
 def test_base_scores_match_plain_counts(spark):
     rows = near_copies()
     counts, model = language.fit_words(table(spark, rows))
