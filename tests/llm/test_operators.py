@@ -263,15 +263,29 @@ def test_a_repeated_word_costs_what_its_text_makes_likely(spark, monkeypatch):
     monkeypatch.setattr(language, "SHARED_WORDS", 4)
     rows = near_copies()
     counts, model = language.fit_words(table(spark, rows))
-    seen = sum((t or "").lower().split(" ").count("w1") for _, t in rows)
+    seen = counts.where("decode(word, 'utf-8') = 'w1'").first()
+    seen = np.array([seen[f"topic{n}"] for n in range(language.TOPICS)])
+    chances = lambda count, word: model.chances(count[None, :], np.exp(language.spelling_scores(model.spelling, [word])))[0]
     texts = ["zorkel", "zorkel zorkel", "w1", "w1 w1"]
     scores = [r.score for r in language.score_texts(table(spark, list(enumerate(texts))), counts, model).orderBy("doc_id").collect()]
     copying = [language.REPEATED * n / (n + language.SETTLED) for n in range(3)]
-    for (once, twice), count in zip((scores[:2], scores[2:]), (0, seen)):
-        chance = (1 - copying[1]) * (1 - model.novel) * count / model.tokens + copying[1]
+    for (once, twice), count, word in zip((scores[:2], scores[2:]), (seen * 0, seen), (b"zorkel", b"w1")):
+        own = chances(count, word)
+        topics = own * chances(model.topic_texts, b"") * (model.topic_texts + 1)
+        chance = (1 - copying[1]) * (topics @ own) / topics.sum() + copying[1]
         assert twice - once == pytest.approx(math.log10(chance * (1 - copying[2]) / (1 - copying[1])), abs=1e-3)
 
 
+def test_scores_do_not_depend_on_which_words_are_shared(spark, monkeypatch):
+    rows = near_copies()
+    scores = []
+    for shared in (language.SHARED_WORDS, 4):
+        monkeypatch.setattr(language, "SHARED_WORDS", shared)
+        scored = language.score_texts(table(spark, rows), *language.fit_words(table(spark, rows)))
+        scores.append(sorted(r.score for r in scored.collect()))
+    assert scores[0] == pytest.approx(scores[1])
+
+
 @pytest.mark.parametrize("run", [
     lambda d: similar.similar_documents(d), lambda d: similar.first_of_each_group(d),
     lambda d: bpe.encode(d, bpe.rank_file()), lambda d: lengths.length_histogram(d, bpe.rank_file()),
