@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import hashlib
 import heapq
 import itertools
 import os
@@ -245,6 +246,7 @@ class Encoder:
 
     # Distinct pieces kept, in about 50 MB; a full cache is emptied.
     CACHE = 1 << 19
+    SHORT = 128  # bytes
 
     def __init__(self, merge):
         self.merge = merge
@@ -257,7 +259,8 @@ class Encoder:
     def pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The cached place of every piece, and where each text's pieces begin.
 
-        Pieces are told apart by a 64-bit hash.
+        Pieces are told apart by a 64-bit hash. That of short ones is quick to
+        take for many at once, but can be the same for long pieces built for it.
         """
         if not len(data):
             return np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
@@ -270,6 +273,9 @@ class Encoder:
             starts = heads[piece_starts(points, np.searchsorted(heads, texts))]
         ends = np.append(starts[1:], len(data))
         keys = word_hashes(data, starts, ends, fold=False)
+        for i in np.flatnonzero(ends - starts > self.SHORT).tolist():
+            digest = hashlib.blake2b(data[starts[i] : ends[i]], digest_size=8).digest()
+            keys[i] = int.from_bytes(digest, "little")
         places = self.places.get(keys)
         missed = np.flatnonzero(places < 0)
         if len(missed):

@@ -97,7 +97,7 @@ class _LibraryEncoder(Encoder):
 
 
 @functools.cache
-def _library_encoder(path: str) -> Encoder:
+def library_encoder(path: str) -> Encoder:
     """An encoder whose pieces are merged by the tokenizers library."""
     from tokenizers import Tokenizer
 
@@ -114,7 +114,7 @@ def _library_encoder(path: str) -> Encoder:
 
 def _write(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, runs, start = _library_encoder(path), TaskContext.get().partitionId(), 0, 0
+        encoder, part, runs, start = library_encoder(path), TaskContext.get().partitionId(), 0, 0
         schema = None
         for batch in batches:
             for first, last, data, offsets in text_blocks(batch["text"]):
