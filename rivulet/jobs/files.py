@@ -154,24 +154,26 @@ def _copy_lines(spark: SparkSession, lines: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).parquet(run.path("out"))
 
 
-def read_csv_files_raw(spark: SparkSession, landing: str) -> DataFrame:
-    """Lines of one-column CSV files, header lines included; empty lines give no row.
+def _csv_fields(lines: DataFrame) -> DataFrame:
+    """The field on each non-empty line of a one-column CSV file.
 
     A quoted line loses its quotes and doubled quotes inside it become one; any
-    other line stays as it is.
+    other line stays as it is, commas and white space included.
     """
-    lines = dated_file_stream(spark, f"{landing}/csv", LINE_SCHEMA).where("value != ''")
     quoted = F.col("value").rlike('(?s)\\A".*"\\z') & (F.length("value") > 1)
     inner = F.replace(F.expr("substring(value, 2, length(value) - 2)"), F.lit('""'), F.lit('"'))
-    lines = lines.select(F.when(quoted, inner).otherwise(F.col("value")).alias("value"), "dt")
-    return _copy_lines(spark, lines, "read_csv_files_raw")
+    return lines.where("value != ''").select(F.when(quoted, inner).otherwise(F.col("value")).alias("value"), "dt")
+
+
+def read_csv_files_raw(spark: SparkSession, landing: str) -> DataFrame:
+    """Lines of one-column CSV files, header lines included; empty lines give no row."""
+    return _copy_lines(spark, _csv_fields(dated_file_stream(spark, f"{landing}/csv", LINE_SCHEMA)), "read_csv_files_raw")
 
 
 def read_csv_files_with_header(spark: SparkSession, landing: str) -> DataFrame:
-    """CSV files with the header option passed through to the reader."""
-    lines = dated_file_stream(spark, f"{landing}/csv", LINE_SCHEMA, "csv",
-                              options={"header": "true", "escape": '"', "nullValue": "\u0000"})
-    return _copy_lines(spark, lines, "read_csv_files_with_header")
+    """Lines of one-column CSV files whose first line, whatever it holds, is a header."""
+    lines = exact_lines_stream(spark, f"{landing}/csv", header=True)
+    return _copy_lines(spark, _csv_fields(lines), "read_csv_files_with_header")
 
 
 def _json_line(line: Column) -> Column:
@@ -188,13 +190,13 @@ def read_json_files(spark: SparkSession, landing: str) -> DataFrame:
 
 def json_files_quarantine(spark: SparkSession, landing: str) -> DataFrame:
     """Stream JSON-lines files; parsed rows flow on, unparsable lines are set
-    aside with their file's path. Returns the quarantine ``(path, line)``."""
+    aside exactly as stored, with their file's path. Returns the quarantine
+    ``(path, line)``."""
     run = Run(spark, "json_files_quarantine")
     parsed_log = BatchLogTarget(run.path("parsed"))
     quarantine_log = BatchLogTarget(run.path("quarantine"))
-    lines = dated_file_stream(spark, f"{landing}/json", LINE_SCHEMA).where("value != ''")
-    rows = lines.select("dt", F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"),
-                        _json_line(F.col("value")).alias("parsed"))
+    lines = exact_lines_stream(spark, f"{landing}/json", with_path=True).where("value != ''")
+    rows = lines.select("dt", F.col("value").alias("line"), "path", _json_line(F.col("value")).alias("parsed"))
 
     def split_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

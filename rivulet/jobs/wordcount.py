@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rivulet.jobs.common import Run, fresh_table, stream_table
 from rivulet.sinks.tables import TableTarget
+from rivulet.sources.files import table_files
 from rivulet.sources.records import record_stream
 from rivulet.streaming.jobs import count_words
 from rivulet.streaming.runs import drain
@@ -18,9 +19,10 @@ WORD_COUNT_SCHEMA = "word string, count bigint"
 # k of props, joined by one space with null parts left out.
 # Props that aren't one JSON object have no k, and a number keeps its spelling
 # because it is quoted before it is parsed.
-EVENTS_TEXT = r"""concat_ws(' ', upper(event_type),
-    CASE WHEN from_json(concat('[', props, ']'), 'array<struct<k:string>>', map('allowSingleQuotes', 'false'))[0] IS NOT NULL
-          AND size(from_json(concat('[', props, ']'), 'array<struct<k:string>>', map('allowSingleQuotes', 'false'))) = 1
+PROPS = """from_json(concat('[', props, ',{"end_":true}]'), 'array<struct<k:string,end_:boolean>>',
+              map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
+EVENTS_TEXT = rf"""concat_ws(' ', upper(event_type),
+    CASE WHEN size({PROPS}) = 2 AND {PROPS}[0] IS NOT NULL AND {PROPS}[1].end_
          THEN get_json_object(
              IF(get_json_object(props, '$.k') RLIKE '^-?[0-9]',
                 regexp_replace(props, '("k"\\s*:\\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"'), props), '$.k')
@@ -69,9 +71,7 @@ def wordcount_events_expression(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, folder: str, subscribe: str | None = None) -> DataFrame:
-    return record_stream(
-        spark, folder, subscribe=subscribe, options={"pathGlobFilter": "topic_records.parquet"}
-    )
+    return record_stream(spark, table_files(folder, "topic_records"), subscribe=subscribe)
 
 
 def wordcount_kafka_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,11 @@ filled from ``dt=<value>`` folder names.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from typing import BinaryIO
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -120,6 +123,9 @@ BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 # Folder values stay text: dt=05 is "05", not 5.
 FOLDER_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
 
+# Files up to this size are read whole by one task, larger ones in ranges of it.
+RANGE_BYTES = 64 << 20
+
 # A line ends at \r\n, a lone \r, or \n.
 LINE_BREAK = r"\r\n|\r|\n"
 
@@ -136,6 +142,76 @@ def split_lines(content: Column) -> Column:
     return F.when(ends_with_break, F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
 
 
+def _line_begin(file: BinaryIO, at: int, length: int) -> int:
+    """The first place from ``at`` on at which a line begins, or the file's end."""
+    if at <= 0 or at >= length:
+        return max(0, min(at, length))
+    place = at - 1  # a break that ends right here counts
+    file.seek(place)
+    while block := file.read(1 << 16):
+        found = re.search(LINE_BREAK.encode(), block)
+        if found:
+            split_pair = found.end() == len(block) and found.group() == b"\r" and file.read(1) == b"\n"
+            return place + found.end() + split_pair
+        place += len(block)
+    return length
+
+
+def range_lines(file: BinaryIO, start: int, end: int, length: int) -> list[bytes]:
+    """The lines that begin from ``start`` to before ``end`` in a file of ``length`` bytes."""
+    first, last = _line_begin(file, start, length), _line_begin(file, end, length)
+    if first >= last:
+        return []
+    file.seek(first)
+    lines = re.sub(b"\r\n?", b"\n", file.read(last - first)).split(b"\n")
+    return lines if lines[-1] else lines[:-1]
+
+
+def open_file(path: str) -> BinaryIO:
+    """Open a file by the path Spark gives it, in any storage pyarrow can reach."""
+    from pyarrow import fs
+
+    if "://" not in path:
+        return fs.LocalFileSystem().open_input_file(path.removeprefix("file:"))
+    storage, name = fs.FileSystem.from_uri(path)
+    return storage.open_input_file(name)
+
+
+def _read_ranges(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, (path, start, length) in enumerate(zip(*(batch[c].to_pylist() for c in ("path", "block", "length")))):
+                with open_file(path) as file:
+                    lines = range_lines(file, start, start + size, length)
+                same = batch.take(pa.array([i] * len(lines), pa.int64())).drop_columns("length")
+                yield same.append_column("pos", pa.array(range(len(lines)), pa.int32())).append_column(
+                    "value", pa.array(lines, pa.binary()))
+
+    return run
+
+
+def placed_lines(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The lines of ``binaryFile`` rows exactly as stored, with their places.
+
+    ``files`` has the columns path, length and content, and may have others,
+    which are kept. Lines of a file are in order by (``block``, ``pos``), and
+    the first one has (0, 0). Files over ``range_bytes`` are read in ranges of
+    that size, spread over tasks, and may be of any length. Spark's own readers
+    can't be used for them because they drop a byte-order mark.
+    """
+    keep = [c for c in files.columns if c not in ("path", "length", "content", "modificationTime")]
+    lines = F.posexplode(split_lines(F.col("content"))).alias("pos", "value")
+    small = files.where(F.col("length") <= range_bytes).select("path", *keep, F.lit(0).cast("bigint").alias("block"), lines)
+    starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, F.lit(range_bytes).cast("bigint")))
+    ranges = files.where(F.col("length") > range_bytes).select("path", *keep, starts.alias("block"), "length")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ranges.schema if f.name != "length")
+    # A stated number of partitions, since adaptive execution would join ranges
+    # into few tasks for their small rows.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = ranges.repartition(tasks, "path", "block").mapInArrow(_read_ranges(range_bytes), schema + ", pos int, value binary")
+    return small.unionByName(large.withColumn("value", F.make_valid_utf8(F.col("value").cast("string"))))
+
+
 def exact_lines_stream(
     spark: SparkSession,
     folder: str,
@@ -143,38 +219,39 @@ def exact_lines_stream(
     dated: bool = True,
     recursive: bool = False,
     with_path: bool = False,
+    header: bool = False,
 ) -> DataFrame:
     """Stream the lines of text files exactly as stored.
 
     Spark's line readers drop a UTF-8 byte-order mark at the start of a
     file; this reader keeps it. Files are listed as a ``binaryFile`` stream
     (one row per file, so intake caps and modification-time order work as
-    for text) and cut into lines with built-in functions. Each file is held
-    whole while it is split, within the binaryFile size limit.
+    for text). Large files are split over tasks, see ``placed_lines``.
 
     ``dated`` reads the files directly in ``dt=<value>`` folders and adds
-    ``dt``; otherwise ``recursive`` reads every folder depth.
+    ``dt``; otherwise ``recursive`` reads every folder depth. With ``header``
+    the first line of each file is not data.
     """
     if dated:
         files = dated_file_stream(spark, folder, DATED_BINARY_SCHEMA, "binaryFile",
                                   max_files_per_trigger)
-        keep = [F.col("dt")]
     else:
         files = file_stream(spark, folder, BINARY_SCHEMA, "binaryFile", max_files_per_trigger,
                             recursive=recursive)
-        keep = []
-    if with_path:
-        keep.append(F.col("path"))
-    return files.select(F.explode(split_lines(F.col("content"))).alias("value"), *keep)
+    lines = placed_lines(files)
+    if header:
+        lines = lines.where((F.col("block") > 0) | (F.col("pos") > 0))
+    return lines.select("value", *["dt"] * dated, *["path"] * with_path)
 
 
-def read_exact_lines(spark: SparkSession, folder: str, dated: bool = True, with_path: bool = False) -> DataFrame:
+def read_exact_lines(spark: SparkSession, folder: str, dated: bool = True, with_path: bool = False,
+                     with_place: bool = False) -> DataFrame:
     """Batch read of the lines under ``folder``, as ``exact_lines_stream`` cuts them.
 
     A folder written by a file sink is read through its commit log, so only
-    committed files are seen.
+    committed files are seen. ``with_place`` adds ``block`` and ``pos``, which
+    order the lines of a file.
     """
     with session_conf(spark, FOLDER_TEXT):
         files = spark.read.format("binaryFile").load(folder)
-    keep = [F.col(name) for name, wanted in (("dt", dated), ("path", with_path)) if wanted]
-    return files.select(F.explode(split_lines(F.col("content"))).alias("value"), *keep)
+    return placed_lines(files).select("value", *["dt"] * dated, *["path"] * with_path, *["block", "pos"] * with_place)

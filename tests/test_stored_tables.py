@@ -14,7 +14,8 @@ def test_a_table_may_be_a_folder_of_files(spark, small, work):
     for table in ("corpus_lines", "topic_records", "documents", "file_lines"):
         if os.path.exists(f"{small}/{table}.parquet"):
             spark.read.parquet(f"{small}/{table}.parquet").repartition(3).write.parquet(f"{work}/{table}.parquet")
-    for job in (wordcount.tokenize, records.copy_kafka_to_files, records.kafka_starting_offsets):
+    for job in (wordcount.tokenize, records.copy_kafka_to_files, records.kafka_starting_offsets,
+                wordcount.wordcount_kafka_values, wordcount.wordcount_kafka_keys):
         whole, parts = job(spark, small), job(spark, work)
         assert parts.count() == whole.count() > 0
         assert parts.exceptAll(whole).isEmpty()
@@ -50,23 +51,23 @@ def landed(work, fmt, lines):
 
 
 def test_csv_lines_keep_their_text(spark, work):
-    landed(work, "csv", ["value", '"He said ""hi"", ok"', '""', "", "   ", " a b "])
-    assert sorted(r.value for r in files.read_csv_files_raw(spark, work).collect()) == sorted(
-        ["value", 'He said "hi", ok', "", "   ", " a b "])
-    with_header = [r.value for r in files.read_csv_files_with_header(spark, work).collect()]
-    assert {'He said "hi", ok', "", " a b "} <= set(with_header) and "value" not in with_header
+    landed(work, "csv", ["value", '"He said ""hi"", ok"', '""', "", "   ", " a b ", "plain, with comma", '"open'])
+    data = ['He said "hi", ok', "", "   ", " a b ", "plain, with comma", '"open']
+    assert sorted(r.value for r in files.read_csv_files_raw(spark, work).collect()) == sorted(["value", *data])
+    assert sorted(r.value for r in files.read_csv_files_with_header(spark, work).collect()) == sorted(data)
 
 
 def test_only_whole_json_objects_count(spark, work):
-    bad = ['[{"value":"arr"}]', '{"value":"x"} junk', "{'value': 'sq'}", "[]", "  ", '{"value": "cu']
+    bad = ['[{"value":"arr"}]', '{"value":"x"} junk', "{'value': 'sq'}", "[]", "  ", '{"value": "cu',
+           '{"value":"x"}] junk', '{"value": NaN}', '{"value":"x"},{"value":"y"}', "null"]
     landed(work, "json", ['{"value": "caf\\u00e9", "lang": "fr"}', '{"value": null}', *bad, ""])
     values = [r.value for r in files.read_json_files(spark, work).collect()]
-    assert len(values) == 8 and [v for v in values if v is not None] == ["café"]
+    assert len(values) == len(bad) + 2 and [v for v in values if v is not None] == ["café"]
     assert sorted(r.line for r in files.json_files_quarantine(spark, work).collect()) == sorted(bad)
 
 
 def test_event_text_needs_valid_props_and_keeps_numbers(spark):
-    cases = {'{"k": 1} junk': "A", '{"k": 1.50}': "A 1.50", '{"k": 1e2}': "A 1e2", '{"k": "v"}': "A v",
+    cases = {'{"k": 1} junk': "A", '{"k": 1}] junk': "A", '{"k": NaN}': "A", '{"k": 1.50}': "A 1.50", '{"k": 1e2}': "A 1e2", '{"k": "v"}': "A v",
              '{"k": {"k": 1}}': 'A {"k":1}', "nonsense": "A", None: "A"}
     rows = spark.createDataFrame([("a", p) for p in cases], "event_type string, props string")
     got = {r.props: r.text for r in rows.selectExpr("props", f"{wordcount.EVENTS_TEXT} AS text").collect()}
@@ -87,6 +88,11 @@ def test_folder_values_stay_text(spark, work):
     assert [tuple(r) for r in read_exact_lines(spark, work).collect()] == [("line", "05")]
 
 
+def test_a_quarantined_first_line_keeps_its_byte_order_mark(spark, work):
+    landed(work, "json", ["\ufeffbroken", '{"value": 1}'])
+    assert [r.line for r in files.json_files_quarantine(spark, work).collect()] == ["\ufeffbroken"]
+
+
 def test_json_lines_may_begin_with_a_byte_order_mark(spark, work):
     """The lines are made up; the second one begins with the mark."""
     folder = os.path.join(work, "json", "dt=2025-06-02")
