@@ -2,15 +2,14 @@
 
 A tick with counter ``v`` draws the corpus line whose ``line_id`` is the
 integer of the first 8 hex digits of ``md5("<seed>:<v>")``, modulo the
-corpus size: uniform with replacement, and the same on every replay. The
-corpus needs a dense ``line_id`` from 0. The draw is a stream-static join on
+corpus size: uniform with replacement, and the same on every replay. The draw is a stream-static join on
 ``line_id``; the corpus is broadcast only when its measured size is under
 the session's broadcast threshold, and joined by a shuffle otherwise.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import strip_whitespace
@@ -32,10 +31,24 @@ def draw_index(seed: int, counter, corpus_size) -> F.Column:
     return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), F.lit(corpus_size))
 
 
-def _sized_for_broadcast(corpus: DataFrame, limit_bytes: int) -> DataFrame:
-    """The corpus with a broadcast hint when its text is under ``limit_bytes``."""
-    size = corpus.agg(F.sum(F.octet_length("line") + F.lit(16))).first()[0] or 0
-    return F.broadcast(corpus) if size <= limit_bytes else corpus
+# Line ids that are numbered together, so that no task orders a whole corpus.
+STRETCH = 1 << 16
+
+
+def number_lines(corpus: DataFrame) -> DataFrame:
+    """Give the lines of a corpus the ids 0, 1, 2... in the order of their own.
+
+    Lines are counted per stretch of ids; the running sum of those counts plus
+    a line's place in its stretch is its number. Equal ids are ordered by line,
+    and null ids come first.
+    """
+    placed = corpus.withColumn("stretch", F.floor(F.col("line_id") / STRETCH))
+    starts = placed.groupBy("stretch").agg(F.count("*").alias("lines")).select(
+        F.col("stretch").alias("counted"),
+        (F.sum("lines").over(Window.orderBy("stretch")) - F.col("lines")).alias("start"))
+    within = F.row_number().over(Window.partitionBy("stretch").orderBy("line_id", "line")) - 1
+    return placed.withColumn("within", within).join(starts, F.col("stretch").eqNullSafe(F.col("counted"))).select(
+        (F.col("start") + F.col("within")).alias("line_id"), "line")
 
 
 def sample_lines(
@@ -44,17 +57,24 @@ def sample_lines(
     seed: int = 42,
     broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """``(seq, timestamp, line)``: one stripped corpus line per tick."""
-    size = corpus.count()
-    if size == 0:
+    """``(seq, timestamp, line)``: one stripped corpus line per tick.
+
+    ``corpus`` has the columns line_id and line. Ids that aren't 0, 1, 2... are
+    replaced by the lines' numbers in their order.
+    """
+    size = corpus.agg(F.count("*").alias("lines"), F.count_distinct("line_id").alias("ids"), F.min("line_id").alias("least"),
+                      F.max("line_id").alias("most"), F.sum(F.octet_length("line") + F.lit(16)).alias("bytes")).first()
+    if size["lines"] == 0:
         raise ValueError("the corpus is empty")
-    lines = corpus.select(F.col("line_id"), strip_whitespace(F.col("line")).alias("line"))
+    if (size["ids"], size["least"], size["most"]) != (size["lines"], 0, size["lines"] - 1):
+        corpus = number_lines(corpus)
+    lines = corpus.select("line_id", strip_whitespace(F.col("line")).alias("line"))
+    if (size["bytes"] or 0) <= broadcast_limit_bytes:
+        lines = F.broadcast(lines)
     drawn = ticks.select(
-        F.col("value").alias("seq"), "timestamp", draw_index(seed, "value", size).alias("line_id")
-    )
-    return drawn.join(_sized_for_broadcast(lines, broadcast_limit_bytes), "line_id").select(
-        "seq", "timestamp", "line"
+        F.col("value").alias("seq"), "timestamp", draw_index(seed, "value", size["lines"]).alias("line_id")
     )
+    return drawn.join(lines, "line_id").select("seq", "timestamp", "line")
 
 
 def utc_text(ts: F.Column, pattern: str = "yyyy-MM-dd") -> F.Column:

@@ -22,6 +22,7 @@ from rivulet.sinks.files import FileTarget
 from rivulet.functions.json import json_object
 from rivulet.sinks.kafka import MessageFolderTarget, read_messages
 from rivulet.sinks.tables import TableTarget
+from rivulet.sources.backlog import replay_in_batches
 from rivulet.sources.kafka import KAFKA_RECORD_SCHEMA
 from rivulet.sources.files import table_files
 from rivulet.sources.records import record_stream
@@ -381,3 +382,15 @@ SELECT hour, count(*) AS records, quantile_disc(ms, 0.5) AS median_ms, quantile_
        max(ms) AS max_ms
 FROM l GROUP BY hour
 """
+
+
+def kafka_bounded_intake(spark: SparkSession, folder: str, batches: int = 10) -> DataFrame:
+    """Work off all records in about ``batches`` batches of limited size, and
+    report the offsets that each took from each topic partition."""
+    run = Run(spark, "kafka_bounded_intake")
+    path, log = f"{folder}/topic_records.parquet", BatchLogTarget(run.path("archive"))
+    most = max(1, -(-read_records(spark, path).select("topic", "partition", "offset").distinct().count() // batches))
+    drain(replay_in_batches(spark, path, run.path("checkpoint"), log.write_batch, max_records=most))
+    delivered = spark.read.schema(KAFKA_RECORD_SCHEMA + ", batch int").parquet(log.path)
+    return delivered.groupBy("batch", "topic", "partition").agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.count_distinct("offset").alias("records"))

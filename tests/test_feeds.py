@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from rivulet.generators.feeds import file_feed, live_file_feed, sample_lines, timed_files
+from rivulet.generators.feeds import file_feed, live_file_feed, number_lines, sample_lines, timed_files
 from rivulet.sources.files import read_exact_lines
 from rivulet.streaming import drain
 from rivulet.streaming.triggers import Trigger
@@ -120,3 +120,14 @@ def test_live_files_hold_exactly_their_lines(spark, work):
     assert {len(text) for text in files.values()} == {7}
     today = datetime.datetime.now(datetime.timezone.utc).date()
     assert {abs((today - datetime.date.fromisoformat(dt)).days) <= 1 for dt, _ in files} == {True}
+
+
+def test_every_tick_draws_a_line_whatever_the_ids(spark):
+    """Ids with gaps, far apart, repeated or missing; the lines are made up."""
+    lines = [(None, "n"), (5, "a"), (5, "b"), (9, "c"), (1 << 40, "d"), (-3, "e")]
+    corpus = spark.createDataFrame(lines, "line_id bigint, line string")
+    numbered = {r.line_id: r.line for r in number_lines(corpus).collect()}
+    assert numbered == dict(enumerate("neabcd"))
+    ticks = spark.range(300).selectExpr("id AS value", "timestamp'2025-06-02' AS timestamp")
+    drawn = sample_lines(ticks, corpus).collect()
+    assert len(drawn) == 300 and {r.line for r in drawn} == set("neabcd")
