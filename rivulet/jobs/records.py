@@ -14,14 +14,15 @@ from rivulet.functions.json import JSON_WRITE_OPTIONS
 from rivulet.functions.text import utf8_text
 from rivulet.jobs.common import Run, fresh_table
 from rivulet.jobs.wordcount import WORD_COUNT_SCHEMA, complete_counts
-from rivulet.operators.dedup import drop_replays
+from rivulet.operators.dedup import drop_replays, drop_replays_for_good
 from rivulet.operators.latency import delivery_latency
 from rivulet.operators.sessions import activity_sessions
+from rivulet.operators.trends import rising_words
 from rivulet.sinks.batches import BatchLogTarget
 from rivulet.sinks.files import FileTarget
 from rivulet.functions.json import json_object
 from rivulet.sinks.kafka import MessageFolderTarget, read_messages
-from rivulet.sinks.tables import TableTarget
+from rivulet.sinks.tables import TableTarget, UpsertTableTarget, create_upsert_table
 from rivulet.sources.backlog import replay_in_batches
 from rivulet.sources.kafka import KAFKA_RECORD_SCHEMA
 from rivulet.sources.files import table_files
@@ -394,3 +395,37 @@ def kafka_bounded_intake(spark: SparkSession, folder: str, batches: int = 10) ->
     delivered = spark.read.schema(KAFKA_RECORD_SCHEMA + ", batch int").parquet(log.path)
     return delivered.groupBy("batch", "topic", "partition").agg(
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.count_distinct("offset").alias("records"))
+
+
+CURRENT_VALUES_SCHEMA = "partition int, key binary, value binary, offset bigint, timestamp timestamp"
+
+
+def topic_current_values(spark: SparkSession, folder: str, buckets: int = 4) -> DataFrame:
+    """The current value of every key of device.logs, as a compacted topic keeps it.
+
+    ``buckets`` should keep a bucket of the table within a few hundred MB.
+    """
+    run = Run(spark, "topic_current_values")
+    table = f"current_values_{run.tag}"
+    create_upsert_table(spark, table, CURRENT_VALUES_SCHEMA, run.path("tables/current_values"))
+    target = UpsertTableTarget(table, ["partition", "key"], buckets, newest="offset", deleted="value IS NULL")
+    keyed = records(spark, folder, "device.logs").where("key IS NOT NULL")
+    drain(copy_stream(keyed.select("partition", "key", "value", "offset", "timestamp"), target, run.path("checkpoint"),
+                      output_mode="update", trigger=Trigger.drain()))
+    return fresh_table(spark, table)
+
+
+# The record with the largest offset of each key and partition, unless its value is null.
+CURRENT_VALUES_SQL = """
+SELECT partition, key, value, "offset", "timestamp"
+FROM (SELECT DISTINCT * FROM topic_records WHERE topic = 'device.logs' AND key IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY partition, key ORDER BY "offset" DESC) = 1 AND value IS NOT NULL
+"""
+
+
+def trending_words(spark: SparkSession, folder: str, most: int = 20) -> DataFrame:
+    """Archive device log records, each once, then rank each day's words by how
+    much more often they occur than the day before."""
+    run = Run(spark, "trending_words")
+    logs = drop_replays_for_good(records(spark, folder, "device.logs"))
+    return rising_words(read_records(spark, archive(spark, logs, run)), most)

@@ -1,7 +1,7 @@
 """Stream operators: tokenising, the running word count, replay removal."""
 
 from rivulet.operators.audit import partition_offsets
-from rivulet.operators.dedup import drop_replays
+from rivulet.operators.dedup import drop_replays, drop_replays_for_good
 from rivulet.operators.latency import delivery_latency
 from rivulet.operators.lateness import lateness_by_topic
 from rivulet.operators.retries import producer_retries
@@ -12,6 +12,7 @@ __all__ = [
     "activity_sessions",
     "delivery_latency",
     "drop_replays",
+    "drop_replays_for_good",
     "explode_tokens",
     "lateness_by_topic",
     "partition_offsets",

@@ -6,16 +6,19 @@ makes each batch land once. Complete output replaces the table's content
 with the whole result after each batch (an overwrite, so a replayed batch
 leaves the same content).
 
-``UpsertTableTarget`` keeps a table keyed by one column and merges each
-batch's rows into it: a present key takes the new row, a new key is added,
-untouched keys stay. The table is partitioned by a hash bucket of the key,
-and a batch rewrites only the buckets its keys fall in, so the cost of a
-batch follows the buckets it touched rather than the size of the table.
+``UpsertTableTarget`` keeps a keyed table and merges each batch's rows into
+it: a present key takes the new row, a new key is added, untouched keys stay.
+The rows are partitioned by a hash bucket of the key, and a batch rewrites only
+the buckets its keys fall in, so the cost of a batch follows the buckets it
+touched rather than the size of the table. Readers move from one batch's
+content to the next in a single step.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,104 +98,143 @@ class TableTarget(Target):
 BUCKETS_PROPERTY = "upsert.buckets"
 
 
+def rows_table(table: str) -> str:
+    """The table that holds all versions of the rows of an upsert table."""
+    return f"{table}_rows"
+
+
 def create_upsert_table(
     spark: SparkSession, table: str, schema: str, location: str
 ) -> None:
-    """Create the bucketed Parquet table an ``UpsertTableTarget`` merges into."""
+    """Create the empty table an ``UpsertTableTarget`` merges into.
+
+    Its rows lie in ``<table>_rows``, a Parquet table partitioned by bucket and
+    version; ``table`` itself is a view that names the current version of each
+    bucket.
+    """
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({schema}, bucket int) "
-        f"USING parquet PARTITIONED BY (bucket) LOCATION '{location}'"
+        f"CREATE TABLE IF NOT EXISTS {rows_table(table)} ({schema}, bucket int, version string) "
+        f"USING parquet PARTITIONED BY (bucket, version) LOCATION '{location}'"
     )
+    if not spark.catalog.tableExists(table):
+        _show_versions(spark, table, {}, None)
+
+
+def _in_versions(versions: Mapping[int, str]) -> str:
+    """A condition on the partition columns, so other versions aren't read."""
+    named = ", ".join(f"'{bucket}/{version}'" for bucket, version in sorted(versions.items()))
+    return f"concat_ws('/', bucket, version) IN ({named})" if versions else "false"
+
+
+def _show_versions(spark: SparkSession, table: str, versions: Mapping[int, str], deleted: str | None) -> None:
+    """Let ``table`` show these versions of its buckets from now on, in one step."""
+    columns = ", ".join(f"`{c}`" for c in spark.table(rows_table(table)).columns[:-2])
+    left_out = f" AND ({deleted}) IS NOT TRUE" if deleted else ""
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {columns} FROM {rows_table(table)} "
+              f"WHERE {_in_versions(versions)}{left_out}")
 
 
 @dataclass(frozen=True)
 class UpsertTableTarget(Target):
-    """Merge each batch into a table partitioned by ``bucket``.
-
-    A batch's rows, unique by key, replace the rows of their keys in the
-    buckets they fall in. The merged buckets are written to a new folder
-    under ``<table location>/_versions/`` and the table's partitions are then
-    pointed at it, one bucket at a time; a reader sees each bucket either
-    before or after the batch. Replaying a batch merges the same rows again
-    and leaves the same content. A superseded bucket folder stays in place for
-    readers that listed it until ``kept_versions`` newer ones replaced it; then
-    this target removes it if it wrote it itself since it was made.
+    """Merge each batch into a table keyed by one or more columns.
+
+    A batch's rows replace the rows of their keys. With ``newest``, a batch may
+    hold several rows for a key, in any order, and the row with the largest
+    value in that column wins, whether it was stored before or comes later.
+    Rows that meet the SQL condition ``deleted`` are kept, so that an older row
+    can't bring their key back, but readers don't see them.
+
+    The buckets that a batch touches are written as new partitions, which no
+    reader looks at until the view ``table`` is pointed at them, all at once: a
+    reader sees all of a batch's changes or none. Replaying a batch merges the
+    same rows again and leaves the same content. Superseded partitions stay for
+    readers that began with them until ``kept_versions`` newer ones replaced
+    them; then this target removes those that it wrote itself.
     """
 
     table: str
-    key: str
+    key: str | Sequence[str]
     buckets: int = 64
     kept_versions: int = 3
-    _memo: dict = field(default_factory=dict, compare=False, repr=False)
+    newest: str | None = None
+    deleted: str | None = None
+    _written: dict = field(default_factory=dict, compare=False, repr=False)
 
     name = "upsert table"
     modes = ("update",)
 
+    @property
+    def keys(self) -> list[str]:
+        return [self.key] if isinstance(self.key, str) else list(self.key)
+
     def check(self, df: DataFrame, mode: str) -> None:
         Target.check(self, df, mode)
         require_table(df.sparkSession, self.table)
+        require_table(df.sparkSession, rows_table(self.table))
         self._remember_buckets(df.sparkSession)
 
     def _remember_buckets(self, spark: SparkSession) -> None:
         """Keep the number of buckets with the table and refuse another one,
         under which a key would be looked for in the wrong bucket."""
-        properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {self.table}").collect()}
+        rows = rows_table(self.table)
+        properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {rows}").collect()}
         known = properties.get(BUCKETS_PROPERTY)
         if known is None:
-            spark.sql(f"ALTER TABLE {self.table} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{self.buckets}')")
+            spark.sql(f"ALTER TABLE {rows} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{self.buckets}')")
         elif int(known) != self.buckets:
             raise ValueError(f"table {self.table} has {known} buckets, not {self.buckets}")
 
-    def bucket_of(self, key):
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+    def versions(self, spark: SparkSession) -> dict[int, str]:
+        """The version of each bucket that readers see."""
+        shown = re.findall(r"'(\d+)/([\w-]+)'", _detail(spark, self.table, "View Text"))
+        return {int(bucket): version for bucket, version in shown}
 
-    def _location(self, spark: SparkSession) -> str:
-        if "location" not in self._memo:
-            rows = spark.sql(f"DESCRIBE TABLE EXTENDED {self.table}").where("col_name = 'Location'")
-            self._memo["location"] = rows.first()["data_type"].rstrip("/")
-        return self._memo["location"]
+    def _merged(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
+        if self.newest is None:
+            kept = stored.join(updates.select(*self.keys), self.keys, "left_anti")
+            return kept.unionByName(updates)
+        together = stored.unionByName(updates)
+        winner = F.max_by(F.struct(*together.columns), self.newest).alias("row")
+        return together.groupBy(*self.keys).agg(winner).select("row.*")
 
     def merge(self, updates: DataFrame, batch_id: int) -> None:
-        """Merge one batch of rows, unique by key, into the table."""
-        spark = updates.sparkSession
-        spark.catalog.refreshTable(self.table)
-        columns = spark.table(self.table).columns
-        keyed = updates.withColumn("bucket", self.bucket_of(F.col(self.key))).persist()
+        """Merge one batch of rows into the table."""
+        spark, rows = updates.sparkSession, rows_table(self.table)
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        keyed = updates.withColumn("bucket", bucket).persist()
         try:
-            # At most ``buckets`` small ints. As a filter on the partition
-            # column they prune the table scan, when it is planned, to the
-            # partitions this batch rewrites.
-            written = sorted(r.bucket for r in keyed.select("bucket").distinct().collect())
-            if not written:
+            # At most ``buckets`` small ints; as constants they keep the scan of
+            # the table to the partitions that this batch replaces.
+            touched = [r.bucket for r in keyed.select("bucket").distinct().collect()]
+            if not touched:
                 return
-            current = spark.table(self.table).where(F.col("bucket").isin(written))
-            kept = current.join(keyed.select(self.key, "bucket"), [self.key, "bucket"], "left_anti")
-            version = f"{self._location(spark)}/_versions/batch={batch_id}-{uuid.uuid4().hex[:8]}"
-            kept.unionByName(keyed).select(*columns).write.partitionBy("bucket").parquet(version)
+            versions = self.versions(spark)
+            spark.catalog.refreshTable(rows)
+            stored = spark.table(rows).where(_in_versions({b: v for b, v in versions.items() if b in touched})).drop("version")
+            version = f"{batch_id}-{uuid.uuid4().hex[:8]}"
+            merged = self._merged(stored, keyed.select(*stored.columns))
+            merged.select(*stored.columns, F.lit(version).alias("version")).write.insertInto(rows)
         finally:
             keyed.unpersist()
-        existing = {
-            int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {self.table}").collect()
-        }
-        new = [b for b in written if b not in existing]
-        if new:
-            parts = " ".join(f"PARTITION (bucket={b}) LOCATION '{version}/bucket={b}'" for b in new)
-            spark.sql(f"ALTER TABLE {self.table} ADD {parts}")
-        for bucket in [b for b in written if b in existing]:
-            spark.sql(
-                f"ALTER TABLE {self.table} PARTITION (bucket={bucket}) "
-                f"SET LOCATION '{version}/bucket={bucket}'"
-            )
-        self._remove_superseded(spark, version, written)
-
-    def _remove_superseded(self, spark: SparkSession, version: str, written: list[int]) -> None:
-        """Remove the bucket folders of earlier batches that nobody should still read."""
-        for bucket in written:
-            folders = self._memo.setdefault(bucket, [])
-            folders.append(f"{version}/bucket={bucket}")
-            while len(folders) > max(1, self.kept_versions):
-                old = spark._jvm.org.apache.hadoop.fs.Path(folders.pop(0))
-                old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+        _show_versions(spark, self.table, versions | dict.fromkeys(touched, version), self.deleted)
+        self._remove_superseded(spark, version, touched)
+
+    def _remove_superseded(self, spark: SparkSession, version: str, touched: list[int]) -> None:
+        """Remove partitions of this target's earlier batches that nobody should still read."""
+        old = []
+        for bucket in touched:
+            own = self._written.setdefault(bucket, [])
+            own.append(version)
+            while len(own) > max(1, self.kept_versions):
+                old.append((bucket, own.pop(0)))
+        if not old:
+            return
+        rows = rows_table(self.table)
+        location = _detail(spark, rows, "Location").rstrip("/")
+        spark.sql(f"ALTER TABLE {rows} DROP IF EXISTS " + ", ".join(f"PARTITION (bucket={b}, version='{v}')" for b, v in old))
+        for bucket, gone in old:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(f"{location}/bucket={bucket}/version={gone}")
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
     def writer(self, df: DataFrame, mode: str) -> DataStreamWriter:
         return df.writeStream.foreachBatch(self.merge)

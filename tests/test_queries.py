@@ -102,6 +102,20 @@ def test_copy_kafka_to_kafka_whole_record_json(spark, small):
     assert got == want
 
 
+def test_trending_words(spark, small):
+    logs = {(r["partition"], r["offset"]): r for r in _table(small, "topic_records") if r["topic"] == "device.logs"}
+    counts = collections.defaultdict(collections.Counter)
+    for r in logs.values():
+        day = r["timestamp"].astimezone(datetime.timezone.utc).date()
+        counts[day].update(w for w in (_decode(r["value"]) or "").split(" ") if w)
+    want = set()
+    for day, words in counts.items():
+        before = counts.get(day - datetime.timedelta(days=1), {})
+        rising = [(before.get(w, 0) - n, w.encode(), w, n, before.get(w, 0)) for w, n in words.items() if n > before.get(w, 0)]
+        want |= {(day, rank, *r[2:]) for rank, r in enumerate(sorted(rising)[:20], 1)}
+    assert {tuple(r) for r in records.trending_words(spark, small).collect()} == want
+
+
 def _same_number(a, b):
     if isinstance(b, str):
         return a == b

@@ -89,7 +89,7 @@ def test_upsert_replay(spark, work, monkeypatch):
     spark.catalog.refreshTable("replay_upsert")
     rows = sorted(tuple(r) for r in spark.table("replay_upsert").select("word", "count").collect())
     assert rows == [("a", 2), ("b", 2), ("c", 1)]
-    spark.sql("DROP TABLE replay_upsert")
+    spark.sql("DROP VIEW replay_upsert")
 
 
 def test_upsert_removes_only_folders_it_superseded(spark, work):
@@ -101,16 +101,51 @@ def test_upsert_removes_only_folders_it_superseded(spark, work):
         return sorted(tuple(r) for r in spark.table("upsert_versions").select("word", "count").collect())
 
     def stored():
-        versions = os.path.join(work, "v", "_versions")
-        return sorted(v.split("-")[0] for v in os.listdir(versions) if os.path.isdir(f"{versions}/{v}/bucket=0"))
+        return sorted(v.split("-")[0] for v in os.listdir(os.path.join(work, "v", "bucket=0")))
 
     first = UpsertTableTarget("upsert_versions", "word", buckets=1, kept_versions=2)
     for batch in range(4):
         rows = merge(first, batch, [("a", batch), (f"b{batch}", 1)])
     assert rows == [("a", 3), ("b0", 1), ("b1", 1), ("b2", 1), ("b3", 1)]
-    assert stored() == ["batch=2", "batch=3"]
+    assert stored() == ["version=2", "version=3"]
     # A target made after a restart leaves the folders of the one before it.
     later = UpsertTableTarget("upsert_versions", "word", buckets=1, kept_versions=1)
     merge(later, 4, [("a", 4)])
     assert merge(later, 5, [("a", 5)])[0] == ("a", 5)
-    assert stored() == ["batch=2", "batch=3", "batch=5"]
+    assert stored() == ["version=2", "version=3", "version=5"]
+
+
+def test_readers_see_a_whole_batch_or_none_of_it(spark, work, monkeypatch):
+    from rivulet.sinks import tables
+
+    create_upsert_table(spark, "upsert_whole", "word string, count bigint", os.path.join(work, "w"))
+    target = UpsertTableTarget("upsert_whole", "word", buckets=8)
+    rows = lambda n: [(f"w{i}", n) for i in range(20)]
+    seen = lambda: sorted(tuple(r) for r in spark.table("upsert_whole").collect())
+    merge = lambda n: target.merge(spark.createDataFrame(rows(n), "word string, count bigint"), n)
+    merge(1)
+    before, show = spark.table("upsert_whole"), tables._show_versions
+
+    def broken(*_):
+        assert seen() == sorted(rows(1))  # all new partitions are written by now
+        raise OSError("lost the catalog")
+
+    monkeypatch.setattr(tables, "_show_versions", broken)
+    with pytest.raises(OSError):
+        merge(2)
+    assert seen() == sorted(rows(1))
+    monkeypatch.setattr(tables, "_show_versions", show)
+    merge(2)
+    assert seen() == sorted(rows(2))
+    assert sorted(tuple(r) for r in before.collect()) == sorted(rows(1))  # a reader that began earlier
+
+
+def test_the_newest_row_of_a_key_wins_and_deleted_keys_stay_away(spark, work):
+    create_upsert_table(spark, "upsert_newest", "part int, key binary, value string, at bigint", os.path.join(work, "n"))
+    target = UpsertTableTarget("upsert_newest", ["part", "key"], 4, newest="at", deleted="value IS NULL")
+    batches = [[(0, b"a", "old", 1), (0, b"a", "new", 5), (1, b"a", "x", 1), (0, b"", "", 2)],
+               [(0, b"a", "late", 3), (1, b"a", None, 4)], [(1, b"a", "back", 2), (0, b"z", None, 1)]]
+    for number, batch in enumerate(batches + batches[:2]):
+        target.merge(spark.createDataFrame(batch, "part int, key binary, value string, at bigint"), number)
+    assert sorted((r.part, bytes(r.key), r.value, r.at) for r in spark.table("upsert_newest").collect()) == [
+        (0, b"", "", 2), (0, b"a", "new", 5)]

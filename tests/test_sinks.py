@@ -39,4 +39,4 @@ def test_upsert_merge_keeps_untouched_and_replays_idempotently(spark, work):
     assert merge([("a", 1), ("b", 1)], 0) == [("a", 1), ("b", 1)]
     assert merge([("b", 3), ("c", 1)], 1) == [("a", 1), ("b", 3), ("c", 1)]
     assert merge([("b", 3), ("c", 1)], 1) == [("a", 1), ("b", 3), ("c", 1)]
-    spark.sql("DROP TABLE upsert_t")
+    spark.sql("DROP VIEW upsert_t")

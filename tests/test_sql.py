@@ -44,6 +44,7 @@ CASES = [
     (records.record_lateness, records.RECORD_LATENESS_SQL),
     (records.device_log_sessions, records.DEVICE_SESSIONS_SQL),
     (records.rate_delivery_latency, records.RATE_LATENCY_SQL),
+    (records.topic_current_values, records.CURRENT_VALUES_SQL),
     (launch.launch_options_parse, launch.LAUNCH_OPTIONS_SQL),
     (launch.kafka_connector_settings, launch.CONNECTOR_SETTINGS_SQL),
     (feeds.sample_lines_job, feeds.SAMPLE_LINES_SQL),

@@ -41,7 +41,7 @@ def test_upsert_table_keeps_its_bucket_count(spark, work):
         with pytest.raises(ValueError, match="4 buckets"):
             UpsertTableTarget("kept_buckets", "word", 2)._remember_buckets(spark)
     finally:
-        spark.sql("DROP TABLE kept_buckets")
+        spark.sql("DROP VIEW kept_buckets")
 
 
 def landed(work, fmt, lines):
