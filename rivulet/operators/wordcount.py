@@ -22,6 +22,14 @@ def explode_tokens(df: DataFrame, text_expression: str) -> DataFrame:
     return df.select(F.explode(tokens(text)).alias("word"))
 
 
-def word_counts(df: DataFrame, text_expression: str) -> DataFrame:
-    """``(word string, count bigint)`` over the tokens of ``text_expression``."""
-    return explode_tokens(df, text_expression).groupBy("word").count()
+def word_counts(df: DataFrame, text_expression: str, carried: DataFrame | None = None) -> DataFrame:
+    """``(word string, count bigint)`` over the tokens of ``text_expression``.
+
+    ``carried`` holds counts of the same shape that an earlier job reached; they
+    are added in.
+    """
+    words = explode_tokens(df, text_expression)
+    if carried is None:
+        return words.groupBy("word").count()
+    counts = words.select("word", F.lit(1).cast("bigint").alias("count")).unionByName(carried.select("word", "count"))
+    return counts.groupBy("word").agg(F.sum("count").alias("count"))

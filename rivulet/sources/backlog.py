@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rivulet.sources.files import file_stream
 from rivulet.sources.kafka import KAFKA_RECORD_SCHEMA
 from rivulet.sources.records import subscribed
+from rivulet.streaming.runs import read_or_empty
 from rivulet.streaming.triggers import Trigger
 
 PLAN_SCHEMA = ("batch bigint, topic string, partition int, first_offset bigint, last_offset bigint, "
@@ -38,19 +38,9 @@ class DataLossError(RuntimeError):
     """Records expired before they were delivered."""
 
 
-def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A table of this checkpoint, empty on the first run."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def intake_plan(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The offsets that each batch of a checkpoint takes from each partition."""
-    return _stored(spark, f"{checkpoint}/plan", PLAN_SCHEMA)
+    return read_or_empty(spark, f"{checkpoint}/plan", PLAN_SCHEMA)
 
 
 def lost_partitions(present: DataFrame, plan: DataFrame) -> DataFrame:
@@ -159,7 +149,7 @@ def _hand_out_turns(spark: SparkSession, checkpoint: str, batches: int) -> None:
     The stream takes one such file at a time and so runs as many batches as are
     planned; which of the files it takes doesn't matter.
     """
-    there = _stored(spark, f"{checkpoint}/turns", "id bigint").count()
+    there = read_or_empty(spark, f"{checkpoint}/turns", "id bigint").count()
     if there < batches or not batches:
         turns = spark.range(there, batches).coalesce(1)
         turns.write.mode("append").option("maxRecordsPerFile", 1).parquet(f"{checkpoint}/turns")

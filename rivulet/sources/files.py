@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -212,6 +212,17 @@ def placed_lines(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     return small.unionByName(large.withColumn("value", F.make_valid_utf8(F.col("value").cast("string"))))
 
 
+def lines_before(lines: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """How many lines come before each part of a text, as ``earlier``.
+
+    Lines are counted per ``within`` and ``order``, and the counts summed up in
+    that order within each text, so that no task sees all lines of a long one.
+    """
+    counts = lines.groupBy(*within, *order).agg(F.count("*").alias("lines"))
+    running = F.sum("lines").over(Window.partitionBy(*within).orderBy(*order))
+    return counts.withColumn("earlier", running - F.col("lines"))
+
+
 def exact_lines_stream(
     spark: SparkSession,
     folder: str,
@@ -220,6 +231,7 @@ def exact_lines_stream(
     recursive: bool = False,
     with_path: bool = False,
     header: bool = False,
+    only: Column | None = None,
 ) -> DataFrame:
     """Stream the lines of text files exactly as stored.
 
@@ -230,7 +242,8 @@ def exact_lines_stream(
 
     ``dated`` reads the files directly in ``dt=<value>`` folders and adds
     ``dt``; otherwise ``recursive`` reads every folder depth. With ``header``
-    the first line of each file is not data.
+    the first line of each file is not data. ``only`` is a condition on the
+    files to read, such as one on their ``_metadata``.
     """
     if dated:
         files = dated_file_stream(spark, folder, DATED_BINARY_SCHEMA, "binaryFile",
@@ -238,20 +251,21 @@ def exact_lines_stream(
     else:
         files = file_stream(spark, folder, BINARY_SCHEMA, "binaryFile", max_files_per_trigger,
                             recursive=recursive)
-    lines = placed_lines(files)
+    lines = placed_lines(files if only is None else files.where(only))
     if header:
         lines = lines.where((F.col("block") > 0) | (F.col("pos") > 0))
     return lines.select("value", *["dt"] * dated, *["path"] * with_path)
 
 
 def read_exact_lines(spark: SparkSession, folder: str, dated: bool = True, with_path: bool = False,
-                     with_place: bool = False) -> DataFrame:
+                     with_place: bool = False, base: str | None = None) -> DataFrame:
     """Batch read of the lines under ``folder``, as ``exact_lines_stream`` cuts them.
 
     A folder written by a file sink is read through its commit log, so only
     committed files are seen. ``with_place`` adds ``block`` and ``pos``, which
-    order the lines of a file.
+    order the lines of a file. ``base`` is the root of the ``dt=`` folders where
+    ``folder`` is a pattern.
     """
     with session_conf(spark, FOLDER_TEXT):
-        files = spark.read.format("binaryFile").load(folder)
+        files = spark.read.format("binaryFile").options(**{"basePath": base} if base else {}).load(folder)
     return placed_lines(files).select("value", *["dt"] * dated, *["path"] * with_path, *["block", "pos"] * with_place)

@@ -98,6 +98,7 @@ def count_words(
     state_partitions: int | None = None,
     name: str | None = None,
     state_store: str | None = None,
+    carried: DataFrame | None = None,
 ) -> StreamingQuery:
     """Keep a running ``(word, count)`` over the tokens of ``text_expression``.
 
@@ -107,10 +108,11 @@ def count_words(
     checkpoint's life. Size it to the vocabulary: each partition holds its
     share of the distinct words. ``state_store="rocksdb"`` keeps the state
     on local disk instead of the executor heap, for vocabularies too large
-    for memory.
+    for memory. ``carried`` is a stream of ``(word, count)`` to start from, see
+    ``rivulet.jobs.handover``.
     """
     mode = _check_mode("wordcount", output_mode, target)
-    counts = word_counts(source, text_expression)
+    counts = word_counts(source, text_expression, carried)
     confs = _state_confs(state_partitions, state_store)
     return start_stream(counts, target, checkpoint, mode, trigger, name, confs)
 

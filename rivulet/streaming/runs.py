@@ -11,7 +11,8 @@ import contextlib
 import uuid
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -29,6 +30,16 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/rivulet/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table that a run adds to; empty before the first time."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 @contextlib.contextmanager
 def session_conf(spark: SparkSession, confs: Mapping[str, str]) -> Iterator[None]:
     """Set session confs for the block and restore them after."""
