@@ -57,8 +57,8 @@ def take_over(spark: SparkSession, old_checkpoint: str, checkpoint: str, folder:
         state_counts(spark, old_checkpoint).write.parquet(counts)
         read = files_read(spark, old_checkpoint)
         since = read.agg(F.max("modified")).first()[0] or 0
-        present = spark.read.format("binaryFile").load(folder).select(
-            F.col("_metadata.file_path").alias("path"), F.unix_micros("_metadata.file_modification_time").alias("modified"))
+        present = spark.read.format("binaryFile").option("basePath", folder).load(f"{folder}/dt=*")
+        present = present.select(F.col("_metadata.file_path").alias("path"), F.unix_micros("_metadata.file_modification_time").alias("modified"))
         late = present.where(F.col("modified") <= since).join(read, "path", "left_anti").take(MOST_LATE_FILES + 1)
         if len(late) > MOST_LATE_FILES:
             raise ValueError(f"over {MOST_LATE_FILES} older files are unread; let the old job read them first")
