@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.bpe import rank_encoder, rank_file
+from rivulet.llm.tables import stored
 from rivulet.llm.texts import text_blocks
 
 # Neighbouring lengths summed together before the running sums, so that no
@@ -43,7 +44,8 @@ def length_histogram(docs: DataFrame, ranks: str, text_col: str = "text") -> Dat
     0, repeated rows count each time, and an empty table gives no rows.
     """
     lengths = docs.select(F.col(text_col).alias("text")).mapInArrow(_lengths(ranks), "length long")
-    counts = lengths.groupBy("length").agg(F.count("*").alias("documents"))
+    # Written once, since the sums below use the counts twice.
+    counts = stored(lengths.groupBy("length").agg(F.count("*").alias("documents")), "lengths")
     counts = counts.withColumns({"span": F.floor(F.col("length") / SPAN), "tokens": F.col("length") * F.col("documents")})
     spans = counts.groupBy("span").agg(F.sum("documents").alias("span_documents"), F.sum("tokens").alias("span_tokens"))
     before = Window.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)

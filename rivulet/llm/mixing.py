@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, MapType
+from pyspark.sql.types import LongType, StructType
 
+from rivulet.llm.tables import stored
 from rivulet.llm.texts import text_blocks, word_spans
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -78,57 +79,95 @@ def mix_sources(docs: DataFrame, size: Column | str, source: Column | str = "sou
     Returns one row per input row: ``document`` (a struct of all its columns,
     whatever their names), ``size``, ``source_size``, ``target``, ``copies``
     (0 to ``repeats``) and ``positions``, the times between 0 and 1 of its
-    copies. Whole documents are taken, in an order drawn from their contents,
-    until the source is as near to its target as they allow; a rerun gives the
+    copies. Only whole documents are taken. Each source is taken as often as a
+    whole as its target allows. For the rest, documents of about the same size
+    are drawn from their contents; what large ones leave missing or take too
+    much is made up for among the smallest. A rerun gives the
     same mix. A null source is one of its own, after the others. Rows with a
     null or zero size add no words. Repeated rows count each time, and an
     empty table gives no rows.
     """
-    plain = [f.name for f in docs.schema if not isinstance(f.dataType, MapType)]
-    drawn = F.xxhash64(F.lit(seed), *(F.col(f"`{name}`") for name in plain))
+    drawn = F.xxhash64(F.lit(seed), *(F.col(f"`{name}`") for name in _hashable(docs.schema)))
     rows = docs.select(
         F.coalesce(F.concat(F.lit("0"), F.col(source) if isinstance(source, str) else source), F.lit("1")).alias("source_key"),
         F.pmod(drawn, F.lit(STRETCHES)).alias("stretch"), drawn.alias("drawn"),
         F.greatest(F.coalesce(F.col(size) if isinstance(size, str) else size, F.lit(0)), F.lit(0)).cast("long").alias("size"),
         F.struct("*").alias("document"))
-    stretches = rows.groupBy("source_key", "stretch").agg(F.sum("size").alias("words"))
-    targets = source_targets(stretches.groupBy("source_key").agg(F.sum("words").alias("source_size")),
-                             weights, trends, repeats)
+    rows = rows.withColumn("grade", F.when(F.col("size") > 0, F.length(F.bin("size"))).otherwise(0))  # sizes within a factor of two
+    grade, stretch = ["source_key", "grade"], ["source_key", "grade", "stretch"]
+    sizes = stored(rows.select(*stretch, "drawn", "size"), "sizes")
+    words = sizes.groupBy(*stretch).agg(F.sum("size").alias("words"))
     before = (Window.unboundedPreceding, -1)
-    stretches = stretches.select("source_key", "stretch", F.coalesce(
-        F.sum("words").over(Window.partitionBy("source_key").orderBy("stretch").rowsBetween(*before)),
-        F.lit(0)).alias("stretch_start")).join(targets, "source_key")
-    within = Window.partitionBy("source_key", "stretch").orderBy("drawn", "size").rowsBetween(*before)
-    rows = rows.withColumn("earlier", F.coalesce(F.sum("size").over(within), F.lit(0))).join(
-        stretches, ["source_key", "stretch"])
-    middle = F.col("stretch_start") + F.col("earlier") + F.col("size") / 2
-    whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    once_more = middle < F.col("target") - whole * F.col("source_size")
-    copies = (whole + once_more.cast("int")).cast("int")
-    share = lambda turn: F.least(F.lit(1.0), F.coalesce(
-        F.try_divide(turn * F.col("source_size") + middle, F.col("target")), F.lit(0.0)))
-    return rows.withColumn("copies", copies).select(
+    starts = words.select(*stretch, F.coalesce(
+        F.sum("words").over(Window.partitionBy(*grade).orderBy("stretch").rowsBetween(*before)), F.lit(0)).alias("start"))
+
+    def placed(table: DataFrame) -> DataFrame:
+        """Documents of a grade laid end to end, each from ``begin`` on."""
+        within = Window.partitionBy(*stretch).orderBy("drawn", "size").rowsBetween(*before)
+        earlier = F.coalesce(F.sum("size").over(within), F.lit(0))
+        return table.withColumn("earlier", earlier).join(starts, stretch).withColumn("begin", F.col("start") + F.col("earlier"))
+
+    grades = words.groupBy(*grade).agg(F.sum("words").alias("words"))
+    targets = source_targets(grades.groupBy("source_key").agg(F.sum("words").alias("source_size")), weights, trends, repeats)
+    share = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    goals = grades.join(targets, "source_key").withColumns({"whole": F.floor(share).cast("int"), "part": share - F.floor(share)})
+    goals = goals.withColumn("wanted", F.col("part") * F.col("words"))
+    middle = F.col("begin") + F.col("size") / 2
+    drawn_words = placed(sizes).join(goals.select(*grade, "wanted"), grade).where(middle < F.col("wanted")).groupBy(*grade).agg(
+        F.max(F.col("begin") + F.col("size")).alias("taken"))
+    goals = goals.join(drawn_words, grade, "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
+    # Words too few or too many in all, made up for in the smallest grades first.
+    missing = F.sum(F.col("wanted") - F.col("taken")).over(Window.partitionBy("source_key"))
+    smaller = Window.partitionBy("source_key").orderBy("grade").rowsBetween(*before)
+
+    def made_up(words: Column, available: Column) -> Column:
+        in_smaller = F.coalesce(F.sum(available).over(smaller), F.lit(0))
+        return F.greatest(F.lit(0.0), F.least(available, words - in_smaller))
+
+    goals = goals.withColumn("limit", F.col("taken") + made_up(missing, F.col("words") - F.col("taken"))
+                             - made_up(-missing, F.col("taken")))
+    once_more = F.when(F.col("size") > 0, middle < F.col("limit")).otherwise(F.col("stretch") < F.col("part") * STRETCHES)
+    # How far into its turn a copy comes; the last turn takes only a part of the source.
+    turn_share = lambda turn: F.coalesce(F.when(turn < F.col("whole"), F.try_divide(middle, "words")).otherwise(
+        F.try_divide(middle, "limit") * F.col("part")), F.lit(0.0))
+    time = lambda turn: F.least(F.lit(1.0), F.coalesce(
+        F.try_divide((turn + turn_share(turn)) * F.col("source_size"), "target"), F.lit(0.0)))
+    return placed(rows).join(goals, grade).withColumn("copies", F.col("whole") + once_more.cast("int")).select(
         "document", "size", "source_size", "target", "copies",
         F.when(F.col("copies") > 0, F.transform(F.sequence(F.lit(0), F.col("copies") - 1),
-                                                lambda turn: _due(share(turn), F.col("trend"))))
+                                                lambda turn: _due(time(turn), F.col("trend"))))
         .otherwise(F.array().cast("array<double>")).alias("positions"))
 
 
+def _hashable(schema: StructType) -> list[str]:
+    """Columns that a hash can be taken of: those without maps in them."""
+    return [f.name for f in schema if "map<" not in f.dataType.simpleString()]
+
+
 def training_order(mixed: DataFrame) -> DataFrame:
     """The documents of a mix with their own columns, one row per copy, in training order.
 
-    The column ``position`` numbers the copies in that order, with gaps, so that
-    it outlives a table's files, which readers may take in any order.
+    The last column numbers the copies in that order, with gaps, so that it
+    outlives a table's files, which readers may take in any order. It is named
+    ``position``, with as many underscores after it as no column has yet.
     """
+    schema, name = mixed.schema["document"].dataType, "position"
+    while name.lower() in (field.name.lower() for field in schema):
+        name += "_"
     copies = mixed.select("document", F.explode("positions").alias("time"))
-    ordered = copies.orderBy("time", F.xxhash64("document"))
-    return ordered.select("document.*", F.monotonically_increasing_id().alias("position"))
+    ordered = copies.orderBy("time", F.xxhash64(*(F.col(f"document.`{field}`") for field in _hashable(schema))))
+    return ordered.select("document.*", F.monotonically_increasing_id().alias(name))
+
+
+def order_column(columns: Sequence[str]) -> str:
+    """The column in which ``training_order`` numbered the copies."""
+    return max((name for name in columns if name.rstrip("_") == "position"), key=len)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from each document, in order of first use."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", word_count("text").alias("words"))
-    mixed = mix_sources(docs, "words")
+    mixed = mix_sources(stored(docs, "word-counts"), "words")
     return mixed.select(
         "document.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
         "copies", F.try_element_at("positions", F.lit(1)).alias("position")).orderBy("position", "doc_id")

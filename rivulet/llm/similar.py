@@ -44,6 +44,10 @@ COVERED = 3
 BLOCK = 512
 
 
+# Lowest similarity at which every linked pair shares a combination.
+LEAST_PERCENT = 70
+
+
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
     """The row and the sorted distinct shingle hashes of every text."""
     for first, last, data, offsets in text_blocks(texts):
@@ -290,6 +294,8 @@ def _blockwise_links(docs: DataFrame, owners: DataFrame, member: DataFrame, size
 def _grouped(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """The index of all rows, and the root of each shingle set's component with
     the set's smallest id and the row that owns it."""
+    if not LEAST_PERCENT <= percent <= 100:
+        raise ValueError(f"percent must be from {LEAST_PERCENT} to 100")
     spark: SparkSession = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs, "text", words))
@@ -339,7 +345,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     without words has none and links with nothing, so it keeps its own id.
     Equal texts under repeated ids stay separate rows. Rows with a null id
     take part and can get a component_id from others. An empty table gives an
-    empty result; other columns are ignored.
+    empty result; other columns are ignored. ``percent`` is at least 70: below
+    that, the combinations that find candidates can miss a link.
     """
     index, roots = _grouped(docs, id_col, text_col, words, percent)
     least = roots.groupBy("root").agg(F.min("doc_id").alias("component_id"))

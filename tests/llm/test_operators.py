@@ -66,6 +66,11 @@ def test_a_text_shorter_than_a_shingle_stands_alone(spark, text, words):
     assert list(map(tuple, got)) == [(1, 1, 1)]
 
 
+def test_similarities_too_low_for_the_method_are_refused(spark):
+    with pytest.raises(ValueError, match="percent"):
+        similar.similar_documents(table(spark, ODD), percent=60)
+
+
 def test_frequent_shingles_change_no_group():
     random = np.random.default_rng(1)
     sets = [np.unique(random.integers(0, 1 << 63, 80).astype(np.uint64))]
@@ -147,6 +152,25 @@ def test_mix_reaches_targets(spark):
         assert all(r.copies <= 3 and len(r.positions) == r.copies for r in own)
 
 
+def test_very_large_documents_dont_spoil_the_mix(spark):
+    """Each source has a document as large as all its others together."""
+    random = np.random.default_rng(8)
+    rows = [(s, int(n)) for s in range(9) for n in random.integers(1, 60, 100)] + [(s, 3000) for s in range(9)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "source int, size int").selectExpr(
+        "string(source) source", "size", "map('a', size) extra"), "size").collect()
+    for source in {r.document.source for r in mixed}:
+        own = [r for r in mixed if r.document.source == source]
+        assert abs(sum(r.size * r.copies for r in own) - own[0].target) <= 30
+        assert all(0 <= p <= 1 for r in own for p in r.positions)
+
+
+def test_training_order_keeps_columns_of_any_name_and_type(spark):
+    docs = spark.createDataFrame([(i, "a b", "s", i) for i in range(20)], "doc_id long, text string, source string, n int")
+    docs = docs.selectExpr("doc_id", "text", "source", "map('k', n) AS Position", "array(map(n, n)) AS position_")
+    ordered = mixing.training_order(mixing.mix_sources(docs, mixing.word_count("text")))
+    assert ordered.columns == [*docs.columns, "position__"] and ordered.count() >= 20
+
+
 def test_sources_of_equal_size_share_all_words(spark):
     sizes = spark.createDataFrame([(f"s{i}", 1300) for i in range(4)], "source_key string, source_size long")
     rows = mixing.source_targets(sizes, mixing.WEIGHTS, mixing.TRENDS, mixing.MOST_REPEATS).collect()
