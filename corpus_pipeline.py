@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.bpe import encode, rank_file
-from rivulet.llm.mixing import mix_sources, training_order, word_count
+from rivulet.llm.mixing import mix_sources, order_column, training_order, word_count
 from rivulet.llm.similar import first_of_each_group
 from rivulet.llm.tables import stored
 from rivulet.llm.toxicity import fit_toxicity, without_toxic
@@ -35,8 +35,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with its position in training and the checksum of the text they decode to."""
-    encoded = encode(docs, rank_file(), with_decoded=True, keep=["position"])
-    return encoded.select("position", "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.col("ids").alias("token_ids"),
+    position = order_column(docs.columns)
+    encoded = encode(docs, rank_file(), with_decoded=True, keep=[position])
+    return encoded.select(F.col(position).alias("position"), "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.col("ids").alias("token_ids"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
