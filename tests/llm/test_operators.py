@@ -253,7 +253,22 @@ def test_each_licence_is_found_as_itself(spark):
     found = {(names[r.doc_id], r.license) for r in licenses.find_licenses(table(spark, rows)).collect() if r.coverage == 1}
     extra = {pair for pair in found if pair[0] != pair[1]}
     assert {name for name, other in found if name == other} == set(names)
-    assert extra == {("Apache-2.0-notice", "Apache-2.0")}  # which begins with it
+    whole = ("MIT", "BSD-2-Clause", "BSD-3-Clause")
+    # Those that hold a shorter one.
+    assert extra == {("Apache-2.0-notice", "Apache-2.0"), *((f"{name}-full", f"{name}-text") for name in whole)}
+
+
+def test_whole_licences_are_found_with_changed_words(spark):
+    """Long templates keep only some fingerprints; a seventh of their words is changed here."""
+    random, rows, names = np.random.default_rng(6), [], [n for n in licenses.NOTICES if n.endswith("-full")]
+    assert all(len(licenses._words(licenses.NOTICES[n])) >= licenses.LONG for n in names)
+    for i in range(60):
+        words = licenses.NOTICES[names[i % len(names)]].split()
+        for at in random.choice(len(words), len(words) // 7, replace=False):
+            words[at] = f"other{at}"
+        rows.append((i, "\n".join(["Copyright someone", *words, "the program"])))
+    found = {r.doc_id: r for r in licenses.find_licenses(table(spark, rows)).collect() if r.license == names[r.doc_id % len(names)]}
+    assert set(found) == set(range(60)) and all(0.8 <= r.coverage < 0.9 for r in found.values())
 
 
 def test_one_changed_word_hides_no_short_notice(spark):
