@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.dedup import drop_replays
-from rivulet.operators.retries import RANGE_SIZE
+from rivulet.operators.ranges import RANGE_SIZE, largest_before
 
 LATE_AFTER_MS = 60_000
 
@@ -30,12 +30,7 @@ def with_prior_max(records: DataFrame, range_size: int = RANGE_SIZE) -> DataFram
     )
     local = ranged.withColumn("local_max", F.max("timestamp").over(before_in_range))
     summary = ranged.groupBy("topic", "partition", "range").agg(F.max("timestamp").alias("range_max"))
-    earlier_ranges = (
-        Window.partitionBy("topic", "partition").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = summary.select(
-        "topic", "partition", "range", F.max("range_max").over(earlier_ranges).alias("before_max")
-    )
+    carried = largest_before(summary, "range_max", range_size).withColumnRenamed("before", "before_max")
     joined = local.join(carried, ["topic", "partition", "range"], "left")
     return joined.select(*records.columns, F.greatest("local_max", "before_max").alias("prior_max"))
 

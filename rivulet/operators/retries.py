@@ -7,8 +7,8 @@ So the window runs over bounded offset ranges instead: records are grouped
 by (topic, partition, offset // range_size), which caps every window group
 at ``range_size`` records however hot the partition is. The first record of
 a range takes its predecessor from the last record of the nearest earlier
-non-empty range, found by a second, much smaller window over one summary
-row per range.
+non-empty range. Only offsets are looked through to find that range; the
+record itself is then joined in.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.text import utf8_text
 from rivulet.operators.dedup import drop_replays
+from rivulet.operators.ranges import RANGE_SIZE, largest_before
 
-RANGE_SIZE = 4096
 _PREV = ("key", "value", "timestamp", "offset")
 
 
@@ -34,10 +34,10 @@ def with_previous(records: DataFrame, range_size: int = RANGE_SIZE) -> DataFrame
     summary = ranged.groupBy("topic", "partition", "range").agg(
         F.max_by(F.struct(*_PREV), "offset").alias("last")
     )
-    across = Window.partitionBy("topic", "partition").orderBy("range")
-    carried = summary.select(
-        "topic", "partition", "range", F.lag("last").over(across).alias("before")
-    )
+    ends = largest_before(summary.select("topic", "partition", "range", "last.offset"), "offset", range_size)
+    carried = ends.withColumnRenamed("before", "end").join(
+        summary.select("topic", "partition", F.col("last.offset").alias("end"), F.col("last").alias("before")),
+        ["topic", "partition", "end"]).drop("end")
     joined = local.join(carried, ["topic", "partition", "range"], "left")
     first = F.col("prev_offset").isNull()
     return joined.select(
