@@ -101,11 +101,14 @@ def mix_sources(docs: DataFrame, size: Column | str, source: Column | str = "sou
     starts = words.select(*stretch, F.coalesce(
         F.sum("words").over(Window.partitionBy(*grade).orderBy("stretch").rowsBetween(*before)), F.lit(0)).alias("start"))
 
-    def placed(table: DataFrame) -> DataFrame:
-        """Documents of a grade laid end to end, each from ``begin`` on."""
+    def placed(table: DataFrame, goals: DataFrame) -> DataFrame:
+        """Documents of a grade laid end to end, each from ``begin`` on, with their grade's goals.
+
+        These reach documents by stretch, so that a large grade is spread over tasks.
+        """
         within = Window.partitionBy(*stretch).orderBy("drawn", "size").rowsBetween(*before)
         earlier = F.coalesce(F.sum("size").over(within), F.lit(0))
-        return table.withColumn("earlier", earlier).join(starts, stretch).withColumn("begin", F.col("start") + F.col("earlier"))
+        return table.withColumn("earlier", earlier).join(starts.join(goals, grade), stretch).withColumn("begin", F.col("start") + F.col("earlier"))
 
     grades = words.groupBy(*grade).agg(F.sum("words").alias("words"))
     targets = source_targets(grades.groupBy("source_key").agg(F.sum("words").alias("source_size")), weights, trends, repeats)
@@ -113,7 +116,7 @@ def mix_sources(docs: DataFrame, size: Column | str, source: Column | str = "sou
     goals = grades.join(targets, "source_key").withColumns({"whole": F.floor(share).cast("int"), "part": share - F.floor(share)})
     goals = goals.withColumn("wanted", F.col("part") * F.col("words"))
     middle = F.col("begin") + F.col("size") / 2
-    drawn_words = placed(sizes).join(goals.select(*grade, "wanted"), grade).where(middle < F.col("wanted")).groupBy(*grade).agg(
+    drawn_words = placed(sizes, goals.select(*grade, "wanted")).where(middle < F.col("wanted")).groupBy(*grade).agg(
         F.max(F.col("begin") + F.col("size")).alias("taken"))
     goals = goals.join(drawn_words, grade, "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
     # Words too few or too many in all, made up for in the smallest grades first.
@@ -132,7 +135,7 @@ def mix_sources(docs: DataFrame, size: Column | str, source: Column | str = "sou
         F.try_divide(middle, "limit") * F.col("part")), F.lit(0.0))
     time = lambda turn: F.least(F.lit(1.0), F.coalesce(
         F.try_divide((turn + turn_share(turn)) * F.col("source_size"), "target"), F.lit(0.0)))
-    return placed(rows).join(goals, grade).withColumn("copies", F.col("whole") + once_more.cast("int")).select(
+    return placed(rows, goals).withColumn("copies", F.col("whole") + once_more.cast("int")).select(
         "document", "size", "source_size", "target", "copies",
         F.when(F.col("copies") > 0, F.transform(F.sequence(F.lit(0), F.col("copies") - 1),
                                                 lambda turn: _due(time(turn), F.col("trend"))))
