@@ -297,32 +297,72 @@ def test_earlier_words_of_a_text():
     assert all(len(x) == 0 for x in language._earlier(words[:0], np.array([0, 0])))
 
 
-def test_a_repeated_word_costs_what_its_text_makes_likely(spark, monkeypatch):
-    """For a new word, and for a known one whose count comes from a join."""
-    monkeypatch.setattr(language, "SHARED_WORDS", 4)
+def plain_score(model, counts, text):
+    """A text's score, word by word and bit by bit."""
+    reader = language.TextReader(model.vocabulary)
+    data = np.frombuffer(text.encode(), np.uint8)
+    read = reader.read(data, np.array([0, len(data)]))
+    topic, words = int(read.topic[0]), text.split()
+    score = math.log10((model.topic_texts[topic] + 1) / (model.topic_texts.sum() + language.TOPICS))
+    for place, word in enumerate([*words, None]):
+        chance = 1.0
+        slots, bits, gates, _ = reader.bits(read, place, place + 1)
+        for column, bit, gate in zip(slots.T, bits, gates):
+            mixed = sum(model.coding.weights[gate, n] * model.coding.inputs[n, slot] for n, slot in enumerate(column))
+            level = round(min(8, max(-8, mixed)) * 2) + language.LEVELS // 2
+            one = (1 / (1 + math.exp(-mixed)) + model.coding.refined[gate, level]) / 2
+            chance *= one if bit else 1 - one
+        if word is not None and read.words[place] == 1:  # no code of its own
+            row, rare = counts.get(word), model.rare_tokens
+            seen = 0 if row is None else (language.TOPIC_SHARE * row[f"topic{topic}"] / max(1, rare[topic])
+                                          + (1 - language.TOPIC_SHARE) * row["count"] / rare.sum())
+            spelled = math.exp(language.spelling_scores(model.spelling, [word.encode()])[0])
+            chance *= (1 - model.novel) * seen + model.novel * spelled
+        copying = language.REPEATED * place / (place + language.SETTLED)
+        score += math.log10((1 - copying) * chance + (copying * words[:place].count(word) / place if place else 0))
+    return score
+
+
+def test_scores_match_a_plain_version(spark, monkeypatch):
+    """With new and repeated words, and words whose counts come from a join."""
     rows = near_copies()
-    counts, model = language.fit_words(table(spark, rows))
-    seen = counts.where("decode(word, 'utf-8') = 'w1'").first()
-    seen = np.array([seen[f"topic{n}"] for n in range(language.TOPICS)])
-    chances = lambda count, word: model.chances(count[None, :], np.exp(language.spelling_scores(model.spelling, [word])))[0]
-    texts = ["zorkel", "zorkel zorkel", "w1", "w1 w1"]
-    scores = [r.score for r in language.score_texts(table(spark, list(enumerate(texts))), counts, model).orderBy("doc_id").collect()]
-    copying = [language.REPEATED * n / (n + language.SETTLED) for n in range(3)]
-    for (once, twice), count, word in zip((scores[:2], scores[2:]), (seen * 0, seen), (b"zorkel", b"w1")):
-        own = chances(count, word)
-        topics = own * chances(model.topic_texts, b"") * (model.topic_texts + 1)
-        chance = (1 - copying[1]) * (topics @ own) / topics.sum() + copying[1]
-        assert twice - once == pytest.approx(math.log10(chance * (1 - copying[2]) / (1 - copying[1])), abs=1e-3)
-
-
-def test_scores_do_not_depend_on_which_words_are_shared(spark, monkeypatch):
-    rows = near_copies()
-    scores = []
+    texts = ["", "zorkel", "zorkel zorkel", "w1", "w1 w1 zorkel w2 w1", *(t.lower() for _, t in rows[:5] if t)]
+    for shared in (language.SHARED_WORDS, 4):
+        monkeypatch.setattr(language, "SHARED_WORDS", shared)
+        counts, model = language.fit_words(table(spark, rows))
+        got = language.score_texts(table(spark, list(enumerate(texts))), counts, model).orderBy("doc_id").collect()
+        seen = {bytes(r.word).decode(): r for r in counts.collect()}
+        assert [r.score for r in got] == pytest.approx([plain_score(model, seen, t) for t in texts], abs=1e-3)
+
+
+def test_known_counts_do_not_depend_on_which_words_have_codes(spark, monkeypatch):
+    """And the chances of different texts never add up to more than 1."""
+    rows, found = near_copies(), []
     for shared in (language.SHARED_WORDS, 4):
         monkeypatch.setattr(language, "SHARED_WORDS", shared)
-        scored = language.score_texts(table(spark, rows), *language.fit_words(table(spark, rows)))
-        scores.append(sorted(r.score for r in scored.collect()))
-    assert scores[0] == pytest.approx(scores[1])
+        counts, model = language.fit_words(table(spark, rows))
+        texts = sorted(bytes(r.word).decode() for r in counts.collect())
+        scored = language.score_texts(table(spark, list(enumerate(texts))), counts, model).orderBy("doc_id").collect()
+        found.append([(r.n_known, round(r.base_score, 6)) for r in scored])
+        assert 0 < sum(10**r.score for r in scored) <= 1
+    assert found[0] == found[1]
+
+
+def test_a_word_is_likelier_after_the_word_it_follows(spark):
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"left{n} right{n}" for n in rng.integers(0, 20, 40)) for _ in range(60)]
+    model = language.fit_words(table(spark, list(enumerate(texts))))
+    pairs = [f"left{n} right{m}" for n in range(20) for m in (n, (n + 7) % 20)]
+    scores = [r.score for r in language.score_texts(table(spark, list(enumerate(pairs))), *model).orderBy("doc_id").collect()]
+    assert all(true > false + 0.5 for true, false in zip(scores[::2], scores[1::2]))
+
+
+def test_no_code_is_the_start_of_another():
+    counts = np.array([5, 0, 1, 1, 900, 3, 3, 1, 10**12])
+    codes, sizes = language.word_codes(counts)
+    texts = [f"{code:0{language.CODE_BITS}b}"[:size] for code, size in zip(codes, sizes)]
+    assert not any(a != b and texts[b].startswith(texts[a]) for a in range(9) for b in range(9))
+    assert sizes.argmin() == 8
 
 
 @pytest.mark.parametrize("run", [
