@@ -29,6 +29,14 @@ def test_a_break_may_cross_the_blocks_of_a_search():
     assert source.range_lines(io.BytesIO(data), 1, len(data), len(data)) == [b"y"]
 
 
+def test_a_range_is_handed_on_in_small_groups():
+    lines = [b"line %d" % i for i in range(3000)]
+    data = b"\r\n".join(lines)
+    groups = list(source.line_groups(io.BytesIO(data), 0, len(data), len(data), 500))
+    assert [line for group in groups for line in group] == lines
+    assert max(sum(map(len, group)) for group in groups) <= 510
+
+
 def test_a_large_file_is_read_by_several_tasks(spark, work, monkeypatch):
     """Lines keep their text, a byte-order mark included, and their order."""
     folder = os.path.join(work, "dt=2025-06-02")
