@@ -165,6 +165,10 @@ def timed_files(
                           F.explode(F.sequence(first, first + (lines_per_file - 1))).alias("value"))
     lines = F.array_sort(F.collect_list(F.struct("seq", F.coalesce("line", F.lit("")).alias("line"))))["line"]
     files = sample_lines(draws, corpus, seed).groupBy("timestamp").agg(F.array_join(lines, "\n").alias("value"))
+    # Creating a file takes longer than its few bytes suggest, so a stated number of
+    # tasks share them, each with a stretch of time and so with few folders.
+    tasks = int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files = files.repartitionByRange(tasks, "timestamp")
     # A row holds the text of a whole file, so one record makes one file.
     (files.select("value", utc_text(F.col("timestamp"), dir_pattern).alias("dt"))
      .write.partitionBy("dt").option("maxRecordsPerFile", 1).text(out))

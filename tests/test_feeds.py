@@ -131,3 +131,12 @@ def test_every_tick_draws_a_line_whatever_the_ids(spark):
     ticks = spark.range(300).selectExpr("id AS value", "timestamp'2025-06-02' AS timestamp")
     drawn = sample_lines(ticks, corpus).collect()
     assert len(drawn) == 300 and {r.line for r in drawn} == set("neabcd")
+
+
+def test_timed_files_are_written_by_several_tasks(spark, work):
+    corpus, _ = _corpus(spark)
+    ticks = spark.range(40).select(F.timestamp_seconds(F.col("id") * 60).alias("timestamp"), F.col("id").alias("value"))
+    out = os.path.join(work, "out")
+    timed_files(ticks, corpus, out, lines_per_file=3, seconds_per_file=2.5, dir_pattern="yyyy-MM-dd-HHmm")
+    names = [name for _, _, files in os.walk(out) for name in files if name.startswith("part-")]
+    assert len(names) == 40 and len({name.split("-")[1] for name in names}) > 1
