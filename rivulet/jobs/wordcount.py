@@ -139,15 +139,17 @@ def wordcount_state_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def counts_one_file_per_batch(spark: SparkSession, source_folder: str, schema: str,
-                              table: str, checkpoint: str, text_expression: str = "text") -> None:
+                              table: str, checkpoint: str, text_expression: str = "text",
+                              files_per_batch: int = 1) -> None:
     """Count words of a Parquet folder, one file per batch, into ``table``.
 
+    Where input lands in parts of several files, ``files_per_batch`` takes a part at once.
     Run it again with the same checkpoint after more files land: the counts
     carry over and no file is counted twice.
     """
     from rivulet.sources.files import file_stream
 
-    source = file_stream(spark, source_folder, schema, "parquet", max_files_per_trigger=1)
+    source = file_stream(spark, source_folder, schema, "parquet", max_files_per_trigger=files_per_batch)
     drain(count_words(source, text_expression, TableTarget(table), checkpoint,
                       output_mode="complete", trigger=Trigger.drain()))
 
