@@ -5,7 +5,8 @@ import pytest
 from rivulet.sinks import BatchLogTarget
 from rivulet.sinks.tables import TableTarget
 from rivulet.sources.files import exact_lines_stream, file_stream
-from rivulet.streaming import Trigger, count_words, drain
+from rivulet.streaming import Trigger, count_words, drain, session_conf
+from rivulet.streaming.runs import LOCAL_CHECKPOINT, checkpoint_confs
 
 from tests.streams import write_text_file
 
@@ -127,3 +128,10 @@ def test_file_copy_resumes_with_late_files(spark, work):
     copy_files_to_parquet(spark, landing, out, chk)
     rows = sorted(tuple(r) for r in spark.read.schema(LINE_SCHEMA).parquet(out).collect())
     assert rows == [("one", "2025-06-03"), ("three", "2025-06-01"), ("two", "2025-06-03")]
+
+
+def test_local_checkpoints_take_light_files_unless_the_session_says_otherwise(spark, work):
+    interval = "spark.sql.streaming.fileSource.log.compactInterval"
+    assert checkpoint_confs(spark, work) == {interval: "100", **LOCAL_CHECKPOINT}
+    with session_conf(spark, {interval: "7"}):
+        assert checkpoint_confs(spark, work) == LOCAL_CHECKPOINT
