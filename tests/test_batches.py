@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from rivulet.jobs.files import _count_per_file
 from rivulet.sinks import BatchLogTarget
 from rivulet.sinks.tables import TableTarget
 from rivulet.sources.files import exact_lines_stream, file_stream
@@ -130,6 +131,28 @@ def test_file_copy_resumes_with_late_files(spark, work):
     assert rows == [("one", "2025-06-03"), ("three", "2025-06-01"), ("two", "2025-06-03")]
 
 
+def test_small_files_are_counted_without_a_partition_for_every_core(spark, work):
+    folder = os.path.join(work, "landing", "text", "dt=2025-06-02")
+    os.makedirs(folder)
+    for i, text in enumerate(["﻿a b\r\na", "", "b\n\n"]):
+        with open(os.path.join(folder, f"f{i}.txt"), "wb") as fh:
+            fh.write(text.encode("utf-8"))
+        os.utime(os.path.join(folder, f"f{i}.txt"), (T0 + i, T0 + i))
+    log, checkpoint = os.path.join(work, "log"), os.path.join(work, "chk")
+    _count_per_file(spark, os.path.join(work, "landing"), BatchLogTarget(log), checkpoint, "update")
+    assert _emitted(spark, log) == [(0, "a", 1), (0, "b", 1), (0, "﻿a", 1), (2, "", 1), (2, "b", 2)]
+    assert [name for name in os.listdir(os.path.join(checkpoint, "state", "0")) if name.isdigit()] == ["0"]
+
+
+def test_stream_goes_on_after_a_change_between_whole_files_and_ranges(spark, work):
+    src, log, chk = (os.path.join(work, part) for part in ("in", "log", "chk"))
+    for at, whole in enumerate([True, False, True]):
+        write_text_file(os.path.join(src, "dt=2025-06-02"), f"f{at}.txt", ["a b"], T0 + at)
+        stream = exact_lines_stream(spark, src, max_files_per_trigger=1, whole=whole)
+        drain(count_words(stream, "value", BatchLogTarget(log), chk, "update", Trigger.drain()))
+    assert _emitted(spark, log) == [(at, word, at + 1) for at in range(3) for word in "ab"]
+
+
 def test_local_checkpoints_take_light_files_unless_the_session_says_otherwise(spark, work):
     interval = "spark.sql.streaming.fileSource.log.compactInterval"
     assert checkpoint_confs(spark, work) == {interval: "100", **LOCAL_CHECKPOINT}
