@@ -12,8 +12,8 @@ training, by their counts, or a new word, which is spelled out; its letters' bit
 predicted in the same way from the spelling so far.
 
 Texts differ in their vocabulary by language and subject, so a text first names its
-topic. Topics are first told apart in a sample of texts; how they use frequent words
-is then estimated from all training texts. Texts also repeat their own words, so part
+topic. Topics are found in all training texts: in each stretch of texts by itself, then
+among the topics of all stretches. Texts also repeat their own words, so part
 of each word's chance goes to those before it in the text.
 
 Counts of words and of bits cover all training documents.
@@ -37,7 +37,10 @@ from rivulet.llm.texts import LongTable, mix, span_hasher, text_blocks, word_has
 SHARED_WORDS = 1 << 19
 TOPICS = 6
 TOPIC_WORDS = 2000
-TOPIC_TEXTS = 4000  # texts that topics are found from, about
+TOPIC_COUNTS = [f"topic{n}" for n in range(TOPICS)]
+TEXTS_GROUPED = 1000  # at once, at most, to find topics
+PARTS_MERGED = 64  # sets of topics grouped at once
+BLOCKS_COUNTED = 8  # blocks of text whose words are counted together
 TOPIC_SHARE = 0.97  # of a word's chance that comes from its count in the topic
 # Bytes of spelling that the predictors see; the last sees the word so far.
 ORDERS = (1, 2, 3, 5, 255)
@@ -137,90 +140,134 @@ class Topics:
         return np.argmax(sums, axis=0)
 
 
-def find_topics(texts: pa.Array) -> Topics:
-    """Group texts by their frequent words with a mixture of word distributions."""
-    words, owner, count = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], len(texts)
-    for first, _, data, offsets in text_blocks(texts):
-        starts, ends, bounds = word_spans(data, offsets)
-        words.append(word_hashes(data, starts, ends))
-        owner.append(first + np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)))
-    keys, again, counts = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
-    top = np.sort(np.argsort(-counts, kind="stable")[:TOPIC_WORDS])
-    if not len(top):
-        return Topics(np.zeros(0, np.uint64), np.zeros((0, TOPICS)))
+@dataclasses.dataclass
+class WordUse:
+    """How much each topic uses its frequent words."""
+
+    keys: np.ndarray  # sorted hashes
+    weights: np.ndarray  # (topic, word)
+
+    def topics(self) -> Topics:
+        chances = self.weights.astype(np.float64) + 0.01
+        return Topics(self.keys, np.log(chances / chances.sum(1, keepdims=True)).T)
+
+
+def _frequent(hashes: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent words, sorted, and the place among them of each word given, -1 for others."""
+    keys, again = np.unique(hashes, return_inverse=True)
+    top = np.sort(np.argsort(-np.bincount(again, weights, len(keys)), kind="stable")[:TOPIC_WORDS])
     place = np.full(len(keys), -1)
     place[top] = np.arange(len(top))
-    column, row = place[again], np.concatenate(owner)
-    held = np.bincount(row[column >= 0] * len(top) + column[column >= 0], minlength=count * len(top))
-    held = np.sqrt(held.reshape(count, len(top)))  # so that long texts and repeats don't decide alone
+    return keys[top], place[again]
+
+
+def _grouped(keys: np.ndarray, held: np.ndarray) -> WordUse:
+    """Group texts by the weights of their words (text, word) with a mixture of word distributions."""
     # Start from texts that are far from one another.
-    unit = held / np.maximum(np.linalg.norm(held, axis=1, keepdims=True), 1e-9)
-    centres = [unit.mean(0)]
+    unit = held / np.maximum(np.linalg.norm(held, axis=1, keepdims=True), np.float32(1e-9))
+    centres, nearest, filled = [unit.mean(0)], np.full(len(held), -1.0), held.any(1)
     for _ in range(TOPICS):
-        centres.append(unit[int(np.where(held.any(1), np.max([unit @ c / max(np.linalg.norm(c), 1e-9) for c in centres], axis=0), np.inf).argmin())])
-    share = np.eye(TOPICS)[np.argmax([unit @ c for c in centres[1:]], axis=0)]
-    for _ in range(25):
-        chances = share.T @ held + 0.01
-        chances = np.log(chances / chances.sum(1, keepdims=True))
-        fit = held @ chances.T + np.log(share.mean(0) + 1e-3)
+        nearest = np.maximum(nearest, unit @ (centres[-1] / max(np.linalg.norm(centres[-1]), 1e-9)))
+        centres.append(unit[np.where(filled, nearest, np.inf).argmin()])
+    share = np.eye(TOPICS, dtype=np.float32)[np.argmax(unit @ np.stack(centres[1:]).T, axis=1)]
+    for _ in range(10):
+        chances = share.T @ held + np.float32(0.01)
+        fit = held @ np.log(chances / chances.sum(1, keepdims=True)).T + np.log(share.mean(0) + np.float32(1e-3))
         share = np.exp(fit - fit.max(1, keepdims=True))
         share /= share.sum(1, keepdims=True)
-    return Topics(keys[top], chances.T)
+    return WordUse(keys, share.T @ held)
 
 
-def _weigh_words(topics):
-    """How much the texts of each topic use the frequent words, as ``find_topics`` weighs them."""
+def text_topics(texts: pa.Array) -> Iterator[WordUse]:
+    """The topics of each stretch of texts."""
+    for start in range(0, len(texts), TEXTS_GROUPED):
+        for _, _, data, offsets in text_blocks(texts.slice(start, TEXTS_GROUPED)):
+            starts, ends, bounds = word_spans(data, offsets)
+            keys, column = _frequent(word_hashes(data, starts, ends))
+            if len(keys):
+                cells = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * len(keys) + column
+                held = np.bincount(cells[column >= 0], minlength=(len(bounds) - 1) * len(keys)).astype(np.float32)
+                # Roots, so that long texts and repeats don't decide alone.
+                yield _grouped(keys, np.sqrt(held).reshape(-1, len(keys)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = topics.value.keys
-        sums = np.zeros(TOPICS * len(keys))
-        for batch in batches:
-            for _, _, data, offsets in text_blocks(batch.column(0)):
-                starts, ends, bounds = word_spans(data, offsets)
-                hashes = word_hashes(data, starts, ends)
-                places = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-                known = np.flatnonzero(keys[places] == hashes)
-                text = np.searchsorted(bounds, known, "right") - 1
-                cells, counts = np.unique(text * len(keys) + places[known], return_counts=True)
-                topic = topics.value.assign(hashes, bounds)[cells // len(keys)]
-                sums += np.bincount(topic * len(keys) + cells % len(keys), np.sqrt(counts), len(sums))
-        cells = np.flatnonzero(sums)
-        yield pa.record_batch([cells, sums[cells]], ["cell", "weight"])
 
-    return run
+def merge_topics(parts: list[WordUse]) -> WordUse:
+    """Group the topics of several stretches of texts into as many as each has."""
+    if len(parts) == 1:
+        return parts[0]
+    keys, column = _frequent(np.concatenate([part.keys for part in parts]), np.concatenate([part.weights.sum(0) for part in parts]))
+    held = np.zeros((len(parts), TOPICS, len(keys)), np.float32)
+    for own, part, places in zip(held, parts, np.split(column, np.cumsum([len(part.keys) for part in parts])[:-1])):
+        own[:, places[places >= 0]] = part.weights[:, places >= 0]
+    return _grouped(keys, held.reshape(-1, len(keys)))
+
+
+def _packed_topics(part: int, found: WordUse) -> pa.RecordBatch:
+    return pa.record_batch([[part], pa.array([found.keys.tobytes()], pa.binary()), pa.array([found.weights.tobytes()], pa.binary())],
+                           ["part", "keys", "weights"])
+
+
+def _unpacked_topics(table: pa.Table) -> list[WordUse]:
+    return [WordUse(np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["weights"], np.float32).reshape(TOPICS, -1))
+            for row in table.sort_by("part").to_pylist()]
+
+
+def _partition_topics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = []
+    for batch in batches:
+        for found in text_topics(batch.column(0)):
+            parts.append(found)
+            if len(parts) == PARTS_MERGED:
+                parts = [merge_topics(parts)]
+    if parts:
+        yield _packed_topics(TaskContext.get().partitionId(), merge_topics(parts))
+
 
+def _merge_partitions(table: pa.Table) -> pa.Table:
+    return pa.Table.from_batches([_packed_topics(table["part"][0].as_py(), merge_topics(_unpacked_topics(table)))])
 
-def fit_topics(docs: DataFrame, found: Topics) -> Topics:
-    """Estimate how topics use their frequent words from all texts (column text)."""
-    if not len(found.keys):
-        return found
-    weights = docs.select("text").mapInArrow(
-        _weigh_words(docs.sparkSession.sparkContext.broadcast(found)), "cell long, weight double")
-    weights = weights.groupBy("cell").agg(F.sum("weight").alias("weight")).toArrow()
-    sums = np.full(TOPICS * len(found.keys), 0.01)
-    sums[weights["cell"].to_numpy()] += weights["weight"].to_numpy()
-    sums = sums.reshape(TOPICS, -1)
-    return Topics(found.keys, np.log(sums / sums.sum(1, keepdims=True)).T)
+
+def find_topics(docs: DataFrame) -> Topics:
+    """Find the topics of all texts (column text).
+
+    Each stretch of texts is grouped by itself, and the topics of all stretches are
+    grouped again until one set is left, so every text takes part and no task sees all.
+    """
+    schema = "part long, keys binary, weights binary"
+    found = docs.select("text").mapInArrow(_partition_topics, schema)
+    found = found.groupBy(F.col("part") % 64).applyInArrow(_merge_partitions, schema)
+    parts = _unpacked_topics(found.toArrow())
+    return merge_topics(parts).topics() if parts else Topics(np.zeros(0, np.uint64), np.zeros((0, TOPICS)))
 
 
 def _count_words(topics):
-    """The words of each batch with their numbers by topic; the end mark is the empty word."""
+    """The words of each stretch of texts with their numbers by topic; the end mark is the empty word."""
+
+    def counted(blocks: list[tuple]) -> pa.RecordBatch:
+        keys, first, again = np.unique(np.concatenate([b[0] for b in blocks]), return_index=True, return_inverse=True)
+        numbers = [np.bincount(again, column).astype(np.int64) for column in np.concatenate([b[1] for b in blocks]).T]
+        words = pa.concat_arrays([b[2] for b in blocks]).take(pa.array(first))
+        return pa.record_batch([keys.view(np.int64), words, *numbers], ["key", "word", *TOPIC_COUNTS])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = []
         for batch in batches:
-            for _, _, data, offsets in text_blocks(batch.column(0), 1 << 23):
+            for _, _, data, offsets in text_blocks(batch.column(0)):
                 starts, ends, bounds = word_spans(data, offsets)
                 hashes = word_hashes(data, starts, ends)
                 topic = topics.value.assign(hashes, bounds)
-                own = np.repeat(topic, np.diff(bounds))
+                keys, first, again = np.unique(hashes, return_index=True, return_inverse=True)
+                numbers = np.bincount(again * TOPICS + np.repeat(topic, np.diff(bounds)), minlength=len(keys) * TOPICS)
                 raw = data.tobytes().translate(_FOLD)
-                for number in range(TOPICS):
-                    rows = np.flatnonzero(own == number)
-                    keys, first, counts = np.unique(hashes[rows], return_index=True, return_counts=True)
-                    words = [raw[a:b] for a, b in zip(starts[rows[first]].tolist(), ends[rows[first]].tolist())]
-                    keys, counts = np.append(keys, np.uint64(0)), np.append(counts, (topic == number).sum())
-                    yield pa.record_batch([keys.view(np.int64), np.full(len(keys), number, np.int32), counts,
-                                           pa.array([*words, b""], pa.binary())], ["key", "topic", "count", "word"])
+                words = [raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+                blocks.append((np.append(keys, np.uint64(END_KEY)),
+                               np.append(numbers, np.bincount(topic, minlength=TOPICS)).reshape(-1, TOPICS),
+                               pa.array([*words, b""], pa.binary())))
+                if len(blocks) == BLOCKS_COUNTED:
+                    yield counted(blocks)
+                    blocks = []
+        if blocks:
+            yield counted(blocks)
 
     return run
 
@@ -257,18 +304,18 @@ def _learn_bits(examples, tables: int, slots_each: int, gates_count: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((tables, slots_each * 2), np.uint32)
         weights = np.full((gates_count, tables), 1.5 / tables, np.float32)
-        outcomes, seen = np.zeros((2, gates_count * LEVELS)), 0
+        outcomes, seen, one = np.zeros((2, gates_count * LEVELS)), 0, np.uint32(1)
         for slots, bits, gates in examples(batches, WORDS_MIXED):
             inputs = _predictions(_looked_up(counts.reshape(tables, slots_each, 2), slots).astype(np.float32))
             mixed = _mixed(weights, inputs, gates)
-            cell = gates * LEVELS + _level(mixed)
-            outcomes += np.bincount(cell * 2 + bits, minlength=outcomes.size).reshape(-1, 2).T
-            miss = bits - 1 / (1 + np.exp(-mixed))
+            cell = (gates * LEVELS + _level(mixed)) * 2 + bits
+            outcomes += np.bincount(cell, minlength=outcomes.size).reshape(-1, 2).T
+            miss = bits.astype(np.float32) - 1 / (1 + np.exp(-mixed))
             size = np.maximum(np.bincount(gates, minlength=gates_count), 1)
-            weights += np.float32(RATE) * np.stack(
-                [np.bincount(gates, miss * x, gates_count) for x in inputs], axis=1).astype(np.float32) / size[:, None].astype(np.float32)
+            change = np.stack([np.bincount(gates, miss * x, gates_count) for x in inputs], axis=1) / size[:, None]
+            weights += (RATE * change).astype(np.float32)
             for table, slot in zip(counts, slots):
-                np.add.at(table, slot * 2 + bits, np.uint32(1))
+                np.add.at(table, slot * 2 + bits, one)
             seen += len(bits)
         if seen:
             learned = np.concatenate([[seen], weights.ravel() * seen, outcomes.ravel()])
@@ -415,14 +462,11 @@ def fit_words(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, WordM
     """
     docs = docs.select(F.col(text_col).alias("text"))
     spark = docs.sparkSession
-    part = min(1.0, TOPIC_TEXTS / max(1, docs.count()))
-    drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 52)) < int(part * (1 << 52)))
-    drawn = drawn.distinct().toArrow()["text"]
-    topics = fit_topics(docs, find_topics(drawn))
+    topics = find_topics(docs)
     counts = docs.mapInArrow(_count_words(spark.sparkContext.broadcast(topics)),
-                             "key long, topic int, count long, word binary").where("count > 0")
-    by_topic = [F.sum(F.when(F.col("topic") == n, F.col("count")).otherwise(0)).alias(f"topic{n}") for n in range(TOPICS)]
-    counts = stored(counts.groupBy("key", "word").agg(F.sum("count").alias("count"), *by_topic), "words")
+                             "key long, word binary, " + ", ".join(f"{name} long" for name in TOPIC_COUNTS))
+    counts = counts.groupBy("key", "word").agg(*(F.sum(name).alias(name) for name in TOPIC_COUNTS))
+    counts = stored(counts.select("key", "word", sum(map(F.col, TOPIC_COUNTS), F.lit(0)).alias("count"), *TOPIC_COUNTS), "words")
     level = F.when(F.col("key") == END_KEY, -1).otherwise(F.floor(F.log2("count"))).alias("level")
     levels = counts.groupBy(level).agg(
         F.count("*").alias("words"), F.sum("count").alias("tokens"),

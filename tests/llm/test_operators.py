@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from rivulet.llm import bpe, hamming, language, lengths, licenses, mixing, nearest, packed, similar, toxicity
+from rivulet.llm.texts import hash_word
 
 WORDS = [f"w{i}" for i in range(400)]
 ODD = [(None, None), (1, None), (2, ""), (2, " \n\t "), (3, "one"), (3, "one"), (4, "ONE"), (5, "it's we'll  　 x²7!!"),
@@ -357,6 +358,12 @@ def test_a_word_is_likelier_after_the_word_it_follows(spark):
     assert all(true > false + 0.5 for true, false in zip(scores[::2], scores[1::2]))
 
 
+def test_topics_come_from_all_texts(spark):
+    texts = [f"own{n // 4}" + " " * (n % 4) for n in range(6000)]
+    topics = language.fit_words(table(spark, list(enumerate(texts))))[1].vocabulary.topics
+    assert set(topics.keys.tolist()) == {hash_word(t.strip()) for t in texts}
+
+
 def test_no_code_is_the_start_of_another():
     counts = np.array([5, 0, 1, 1, 900, 3, 3, 1, 10**12])
     codes, sizes = language.word_codes(counts)
