@@ -11,8 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.sources.files import DATED_BINARY_SCHEMA, dated_file_stream, lines_before, placed_lines
-from rivulet.streaming.runs import drain, new_run_folder, read_or_empty
+from rivulet.sources.files import (
+    DATED_BINARY_SCHEMA,
+    RANGE_BYTES,
+    dated_file_stream,
+    lines_before,
+    placed_lines,
+    split_lines,
+)
+from rivulet.streaming.runs import drain, listing_confs, new_run_folder, read_or_empty, session_conf
 
 # Two checksums over all lines and their numbers tell contents apart.
 CONTENT = ["lines", "check_a", "check_b"]
@@ -30,6 +37,27 @@ def archived_lines(spark: SparkSession, archive: str) -> DataFrame:
     return read_or_empty(spark, f"{archive}/texts", TEXT_SCHEMA)
 
 
+def _write_lines(files: DataFrame, out: str) -> DataFrame:
+    """Write the lines of a batch's files under ``out`` and return them as ``placed_lines`` does.
+
+    Every use of a batch reads its files anew, with their content. So one pass
+    writes the lines of all files up to ``RANGE_BYTES`` and names the larger ones,
+    and only those are opened again, in ranges.
+    """
+    spark = files.sparkSession
+    large = F.col("length") > RANGE_BYTES
+    lines = F.posexplode_outer(F.when(~large, split_lines(F.col("content")))).alias("pos", "value")
+    found = files.select("path", "length", F.lit(0).cast("bigint").alias("block"), lines)
+    found.where(F.col("pos").isNotNull() | large).write.parquet(f"{out}/whole")
+    found = spark.read.parquet(f"{out}/whole")
+    written = found.where("pos IS NOT NULL").drop("length")
+    named = found.where("pos IS NULL").select("path", "length", F.lit(None).cast("binary").alias("content"))
+    if named.isEmpty():
+        return written
+    placed_lines(named, RANGE_BYTES).write.parquet(f"{out}/ranges")
+    return written.unionByName(spark.read.parquet(f"{out}/ranges"))
+
+
 def archive_new_texts(spark: SparkSession, folder: str, archive: str) -> None:
     """Add the contents of text files in ``dt=`` folders that the archive doesn't hold yet.
 
@@ -37,10 +65,8 @@ def archive_new_texts(spark: SparkSession, folder: str, archive: str) -> None:
     order; files without lines are left out.
     """
     def add(files: DataFrame, batch_id: int) -> None:
-        # The lines are written first, so each file is opened once.
         landed = new_run_folder(spark, "landed-lines")
-        placed_lines(files).drop("dt").write.parquet(landed)
-        lines = spark.read.parquet(landed)
+        lines = _write_lines(files, landed)
         lines = lines.join(lines_before(lines, ["path"], ["block"]).drop("lines"), ["path", "block"]).select(
             "path", (F.col("earlier") + F.col("pos") + 1).alias("line_no"), "value")
         contents = lines.groupBy("path").agg(
@@ -61,5 +87,6 @@ def archive_new_texts(spark: SparkSession, folder: str, archive: str) -> None:
         made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
 
     files = dated_file_stream(spark, folder, DATED_BINARY_SCHEMA, "binaryFile")
-    drain(files.writeStream.foreachBatch(add).option("checkpointLocation", f"{archive}/checkpoint")
-          .trigger(availableNow=True).start())
+    with session_conf(spark, listing_confs(spark)):
+        drain(files.writeStream.foreachBatch(add).option("checkpointLocation", f"{archive}/checkpoint")
+              .trigger(availableNow=True).start())

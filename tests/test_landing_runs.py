@@ -9,6 +9,7 @@ from rivulet.jobs.compaction import compact_texts, compacted_lines
 from rivulet.jobs.handover import continue_word_count, files_read
 from rivulet.jobs.wordcount import WORD_COUNT_SCHEMA
 from rivulet.sinks import TableTarget
+from rivulet.sinks import archive as archives
 from rivulet.sinks.archive import archive_index, archive_new_texts, archived_lines
 from rivulet.sources import files as source
 from rivulet.sources.files import exact_lines_stream
@@ -38,6 +39,29 @@ def test_an_archive_stores_each_content_once_over_all_runs(spark, work):
     assert sorted(texts.values()) == sorted([["x", "x", ""], ["", "x", "x"], ["﻿x"], ["x"]])
 
 
+def test_an_archive_reads_each_file_once(spark, work):
+    landing, archive = os.path.join(work, "in"), os.path.join(work, "archive")
+    size = sum(os.path.getsize(write_text_file(f"{landing}/dt=1", f"f{i}", [f"{i}" * 99] * 40_000, 1_700_000_000))
+               for i in range(3))
+    read = lambda: sum(s.getBytesRead() for s in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+                       if s.getScheme() == "file")
+    before = read()
+    archive_new_texts(spark, landing, archive)
+    assert size <= read() - before < 1.5 * size
+    assert archived_lines(spark, archive).count() == 120_000
+
+
+def test_an_archive_keeps_the_lines_of_large_files(spark, work, monkeypatch):
+    monkeypatch.setattr(archives, "RANGE_BYTES", 30)
+    landing, archive = os.path.join(work, "in"), os.path.join(work, "archive")
+    texts = {"large": [f"line {i}" for i in range(50)], "small": ["", "x"], "empty": []}
+    for name, lines in texts.items():
+        write_text_file(f"{landing}/dt=1", name, lines, 1_700_000_000)
+    archive_new_texts(spark, landing, archive)
+    got = sorted((r.path.split("/")[-1], r.line_no, r.value) for r in archived_lines(spark, archive).collect())
+    assert got == sorted((name, i, line) for name, lines in texts.items() for i, line in enumerate(lines, 1))
+
+
 @pytest.mark.parametrize("range_bytes", [1 << 20, 30])
 def test_compacted_files_keep_every_line_in_order(spark, work, monkeypatch, range_bytes):
     monkeypatch.setattr(source.placed_lines, "__defaults__", (range_bytes,))
