@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from rivulet.jobs import files as jobs
 from rivulet.jobs.compaction import compact_texts, compacted_lines
 from rivulet.jobs.handover import continue_word_count, files_read
 from rivulet.jobs.wordcount import WORD_COUNT_SCHEMA
@@ -79,6 +80,17 @@ def test_compacted_files_keep_every_line_in_order(spark, work, monkeypatch, rang
     assert len([f for _, _, names in os.walk(out) for f in names if f.endswith(".txt")]) == sum(-(-len(d) // 7) for d in days.values())
 
 
+def test_merging_small_files_takes_one_state_partition(spark, work, monkeypatch):
+    ended = []
+    monkeypatch.setattr(jobs, "drain", lambda query: ended.append(drain(query)))
+    for i, line in enumerate(["one two", "two ", "one"]):
+        write_text_file(f"{work}/text/dt=1", f"f{i}", [line], 1_700_000_000 + i)
+    counts = {r.word: r["count"] for r in jobs.wordcount_upsert_table(spark, work).collect()}
+    assert counts == {"one": 2, "two": 2, "": 1}
+    batches = [p for p in ended[0].recentProgress if p["stateOperators"] and p["numInputRows"]]
+    assert len(batches) == 3 and {p["stateOperators"][0]["numShufflePartitions"] for p in batches} == {1}
+
+
 def test_a_word_count_moves_to_other_state_partitions(spark, work):
     landing = os.path.join(work, "in")
     tables = {n: f"moved_{n}" for n in ("old", "new")}
